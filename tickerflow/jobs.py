@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.config import TransformConfig
-from tickerflow.operators import cleaning, company, history, metrics, peers, series
+from tickerflow.operators import analytics, cleaning, company, history, metrics, peers, periods, series
 from tickerflow.functions.numeric import r4_product
 from tickerflow.plans import transform
 from tickerflow.sources import tables
@@ -236,4 +236,74 @@ def approx_sector_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def transform_history(spark: SparkSession, root: str) -> DataFrame:
     """All 46 enrichment columns over the canonical history."""
     inp = Inputs(spark, root)
-    return transform.transform_history(inp.history, inp.company)
+    return transform.transform_history(inp.history, inp.company, run_ts=transform.newest_fetch(inp.history))
+
+
+# ---- periods, summaries and charts ----------------------------------------------------------------
+
+def filter_period(spark: SparkSession, root: str) -> DataFrame:
+    """Bars of the default one-month look-back ending at the latest trade date."""
+    return periods.filter_period(Inputs(spark, root).history, "1mo")
+
+
+def period_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker summary over the default one-month look-back."""
+    rows = periods.filter_period(Inputs(spark, root).history, "1mo").withColumn("daily_return", metrics.daily_return())
+    return periods.period_summary(rows)
+
+
+def period_summary_all(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker summaries for every period token, as of the latest trade date."""
+    rows = Inputs(spark, root).history.withColumn("daily_return", metrics.daily_return())
+    return periods.period_summary_all(rows)
+
+
+def first_last_bar(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's first and latest bar."""
+    return analytics.first_last_bar(Inputs(spark, root).history)
+
+
+def price_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker least-squares trend of close over calendar days."""
+    return analytics.price_trend(Inputs(spark, root).history)
+
+
+def return_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker histogram of daily returns in 0.5-point bins."""
+    return analytics.return_histogram(Inputs(spark, root).metric_rows)
+
+
+def sector_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    """Mean latest daily return per sector."""
+    return analytics.sector_heatmap(Inputs(spark, root).metric_rows)
+
+
+def _chart_rows(inp: "Inputs") -> DataFrame:
+    ind = inp.indicators
+    up = F.coalesce(F.col("close") >= F.col("previous_bar_close"), F.lit(True))
+    return ind.withColumn("direction", F.when(up, "up").otherwise("down"))
+
+
+def candlestick_series(spark: SparkSession, root: str) -> DataFrame:
+    """Candle chart data: prices, candle colour, both moving averages."""
+    return analytics.candlestick_series(_chart_rows(Inputs(spark, root)))
+
+
+def rsi_zones(spark: SparkSession, root: str) -> DataFrame:
+    """RSI panel data with overbought and oversold zones."""
+    return analytics.rsi_zones(_chart_rows(Inputs(spark, root)))
+
+
+def volatility_series(spark: SparkSession, root: str) -> DataFrame:
+    """Volatility panel data in percent."""
+    return analytics.volatility_series(_chart_rows(Inputs(spark, root)))
+
+
+def return_direction(spark: SparkSession, root: str) -> DataFrame:
+    """Daily returns coloured by sign."""
+    return analytics.return_direction(_chart_rows(Inputs(spark, root)))
+
+
+def volume_series(spark: SparkSession, root: str) -> DataFrame:
+    """Volume bars beside the seven-bar mean volume and their colours."""
+    return analytics.volume_series(_chart_rows(Inputs(spark, root)))

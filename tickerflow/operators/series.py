@@ -221,3 +221,16 @@ risk AS (SELECT ticker, n AS bars,
   CASE WHEN n >= 5 THEN CASE WHEN num = 0 THEN 0.0 ELSE {_sql.r4('ku')} END END AS return_kurtosis
 FROM rk3)"""
 RISK_METRICS_SQL = _sql.with_ctes(_DD, _RISK) + "SELECT * FROM risk"
+
+_CHART = _sql.with_ctes(_IND)
+CANDLESTICK_SERIES_SQL = _CHART + f"""SELECT ticker, trade_date, open, high, low, close,
+  CASE WHEN close >= open THEN 'up' ELSE 'down' END AS candle, {INDICATOR_SQL['ma_7']} AS ma_7,
+  {INDICATOR_SQL['ma_30']} AS ma_30 FROM ind"""
+RSI_ZONES_SQL = _CHART + f"""SELECT ticker, trade_date, close, ma_7, rsi_14,
+  CASE WHEN rsi_14 IS NULL THEN NULL WHEN rsi_14 > 70 THEN 'overbought' WHEN rsi_14 < 30 THEN 'oversold'
+  ELSE 'neutral' END AS zone FROM (SELECT *, {INDICATOR_SQL['ma_7']} AS ma_7, {INDICATOR_SQL['rsi_14']} AS rsi_14
+  FROM ind)"""
+VOLATILITY_SERIES_SQL = _CHART + f"SELECT ticker, trade_date, {INDICATOR_SQL['volatility_7']} * 100 AS volatility_pct FROM ind"
+RETURN_DIRECTION_SQL = _CHART + "SELECT ticker, trade_date, daily_return, coalesce(daily_return >= 0, true) AS positive FROM ind"
+VOLUME_SERIES_SQL = _CHART + f"""SELECT ticker, trade_date, volume, {INDICATOR_SQL['volume_ma_7']} AS volume_ma_7,
+  CASE WHEN prev_close IS NULL OR close >= prev_close THEN 'up' ELSE 'down' END AS direction FROM ind"""
