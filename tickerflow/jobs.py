@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.config import TransformConfig
-from tickerflow.operators import analytics, cleaning, company, history, metrics, peers, periods, series
+from tickerflow.operators import analytics, cleaning, company, history, metrics, nested, peers, periods, series
 from tickerflow.functions.numeric import r4_product
 from tickerflow.plans import transform
-from tickerflow.sources import tables
+from tickerflow.sources import envelopes, tables
 
 
 class Inputs:
@@ -307,3 +307,25 @@ def return_direction(spark: SparkSession, root: str) -> DataFrame:
 def volume_series(spark: SparkSession, root: str) -> DataFrame:
     """Volume bars beside the seven-bar mean volume and their colours."""
     return analytics.volume_series(_chart_rows(Inputs(spark, root)))
+
+
+# ---- extract envelopes ----------------------------------------------------------------------------
+
+def flatten_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """One typed record per delivered bar in the extract envelopes."""
+    return envelopes.flatten_envelopes(Inputs(spark, root).envelopes)
+
+
+def extract_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Per envelope, the requested tickers that returned an error or no data."""
+    return envelopes.extract_errors(Inputs(spark, root).envelopes)
+
+
+def clean_envelope_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Validated records of the extract envelopes, as the enrichment receives them."""
+    return cleaning.clean_envelope_bars(envelopes.flatten_envelopes(Inputs(spark, root).envelopes))
+
+
+def sanitize_nested(spark: SparkSession, root: str) -> DataFrame:
+    """Envelope data as nested records with every non-finite float replaced by 0.0."""
+    return nested.sanitize_nested(envelopes.envelope_data_nested(Inputs(spark, root).envelopes))

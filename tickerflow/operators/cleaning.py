@@ -35,7 +35,8 @@ def reject_reason(ticker_pattern: str = TICKER_PATTERN, whole_volume: bool = Fal
     bad_ticker = ticker.isNull() | ~normalize_ticker(ticker).rlike(ticker_pattern)
     bad_number = non_finite(o) | non_finite(h) | non_finite(lo) | non_finite(c) | non_finite(d)
     if whole_volume:
-        bad_number = bad_number | non_finite(v) | (v != F.rint(v))
+        # Not finite, not whole, or beyond the 64-bit range that volume is stored in.
+        bad_number = bad_number | non_finite(v) | (v != F.rint(v)) | (F.abs(v) >= 9.2e18)
     non_positive = F.least(o, h, lo, c) <= 0
     inconsistent = (o < lo) | (o > h) | (c < lo) | (c > h)
     bad_date = parse_trade_date("trade_date").isNull()
@@ -109,3 +110,46 @@ FROM flagged GROUP BY batch_id"""
 SANITIZE_NUMERIC_SQL = "SELECT batch_id, fetched_at, period, ticker, trade_date, " + ", ".join(
     f"CASE WHEN NOT {_sql.non_finite(c)} THEN {_sql.r4(c)} END AS {c}" if c != "volume" else "volume"
     for c in ("open", "high", "low", "close", "volume", "dividend")) + " FROM bar_fetches"
+
+
+ENVELOPE_KEY = ("batch_id", "data_key", "record_no")
+
+
+def _flag_envelope_records(records: DataFrame, ticker_pattern: str) -> DataFrame:
+    return records.withColumn("reject_reason", reject_reason(ticker_pattern, whole_volume=True))
+
+
+def clean_envelope_bars(records: DataFrame, ticker_pattern: str = TICKER_PATTERN) -> DataFrame:
+    """Records flattened from extract envelopes that pass every bar check, in canonical form.
+
+    Volume arrives as a floating value here, so a volume that is not a whole number is
+    also a bad number.
+    """
+    flagged = _flag_envelope_records(records, ticker_pattern)
+    return (flagged.filter(F.col("reject_reason").isNull())
+            .select(*ENVELOPE_KEY, *canonical_bar_columns("bigint"),
+                    F.coalesce("sector", F.lit("")).alias("sector"),
+                    F.coalesce("industry", F.lit("")).alias("industry")))
+
+
+def rejected_envelope_bars(records: DataFrame, ticker_pattern: str = TICKER_PATTERN) -> DataFrame:
+    """Quarantine of flattened envelope records that fail a check, with the first failed check."""
+    flagged = _flag_envelope_records(records, ticker_pattern)
+    return flagged.filter(F.col("reject_reason").isNotNull())
+
+
+def _envelope_reason_sql() -> str:
+    base = _sql.reject_reason_sql()
+    return base.replace("THEN 'bad_number'", "OR isnan(volume) OR isinf(volume) OR volume <> round(volume) "
+                                              "OR abs(volume) >= 9.2e18 THEN 'bad_number'")
+
+
+def clean_envelope_bars_sql(flatten_sql: str) -> str:
+    """Reference statement for clean_envelope_bars over the flattening statement."""
+    body = flatten_sql.rsplit("SELECT batch_id, data_key, record_no,", 1)[0]
+    return body + f""", f2 AS (SELECT *, {_envelope_reason_sql()} AS reject_reason FROM flat)
+SELECT batch_id, data_key, record_no, {_sql.norm_ticker('ticker')} AS ticker,
+  {_sql.parse_date('trade_date')} AS trade_date, {_sql.r4('open')} AS open, {_sql.r4('high')} AS high,
+  {_sql.r4('low')} AS low, {_sql.r4('close')} AS close, CAST(volume AS BIGINT) AS volume,
+  coalesce(dividend, 0.0) AS dividend, coalesce(sector, '') AS sector, coalesce(industry, '') AS industry
+FROM f2 WHERE reject_reason IS NULL"""
