@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.config import TransformConfig
-from tickerflow.operators import analytics, cleaning, company, history, metrics, nested, peers, periods, series
+from tickerflow.operators import (analytics, cleaning, company, history, metrics, nested, peers, periods,
+                                  series, warehouse)
 from tickerflow.functions.numeric import r4_product
 from tickerflow.plans import transform
 from tickerflow.sources import envelopes, tables
@@ -329,3 +330,86 @@ def clean_envelope_bars(spark: SparkSession, root: str) -> DataFrame:
 def sanitize_nested(spark: SparkSession, root: str) -> DataFrame:
     """Envelope data as nested records with every non-finite float replaced by 0.0."""
     return nested.sanitize_nested(envelopes.envelope_data_nested(Inputs(spark, root).envelopes))
+
+
+# ---- warehouse ------------------------------------------------------------------------------------
+
+# Fetches at or after this instant form the incremental load of the incremental-load jobs.
+DEFAULT_CUTOFF = "2024-07-01 00:00:00"
+
+
+def _cutoff():
+    return F.to_timestamp(F.lit(DEFAULT_CUTOFF))
+
+
+def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """Date dimension over every trading date seen in valid fetches."""
+    return warehouse.dim_date(Inputs(spark, root).clean)
+
+
+def dim_time(spark: SparkSession, root: str) -> DataFrame:
+    """Time dimension: one row per load period at the 16:00 load time."""
+    return warehouse.dim_time(Inputs(spark, root).clean)
+
+
+def dim_ticker(spark: SparkSession, root: str) -> DataFrame:
+    """Ticker dimension built fresh from the loaded tickers and their newest profiles."""
+    inp = Inputs(spark, root)
+    return warehouse.dim_ticker(inp.clean, inp.company)
+
+
+def dim_ticker_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """A ticker dimension stored from fetches before the cutoff, upserted with the symbols first seen after."""
+    inp = Inputs(spark, root)
+    firsts = inp.clean.groupBy("ticker").agg(F.min("fetched_at").alias("_first_ts"))
+    members = warehouse.ticker_members(warehouse.ticker_first_fetch(inp.clean), inp.company)
+    members = members.join(firsts.withColumnRenamed("ticker", "ticker_symbol"), "ticker_symbol")
+    stored = warehouse.number_rows(members.filter(F.col("_first_ts") < _cutoff()), ["ticker_symbol"])
+    arriving = members.filter(F.col("_first_ts") >= _cutoff())
+    return warehouse.upsert_dim_ticker(stored, arriving)
+
+
+def dim_ticker_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Type 2 ticker history from the profile snapshots."""
+    return warehouse.dim_ticker_scd2(company.normalized_profiles(Inputs(spark, root).profiles))
+
+
+def _facts(inp: Inputs) -> DataFrame:
+    first = history.first_write_bars(inp.clean)
+    series_rows = warehouse.batch_series_metrics(inp.clean)
+    return warehouse.fact_rows(first, series_rows, warehouse.dim_ticker(inp.clean, inp.company),
+                               warehouse.dim_time(inp.clean))
+
+
+def fact_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows as the loader stores them, indicators computed within each row's own batch."""
+    return _facts(Inputs(spark, root))
+
+
+def new_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse keys that the fetches after the cutoff add to a warehouse of everything before it."""
+    clean = Inputs(spark, root).clean
+    before = history.first_write_bars(clean.filter(F.col("fetched_at") < _cutoff()))
+    after = history.first_write_bars(clean.filter(F.col("fetched_at") >= _cutoff()))
+    return warehouse.new_facts(after, before).select(*history.FIRST_WRITE_COLUMNS)
+
+
+def latest_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's newest 100 stored facts with indicators."""
+    inp = Inputs(spark, root)
+    return warehouse.latest_facts(_facts(inp), warehouse.dim_ticker(inp.clean, inp.company),
+                                  warehouse.dim_date(inp.clean), warehouse.dim_time(inp.clean))
+
+
+def warehouse_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Stored facts, current tickers and distinct fact dates."""
+    inp = Inputs(spark, root)
+    return warehouse.warehouse_stats(_facts(inp), warehouse.dim_ticker(inp.clean, inp.company))
+
+
+def transform_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The enrichment run on each extract batch alone, with the profiles as of fetch time."""
+    inp = Inputs(spark, root)
+    enriched = company.attach_profile_as_of(inp.clean, inp.profiles)
+    run_ts = inp.clean.select(F.max("fetched_at")).scalar()
+    return transform.transform_batches(enriched, run_ts=run_ts)

@@ -146,19 +146,30 @@ def add_risk(df: DataFrame, partition_by=("ticker",), order_by=("trade_date",),
 
 # ---- reference statements (DuckDB) over the raw tables --------------------------------------------
 
-_W = "PARTITION BY ticker ORDER BY trade_date"
-_IND = f"""ind AS (SELECT *,
-  count(*) OVER (PARTITION BY ticker) AS n_all,
+def _spec(partition=("ticker",), order=("trade_date",)) -> str:
+    return f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}"
+
+
+def indicator_cte(name: str = "ind", src: str = "mrows", partition=("ticker",), order=("trade_date",)) -> str:
+    """CTE adding the window sums behind the ten indicators to ``src``."""
+    w = _spec(partition, order)
+    part = ", ".join(partition)
+    return f"""{name} AS (SELECT *,
+  count(*) OVER (PARTITION BY {part}) AS n_all,
   count(*) OVER w7 AS n7, sum(cu) OVER w7 AS s7, count(*) OVER w30 AS n30, sum(cu) OVER w30 AS s30,
   lag(close) OVER w AS prev_close, sum(volume) OVER w7 AS vs7,
   sum(CAST(du AS HUGEINT)) OVER w7 AS a7, sum(CAST(du AS HUGEINT) * du) OVER w7 AS b7,
   sum(CAST(du AS HUGEINT)) OVER w30 AS a30, sum(CAST(du AS HUGEINT) * du) OVER w30 AS b30,
   sum(greatest(dd, 0)) OVER w14 AS g14, sum(greatest(-dd, 0)) OVER w14 AS l14, count(*) OVER w14 AS n14
 FROM (SELECT *, {_sql.units('close')} AS cu, {_sql.units('daily_return')} AS du,
-        coalesce({_sql.units('close')} - lag({_sql.units('close')}) OVER ({_W}), 0) AS dd FROM mrows)
-WINDOW w AS ({_W}), w7 AS ({_W} ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
-  w14 AS ({_W} ROWS BETWEEN 13 PRECEDING AND CURRENT ROW),
-  w30 AS ({_W} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW))"""
+        coalesce({_sql.units('close')} - lag({_sql.units('close')}) OVER ({w}), 0) AS dd FROM {src})
+WINDOW w AS ({w}), w7 AS ({w} ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+  w14 AS ({w} ROWS BETWEEN 13 PRECEDING AND CURRENT ROW),
+  w30 AS ({w} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW))"""
+
+
+_W = _spec()
+_IND = indicator_cte()
 _MA7 = "(s7 / n7 / 10000.0)"
 _MA30 = "(CASE WHEN n30 = 30 THEN s30 / n30 / 10000.0 END)"
 _VMA = "(vs7 / n7)"
@@ -199,19 +210,27 @@ RSI_14_SQL = _indicator_select("rsi_14")
 VOLUME_DIRECTION_SQL = _indicator_select(
     "volume", "CASE WHEN prev_close IS NULL OR close >= prev_close THEN 'up' ELSE 'down' END AS direction")
 
-_DD = f"""dd AS (SELECT *, (growth - max(growth) OVER wc) / max(growth) OVER wc AS drawdown FROM (
-  SELECT *, product(1.0 + daily_return / 100.0) OVER wc AS growth FROM mrows WINDOW wc AS ({_W} ROWS BETWEEN
-  UNBOUNDED PRECEDING AND CURRENT ROW)) WINDOW wc AS ({_W} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))"""
+def drawdown_cte(name: str = "dd", src: str = "mrows", partition=("ticker",), order=("trade_date",)) -> str:
+    w = f"{_spec(partition, order)} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    return f"""{name} AS (SELECT *, (growth - max(growth) OVER wc) / max(growth) OVER wc AS drawdown FROM (
+  SELECT *, product(1.0 + daily_return / 100.0) OVER wc AS growth FROM {src} WINDOW wc AS ({w}))
+  WINDOW wc AS ({w}))"""
+
+
+_DD = drawdown_cte()
 DRAWDOWN_SERIES_SQL = _sql.with_ctes(_DD) + (
     f"SELECT ticker, trade_date, {_sql.r4_product('growth')} AS cumulative_growth, "
     f"{_sql.r4_product('drawdown')} AS drawdown FROM dd")
 
-_RISK = f"""rk AS (SELECT ticker, count(*) AS n, min(drawdown) AS mdd, sum(CAST(ru AS HUGEINT)) AS s1,
+def risk_cte(src: str = "dd", keys=("ticker",)) -> str:
+    """CTE ``risk``: one row per series key with the five risk figures and the bar count."""
+    k = ", ".join(keys)
+    return f"""rk AS (SELECT {k}, count(*) AS n, min(drawdown) AS mdd, sum(CAST(ru AS HUGEINT)) AS s1,
   sum(CAST(ru AS HUGEINT) * ru) AS s2, skewness(ru / 1000000.0) AS sk, kurtosis(ru / 1000000.0) AS ku,
-  list(ru ORDER BY ru) AS vals FROM (SELECT *, {_sql.units('daily_return')} AS ru FROM dd) GROUP BY ticker),
+  list(ru ORDER BY ru) AS vals FROM (SELECT *, {_sql.units('daily_return')} AS ru FROM {src}) GROUP BY {k}),
 rk2 AS (SELECT *, CAST(n * s2 - s1 * s1 AS DOUBLE) AS num, (n - 1) * 5 AS pos100 FROM rk),
 rk3 AS (SELECT *, pos100 // 100 AS lo, pos100 % 100 AS frac FROM rk2),
-risk AS (SELECT ticker, n AS bars,
+risk AS (SELECT {k}, n AS bars,
   CASE WHEN n >= 5 THEN {_sql.r4_product('mdd')} END AS max_drawdown,
   CASE WHEN n >= 5 THEN CASE WHEN num = 0 THEN 0.0 ELSE
     {_sql.r4('(s1 / n / 1000000.0) / (sqrt(num / (n * (n - 1))) / 1000000.0) * sqrt(252.0)')} END END AS sharpe_ratio,
@@ -220,6 +239,9 @@ risk AS (SELECT ticker, n AS bars,
   CASE WHEN n >= 5 THEN CASE WHEN num = 0 THEN 0.0 ELSE {_sql.r4('sk')} END END AS return_skewness,
   CASE WHEN n >= 5 THEN CASE WHEN num = 0 THEN 0.0 ELSE {_sql.r4('ku')} END END AS return_kurtosis
 FROM rk3)"""
+
+
+_RISK = risk_cte()
 RISK_METRICS_SQL = _sql.with_ctes(_DD, _RISK) + "SELECT * FROM risk"
 
 _CHART = _sql.with_ctes(_IND)
