@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.config import TransformConfig
 from tickerflow.operators import (analytics, cleaning, company, history, metrics, nested, peers, periods,
-                                  series, warehouse)
+                                  requests, series, warehouse)
 from tickerflow.functions.numeric import r4_product
 from tickerflow.plans import transform
 from tickerflow.sources import envelopes, tables
@@ -413,3 +413,23 @@ def transform_batches(spark: SparkSession, root: str) -> DataFrame:
     enriched = company.attach_profile_as_of(inp.clean, inp.profiles)
     run_ts = inp.clean.select(F.max("fetched_at")).scalar()
     return transform.transform_batches(enriched, run_ts=run_ts)
+
+
+# ---- request replays ------------------------------------------------------------------------------
+
+def request_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per load or transform request and ticker: whether data exists for its period, and how many bars."""
+    inp = Inputs(spark, root)
+    return requests.request_coverage(inp.requests, inp.history)
+
+
+def load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Replay of the logged load requests: per request and ticker, success and new keys inserted."""
+    inp = Inputs(spark, root)
+    return requests.load_report(inp.requests, inp.history)
+
+
+def dashboard_request_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Each logged dashboard request answered with its ticker's period summary as of the request date."""
+    inp = Inputs(spark, root)
+    return requests.dashboard_request_summaries(inp.requests, inp.history)
