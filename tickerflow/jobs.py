@@ -16,8 +16,11 @@ from tickerflow.config import TransformConfig
 from tickerflow.operators import (analytics, cleaning, company, history, metrics, nested, peers, periods,
                                   requests, series, warehouse)
 from tickerflow.functions.numeric import r4_product
-from tickerflow.plans import transform
-from tickerflow.sources import envelopes, tables
+from tickerflow.functions.text import split_list
+from tickerflow.plans import dashboard, history_store, load, transform
+from tickerflow.session import scratch_path, ship_package
+from tickerflow.sources import envelopes, jdbc, provider, sinks, tables
+from tickerflow.streaming import streams
 
 
 class Inputs:
@@ -433,3 +436,134 @@ def dashboard_request_summaries(spark: SparkSession, root: str) -> DataFrame:
     """Each logged dashboard request answered with its ticker's period summary as of the request date."""
     inp = Inputs(spark, root)
     return requests.dashboard_request_summaries(inp.requests, inp.history)
+
+
+# ---- writers: warehouse load, history merge, JSON, JDBC, provider, dashboard -----------------------
+
+def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Load all valid fetches into a fresh warehouse, then load them again.
+
+    Returns rows per table after each load (``load`` 1 and 2); the second load adds
+    nothing.
+    """
+    inp = Inputs(spark, root)
+    target = scratch_path(spark, "warehouse")
+    first = load.load_warehouse(spark, inp.clean, inp.company, target).withColumn("load", F.lit(1))
+    first = spark.createDataFrame(first.collect(), first.schema)
+    second = load.load_warehouse(spark, inp.clean, inp.company, target).withColumn("load", F.lit(2))
+    return first.unionByName(second)
+
+
+def upsert_daily_history(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the fetches into a stored history one quarter of fetch time at a time, out of order and with
+    one quarter applied twice; return the stored history, which equals ``daily_history``."""
+    raw = Inputs(spark, root).raw_bars
+    target = scratch_path(spark, "history")
+    store, quarantine = f"{target}/store", f"{target}/quarantine"
+    quarter = F.quarter(F.col("fetched_at"))
+    for q in (3, 1, 4, 2, 1):
+        history_store.merge_increment(spark, raw.filter(quarter == q), store, quarantine, f"q{q}")
+    return history_store.read_history(spark, store)
+
+
+def write_enriched_json(spark: SparkSession, root: str) -> DataFrame:
+    """Write the full enrichment as strict JSON lines and return the written lines."""
+    target = scratch_path(spark, "json")
+    sinks.write_json(transform_history(spark, root), target)
+    return spark.read.text(target)
+
+
+# An in-process database: the round trip needs no server, and the data lives only in this JVM.
+JDBC_URL_TEMPLATE = "jdbc:derby:memory:{name};create=true"
+JDBC_PROPERTIES = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+def jdbc_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the four warehouse tables to a relational database and read them back; rows per table."""
+    inp = Inputs(spark, root)
+    url = JDBC_URL_TEMPLATE.format(name=scratch_path(spark, "db").rsplit("/", 1)[-1].replace("-", "_"))
+    tables = {
+        "dim_ticker": warehouse.dim_ticker(inp.clean, inp.company),
+        "dim_date": warehouse.dim_date(inp.clean),
+        "dim_time": warehouse.dim_time(inp.clean),
+        "fact_stock_prices": _facts(inp),
+    }
+    counts = []
+    for name, df in tables.items():
+        jdbc.write_jdbc(df, url, name, mode="overwrite", properties=JDBC_PROPERTIES)
+        if name == "fact_stock_prices":
+            back = jdbc.read_jdbc(spark, url, name, JDBC_PROPERTIES, "date_key", jdbc.key_bounds(df, "date_key"))
+        else:
+            back = jdbc.read_jdbc(spark, url, name, JDBC_PROPERTIES)
+        counts.append((name, back.count()))
+    return spark.createDataFrame(counts, "table string, rows long")
+
+
+def provider_source(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch bars for every ticker named in the logged requests from a quote provider, in parallel.
+
+    The provider here serves the canonical history, written by Spark sorted by
+    ticker so each fetch prunes row groups; unknown symbols become error rows.
+    """
+    inp = Inputs(spark, root)
+    store = scratch_path(spark, "provider")
+    inp.history.repartitionByRange("ticker").sortWithinPartitions("ticker", "trade_date").write.parquet(store)
+    wanted = (inp.requests.select(F.explode(split_list("tickers", upper=True)).alias("t"))
+              .distinct().orderBy("t"))
+    tickers = ",".join(r["t"] for r in wanted.collect())
+    ship_package(spark)
+    spark.dataSource.register(provider.QuoteProviderSource)
+    return (spark.read.format("quote_provider").option("tickers", tickers).option("period", "1y")
+            .option("fetch", "tickerflow.sources.provider:parquet_history_fetch").option("history_path", store)
+            .option("min_wait", "0").option("max_wait", "0").load())
+
+
+def dashboard_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Build all nine dashboard panels for every ticker over one month; rows per panel."""
+    inp = Inputs(spark, root)
+    cut = periods.filter_period(inp.history, "1mo")
+    enriched = transform.transform_history(cut, inp.company, run_ts=transform.newest_fetch(cut))
+    tables = dashboard.dashboard_tables(enriched)
+    counts = [(name, tables[name].count()) for name in dashboard.PANELS]
+    dashboard.release(tables)
+    return spark.createDataFrame(counts, "panel string, rows long")
+
+
+# ---- streams --------------------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = scratch_path(spark, name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_clean_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the fetch table as a stream (run twice: the restart adds nothing); return the clean table."""
+    out, ck = _stream_dirs(spark, "stream-clean")
+    source = tables.table_path(root, "bar_fetches")
+    for _ in range(2):
+        streams.stream_clean_bars(spark, source, out, ck)
+    return spark.read.parquet(f"{out}/clean")
+
+
+def stream_extract_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Flatten the envelope table as a stream (run twice); return the records table."""
+    out, ck = _stream_dirs(spark, "stream-envelopes")
+    source = tables.table_path(root, "extract_batches")
+    for _ in range(2):
+        streams.stream_extract_batches(spark, source, out, ck)
+    schema = envelopes.flatten_envelopes(Inputs(spark, root).envelopes).schema
+    return streams.read_epochs(spark, f"{out}/records", schema)
+
+
+def stream_refresh_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per-ticker summaries kept current from the fetch table read as a stream."""
+    out, ck = _stream_dirs(spark, "stream-summary")
+    streams.stream_refresh_summary(spark, tables.table_path(root, "bar_fetches"), out, ck)
+    return streams.read_summary(spark, out)
+
+
+def stream_load(spark: SparkSession, root: str) -> DataFrame:
+    """Keep a warehouse current from the fetch table read as a stream; rows per table afterwards."""
+    out, ck = _stream_dirs(spark, "stream-load")
+    streams.stream_load(spark, tables.table_path(root, "bar_fetches"), Inputs(spark, root).company, out, ck)
+    return load.warehouse_row_counts(spark, out)

@@ -77,6 +77,24 @@ def period_summary(rows: DataFrame, keys=("ticker",)) -> DataFrame:
     return rows.groupBy(*keys).agg(*summary_aggregates())
 
 
+RUNNING_SUMMARY_COLUMNS = ("ticker", "bars", "first_date", "last_date", "last_close", "first_open", "period_return",
+                           "max_high", "min_low", "avg_volume")
+
+
+def running_summary(history: DataFrame) -> DataFrame:
+    """Per ticker over its whole history: bar count, first and last date, last close, first open,
+    return between them, extremes and mean volume."""
+    last_close = F.max_by("close", "trade_date")
+    first_open = F.min_by("open", "trade_date")
+    return (history.groupBy("ticker")
+            .agg(F.count(F.lit(1)).alias("bars"), F.min("trade_date").alias("first_date"),
+                 F.max("trade_date").alias("last_date"), last_close.alias("last_close"),
+                 first_open.alias("first_open"),
+                 r4(F.try_divide(last_close - first_open, first_open) * 100.0).alias("period_return"),
+                 F.max("high").alias("max_high"), F.min("low").alias("min_low"),
+                 r4(F.sum("volume") / F.count("volume")).alias("avg_volume")))
+
+
 def period_memberships(history: DataFrame, as_of=None) -> DataFrame:
     """Each row tagged with every period token that keeps it, one output row per (row, token)."""
     end = F.lit(as_of).cast("date") if as_of is not None else latest_trade_date(history)
@@ -126,3 +144,9 @@ _MEMBERS = ",\n".join(
          f"{PERIOD_MONTHS[tok]} MONTH") if tok in PERIOD_MONTHS else
         f"SELECT r.*, '{tok}' AS period FROM ranked r WHERE rk <= {PERIOD_BARS[tok]}" for tok in PERIOD_TOKENS) + ")"])
 PERIOD_SUMMARY_ALL_SQL = _sql.with_ctes(_MEMBERS) + _summary_sql("tagged", "ticker, period")
+
+RUNNING_SUMMARY_SQL = _sql.with_ctes() + f"""SELECT ticker, count(*) AS bars, min(trade_date) AS first_date,
+  max(trade_date) AS last_date, arg_max(close, trade_date) AS last_close, arg_min(open, trade_date) AS first_open,
+  {_sql.r4('(arg_max(close, trade_date) - arg_min(open, trade_date)) / nullif(arg_min(open, trade_date), 0) * 100.0')}
+    AS period_return, max(high) AS max_high, min(low) AS min_low, {_sql.r4('sum(volume) / count(volume)')} AS avg_volume
+FROM history GROUP BY ticker"""

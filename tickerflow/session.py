@@ -67,6 +67,14 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a single file rather than a folder."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the cluster file system (any Hadoop scheme)."""
     jvm = spark.sparkContext._jvm
@@ -74,3 +82,37 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
 
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for the Python data source).
+
+    Clusters normally install the package with the job's environment; otherwise the
+    package is zipped into the checkpoint folder once per application and added with
+    ``addPyFile``, which copies it to every executor.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = scratch_path(spark, "pyfiles")
+    if target.startswith("file:") or "://" not in target:
+        folder = local_path(target)
+    else:
+        folder = tempfile.mkdtemp(prefix="tickerflow-pyfiles-")
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, "tickerflow.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
