@@ -151,18 +151,23 @@ def _spec(partition=("ticker",), order=("trade_date",)) -> str:
 
 
 def indicator_cte(name: str = "ind", src: str = "mrows", partition=("ticker",), order=("trade_date",)) -> str:
-    """CTE adding the window sums behind the ten indicators to ``src``."""
-    w = _spec(partition, order)
+    """CTE adding the window sums behind the ten indicators to ``src``.
+
+    Rows are numbered once (``seq``) and every window orders by that number, so rows
+    that tie on ``order`` keep one position across all windows.
+    """
     part = ", ".join(partition)
+    w = f"PARTITION BY {part} ORDER BY seq"
     return f"""{name} AS (SELECT *,
   count(*) OVER (PARTITION BY {part}) AS n_all,
   count(*) OVER w7 AS n7, sum(cu) OVER w7 AS s7, count(*) OVER w30 AS n30, sum(cu) OVER w30 AS s30,
-  lag(close) OVER w AS prev_close, sum(volume) OVER w7 AS vs7,
+  lag(close) OVER w AS prev_close, sum(volume) OVER w7 AS vs7, seq AS rn,
   sum(CAST(du AS HUGEINT)) OVER w7 AS a7, sum(CAST(du AS HUGEINT) * du) OVER w7 AS b7,
   sum(CAST(du AS HUGEINT)) OVER w30 AS a30, sum(CAST(du AS HUGEINT) * du) OVER w30 AS b30,
   sum(greatest(dd, 0)) OVER w14 AS g14, sum(greatest(-dd, 0)) OVER w14 AS l14, count(*) OVER w14 AS n14
 FROM (SELECT *, {_sql.units('close')} AS cu, {_sql.units('daily_return')} AS du,
-        coalesce({_sql.units('close')} - lag({_sql.units('close')}) OVER ({w}), 0) AS dd FROM {src})
+        coalesce({_sql.units('close')} - lag({_sql.units('close')}) OVER ({w}), 0) AS dd
+      FROM (SELECT *, row_number() OVER ({_spec(partition, order)}) AS seq FROM {src}))
 WINDOW w AS ({w}), w7 AS ({w} ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
   w14 AS ({w} ROWS BETWEEN 13 PRECEDING AND CURRENT ROW),
   w30 AS ({w} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW))"""

@@ -290,13 +290,12 @@ e AS (SELECT *, lead(effective_date) OVER w AS end_date, lead(version) OVER w IS
 SELECT CAST(row_number() OVER (ORDER BY ticker, version) AS INTEGER) AS ticker_key, ticker AS ticker_symbol,
   company_name, sector, industry, market_cap, effective_date, end_date, is_current, version FROM e"""
 
-_ORDER_SQL = ", ".join(BATCH_ORDER)
 _FACT_CTES = (
     _sql.COMPANY,
     f"b AS (SELECT *, {_sql.r4('coalesce((close - open) / nullif(open, 0) * 100.0, 0.0)')} AS daily_return FROM clean)",
     None,
-    f"""bf AS (SELECT *, lag((trade_date, open, high, low, close, volume)) OVER (PARTITION BY batch_id, ticker
-  ORDER BY {_ORDER_SQL}) AS prev FROM bi)""",
+    """bf AS (SELECT *, rn = min(rn) OVER (PARTITION BY batch_id, ticker, trade_date, open, high, low, close, volume)
+  AS first_copy FROM bi)""",
     """fw AS (SELECT * FROM (SELECT * REPLACE (coalesce(period, '1mo') AS period), row_number() OVER (
     PARTITION BY ticker, trade_date, coalesce(period, '1mo') ORDER BY fetched_at, batch_id, close, volume, open,
     high, low, dividend, period) AS rn FROM clean) WHERE rn = 1)""",
@@ -318,7 +317,7 @@ def _fact_sql() -> str:
   {_dec('fw.close', 12, 4)} AS close_price, fw.volume, {_dec(ind['ma_7'], 12, 4)} AS ma_7,
   {_dec(ind['ma_30'], 12, 4)} AS ma_30, {_dec(ind['rsi_14'], 5, 2)} AS rsi, {_dec('m.daily_return', 8, 4)} AS daily_return,
   {_dec(ind['volatility_7'], 8, 4)} AS volatility
-FROM fw LEFT JOIN (SELECT * FROM bf WHERE prev IS NULL OR prev <> (trade_date, open, high, low, close, volume)) m
+FROM fw LEFT JOIN (SELECT * FROM bf WHERE first_copy) m
   ON m.batch_id = fw.batch_id AND m.ticker = fw.ticker AND m.trade_date = fw.trade_date AND m.open = fw.open
   AND m.high = fw.high AND m.low = fw.low AND m.close = fw.close AND m.volume = fw.volume
 JOIN dt ON dt.ticker_symbol = fw.ticker AND dt.is_current JOIN tm ON tm.period = fw.period)"""
