@@ -23,42 +23,54 @@ CLEAN_COLUMNS = ("batch_id", "fetched_at", "period", "ticker", "trade_date",
                  "open", "high", "low", "close", "volume", "dividend")
 
 
+_NORM = "_ticker_norm"
+_DATE = "_date_parsed"
+
+
+def _prepared(raw: DataFrame) -> DataFrame:
+    """Raw rows with the normalised symbol and the parsed date computed once each."""
+    return raw.select("*", normalize_ticker("ticker").alias(_NORM), parse_trade_date("trade_date").alias(_DATE))
+
+
 def reject_reason(ticker_pattern: str = TICKER_PATTERN, whole_volume: bool = False) -> Column:
-    """The first failed check of a raw bar, or null when it passes all of them.
+    """The first failed check of a prepared raw bar, or null when it passes all of them.
 
     ``whole_volume`` also rejects a volume that is not finite or not a whole number,
     for inputs where volume arrives as a floating value.
     """
     o, h, lo, c, v, d = (F.col(x) for x in ("open", "high", "low", "close", "volume", "dividend"))
-    ticker = F.col("ticker")
     missing = o.isNull() | h.isNull() | lo.isNull() | c.isNull() | v.isNull()
-    bad_ticker = ticker.isNull() | ~normalize_ticker(ticker).rlike(ticker_pattern)
+    bad_ticker = F.col("ticker").isNull() | ~F.col(_NORM).rlike(ticker_pattern)
     bad_number = non_finite(o) | non_finite(h) | non_finite(lo) | non_finite(c) | non_finite(d)
     if whole_volume:
         # Not finite, not whole, or beyond the 64-bit range that volume is stored in.
         bad_number = bad_number | non_finite(v) | (v != F.rint(v)) | (F.abs(v) >= 9.2e18)
     non_positive = F.least(o, h, lo, c) <= 0
     inconsistent = (o < lo) | (o > h) | (c < lo) | (c > h)
-    bad_date = parse_trade_date("trade_date").isNull()
     return (F.when(missing, "missing_field")
             .when(bad_ticker, "bad_ticker")
             .when(bad_number, "bad_number")
             .when(non_positive, "non_positive_price")
             .when(v < 0, "negative_volume")
             .when(inconsistent, "inconsistent_ohlc")
-            .when(bad_date, "bad_date"))
+            .when(F.col(_DATE).isNull(), "bad_date"))
+
+
+def _flagged(raw: DataFrame, ticker_pattern: str, whole_volume: bool = False) -> DataFrame:
+    return _prepared(raw).withColumn("reject_reason", reject_reason(ticker_pattern, whole_volume))
 
 
 def with_reject_reason(raw: DataFrame, ticker_pattern: str = TICKER_PATTERN,
                        whole_volume: bool = False) -> DataFrame:
-    return raw.withColumn("reject_reason", reject_reason(ticker_pattern, whole_volume))
+    """``raw`` with ``reject_reason``: the first failed check, null for a valid row."""
+    return _flagged(raw, ticker_pattern, whole_volume).drop(_NORM, _DATE)
 
 
 def canonical_bar_columns(volume_type: str = "bigint") -> list[Column]:
-    """Canonical form of a valid bar: normalised symbol, calendar date, rounded prices."""
+    """Canonical form of a valid prepared bar: normalised symbol, calendar date, rounded prices."""
     return [
-        normalize_ticker("ticker").alias("ticker"),
-        parse_trade_date("trade_date").alias("trade_date"),
+        F.col(_NORM).alias("ticker"),
+        F.col(_DATE).alias("trade_date"),
         *[r4(p).alias(p) for p in PRICE_COLUMNS],
         F.col("volume").cast(volume_type).alias("volume"),
         F.coalesce(F.col("dividend"), F.lit(0.0)).alias("dividend"),
@@ -67,21 +79,20 @@ def canonical_bar_columns(volume_type: str = "bigint") -> list[Column]:
 
 def clean_bars(raw: DataFrame, ticker_pattern: str = TICKER_PATTERN) -> DataFrame:
     """Rows of raw bar fetches that pass every check, in canonical form; repeats stay."""
-    flagged = with_reject_reason(raw, ticker_pattern)
-    cols = canonical_bar_columns()
+    flagged = _flagged(raw, ticker_pattern)
     return (flagged.filter(F.col("reject_reason").isNull())
-            .select("batch_id", "fetched_at", "period", *cols))
+            .select("batch_id", "fetched_at", "period", *canonical_bar_columns()))
 
 
 def rejected_bars(raw: DataFrame, ticker_pattern: str = TICKER_PATTERN) -> DataFrame:
     """Quarantine: failing rows unchanged, with the first failed check."""
-    flagged = with_reject_reason(raw, ticker_pattern)
+    flagged = _flagged(raw, ticker_pattern)
     return flagged.filter(F.col("reject_reason").isNotNull()).select(*raw.columns, "reject_reason")
 
 
 def transform_counts(raw: DataFrame, ticker_pattern: str = TICKER_PATTERN) -> DataFrame:
     """Per extract batch: rows kept (``records_processed``) and rows dropped (``records_cleaned``)."""
-    flagged = with_reject_reason(raw, ticker_pattern)
+    flagged = _flagged(raw, ticker_pattern)
     return (flagged.groupBy("batch_id")
             .agg(F.count_if(F.col("reject_reason").isNull()).alias("records_processed"),
                  F.count_if(F.col("reject_reason").isNotNull()).alias("records_cleaned")))
@@ -116,7 +127,7 @@ ENVELOPE_KEY = ("batch_id", "data_key", "record_no")
 
 
 def _flag_envelope_records(records: DataFrame, ticker_pattern: str) -> DataFrame:
-    return records.withColumn("reject_reason", reject_reason(ticker_pattern, whole_volume=True))
+    return _flagged(records, ticker_pattern, whole_volume=True)
 
 
 def clean_envelope_bars(records: DataFrame, ticker_pattern: str = TICKER_PATTERN) -> DataFrame:
@@ -135,7 +146,7 @@ def clean_envelope_bars(records: DataFrame, ticker_pattern: str = TICKER_PATTERN
 def rejected_envelope_bars(records: DataFrame, ticker_pattern: str = TICKER_PATTERN) -> DataFrame:
     """Quarantine of flattened envelope records that fail a check, with the first failed check."""
     flagged = _flag_envelope_records(records, ticker_pattern)
-    return flagged.filter(F.col("reject_reason").isNotNull())
+    return flagged.filter(F.col("reject_reason").isNotNull()).drop(_NORM, _DATE)
 
 
 def _envelope_reason_sql() -> str:

@@ -36,42 +36,58 @@ def _windows(partition_by, order_by):
     return ordered, whole
 
 
+def _rolling(total: str, k: int, w) -> "F.Column":
+    """Sum over the row and the k - 1 rows before it, from a running total column."""
+    return F.col(total) - F.coalesce(F.lag(total, k).over(w), F.lit(0))
+
+
 def add_indicators(df: DataFrame, partition_by=("ticker",), order_by=("trade_date",),
                    cfg: TransformConfig = TransformConfig(), keep_previous_close: bool = False) -> DataFrame:
     """Add the ten rolling indicators; needs close, volume and daily_return.
 
-    A series shorter than ``cfg.min_history`` rows gets null in all ten.
+    Rolling sums are running totals minus the total ``k`` rows earlier: exact integer
+    arithmetic with constant work per row, whatever the window length. A series
+    shorter than ``cfg.min_history`` rows gets null in all ten.
     """
     w, whole = _windows(partition_by, order_by)
-    ws, wl, wv, wr = (_frame(w, cfg.short_window), _frame(w, cfg.long_window),
-                      _frame(w, cfg.volatility_window), _frame(w, cfg.rsi_window))
+    cum = w.rowsBetween(Window.unboundedPreceding, 0)
     close_u = units("close")
-    dr_u = units("daily_return")
-    n_all = F.count(F.lit(1)).over(whole)
-    gate = n_all >= cfg.min_history
-
-    n_s = F.count(close_u).over(ws)
-    n_l = F.count(close_u).over(wl)
-    ma_s = F.sum(close_u).over(ws) / n_s / 10000.0
-    ma_l = F.when(n_l == cfg.long_window, F.sum(close_u).over(wl) / n_l / 10000.0)
-    vol_s, _ = exact_sample_std(dr_u, ws, 1e6)
-    vol_l_raw, _ = exact_sample_std(dr_u, wv, 1e6)
-    vol_l = F.when(F.count(dr_u).over(wv) == cfg.volatility_window, vol_l_raw)
-    prev_close = F.lag("close").over(w)
+    dr_u = units("daily_return").cast("decimal(38,0)")
+    delta = F.coalesce(close_u - F.lag(close_u).over(w), F.lit(0))
+    totals = (df.withColumn("_delta_u", delta)
+              .withColumn("_pos", F.row_number().over(w))
+              .withColumn("_n_all", F.count(F.lit(1)).over(whole))
+              .withColumn("_prev_close", F.lag("close").over(w))
+              .withColumn("_c_close", F.sum(close_u).over(cum))
+              .withColumn("_c_vol", F.sum("volume").over(cum))
+              .withColumn("_c_r1", F.sum(dr_u).over(cum))
+              .withColumn("_c_r2", F.sum(dr_u * dr_u).over(cum))
+              .withColumn("_c_gain", F.sum(F.greatest(F.col("_delta_u"), F.lit(0))).over(cum))
+              .withColumn("_c_loss", F.sum(F.greatest(-F.col("_delta_u"), F.lit(0))).over(cum)))
+    ks, kl, kv, kr = cfg.short_window, cfg.long_window, cfg.volatility_window, cfg.rsi_window
+    pos = F.col("_pos")
+    n_s = F.least(pos, F.lit(ks))
+
+    def std(k):
+        n = F.least(pos, F.lit(k))
+        s1, s2 = _rolling("_c_r1", k, w), _rolling("_c_r2", k, w)
+        num = (n.cast("decimal(38,0)") * s2 - s1 * s1).cast("double")
+        return F.when(n > 1, F.sqrt(num / (n * (n - 1))) / 1e6)
+
+    ma_s = _rolling("_c_close", ks, w) / n_s / 10000.0
+    ma_l = F.when(pos >= kl, _rolling("_c_close", kl, w) / F.lit(kl) / 10000.0)
+    vol_l = F.when(pos >= kv, std(kv))
+    prev_close = F.col("_prev_close")
     change = F.try_divide(F.col("close") - prev_close, prev_close) * 100.0
-    vma = F.sum("volume").over(ws) / F.count("volume").over(ws)
+    vma = _rolling("_c_vol", ks, w) / n_s
     vtrend = F.try_divide(F.col("volume") - vma, vma) * 100.0
-    delta = F.coalesce(close_u - F.lag(close_u).over(w), F.lit(0))
-    out = df.withColumn("_delta_u", delta)
-    gains = F.sum(F.greatest(F.col("_delta_u"), F.lit(0))).over(wr)
-    losses = F.sum(F.greatest(-F.col("_delta_u"), F.lit(0))).over(wr)
-    n_r = F.count(F.col("_delta_u")).over(wr)
-    rsi = F.when((n_r == cfg.rsi_window) & ((gains + losses) > 0), F.lit(100.0) * gains / (gains + losses))
-
+    gains, losses = _rolling("_c_gain", kr, w), _rolling("_c_loss", kr, w)
+    rsi = F.when((pos >= kr) & ((gains + losses) > 0), F.lit(100.0) * gains / (gains + losses))
+    gate = F.col("_n_all") >= cfg.min_history
     cols = {
         "ma_7": r4(ma_s),
         "ma_30": r4(ma_l),
-        "volatility_7": r4(vol_s),
+        "volatility_7": r4(std(ks)),
         "volatility_30": r4(vol_l),
         "price_change_pct": r4(change),
         "price_vs_ma7": r4(F.try_divide(F.col("close") - ma_s, ma_s) * 100.0),
@@ -84,7 +100,7 @@ def add_indicators(df: DataFrame, partition_by=("ticker",), order_by=("trade_dat
     if keep_previous_close:
         sel.append(prev_close.alias("previous_bar_close"))
     sel += [F.when(gate, expr).alias(name) for name, expr in cols.items()]
-    return out.select(*sel)
+    return totals.select(*sel)
 
 
 def add_drawdown(df: DataFrame, partition_by=("ticker",), order_by=("trade_date",)) -> DataFrame:

@@ -22,13 +22,29 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataFrame:
+    """A raw table with its columns selected explicitly, so every plan prunes its scan."""
     df = spark.read.parquet(table_path(root, name))
-    return df.select(*columns) if columns else df
+    if columns:
+        df = df.select(*columns)
+    return df
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread a scan over the cluster's cores when its splits give fewer tasks than cores.
+
+    A table stored as one file with a few large row groups scans in a few tasks;
+    spreading it on ``key`` lets the per-row validation use every core. A large
+    input already has one task per split and is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
 
 
 def bar_fetches(spark: SparkSession, root: str) -> DataFrame:
     """Raw bars as returned by each fetch: one row per bar per fetch."""
-    return read_table(spark, root, "bar_fetches", BAR_FETCH_COLUMNS)
+    return spread(read_table(spark, root, "bar_fetches", BAR_FETCH_COLUMNS), "batch_id")
 
 
 def company_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -38,7 +54,7 @@ def company_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_batches(spark: SparkSession, root: str) -> DataFrame:
     """Raw extract envelopes (JSON text bodies)."""
-    return read_table(spark, root, "extract_batches", ENVELOPE_COLUMNS)
+    return spread(read_table(spark, root, "extract_batches", ENVELOPE_COLUMNS), "batch_id")
 
 
 def job_requests(spark: SparkSession, root: str) -> DataFrame:
