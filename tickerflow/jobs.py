@@ -63,6 +63,23 @@ class Inputs:
     def company(self) -> DataFrame:
         return self._get("company", lambda: company.company_latest(self.profiles))
 
+    @property
+    def first_writes(self) -> DataFrame:
+        """First valid fetch per (ticker, trade_date, period); dimensions derive from it."""
+        return self._get("first_writes", lambda: history.first_write_bars(self.clean))
+
+    @property
+    def dim_ticker(self) -> DataFrame:
+        return self._get("dim_ticker", lambda: warehouse.dim_ticker(self.first_writes, self.company))
+
+    @property
+    def dim_date(self) -> DataFrame:
+        return self._get("dim_date", lambda: warehouse.dim_date(self.first_writes))
+
+    @property
+    def dim_time(self) -> DataFrame:
+        return self._get("dim_time", lambda: warehouse.dim_time(self.first_writes))
+
     @property
     def metric_rows(self) -> DataFrame:
         """daily_history with the newest profile and the row metrics; '' for a missing group."""
@@ -347,18 +364,17 @@ def _cutoff():
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
     """Date dimension over every trading date seen in valid fetches."""
-    return warehouse.dim_date(Inputs(spark, root).clean)
+    return Inputs(spark, root).dim_date
 
 
 def dim_time(spark: SparkSession, root: str) -> DataFrame:
     """Time dimension: one row per load period at the 16:00 load time."""
-    return warehouse.dim_time(Inputs(spark, root).clean)
+    return Inputs(spark, root).dim_time
 
 
 def dim_ticker(spark: SparkSession, root: str) -> DataFrame:
     """Ticker dimension built fresh from the loaded tickers and their newest profiles."""
-    inp = Inputs(spark, root)
-    return warehouse.dim_ticker(inp.clean, inp.company)
+    return Inputs(spark, root).dim_ticker
 
 
 def dim_ticker_incremental(spark: SparkSession, root: str) -> DataFrame:
@@ -378,10 +394,8 @@ def dim_ticker_scd2(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _facts(inp: Inputs) -> DataFrame:
-    first = history.first_write_bars(inp.clean)
     series_rows = warehouse.batch_series_metrics(inp.clean)
-    return warehouse.fact_rows(first, series_rows, warehouse.dim_ticker(inp.clean, inp.company),
-                               warehouse.dim_time(inp.clean))
+    return warehouse.fact_rows(inp.first_writes, series_rows, inp.dim_ticker, inp.dim_time)
 
 
 def fact_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -400,14 +414,13 @@ def new_facts(spark: SparkSession, root: str) -> DataFrame:
 def latest_facts(spark: SparkSession, root: str) -> DataFrame:
     """Each ticker's newest 100 stored facts with indicators."""
     inp = Inputs(spark, root)
-    return warehouse.latest_facts(_facts(inp), warehouse.dim_ticker(inp.clean, inp.company),
-                                  warehouse.dim_date(inp.clean), warehouse.dim_time(inp.clean))
+    return warehouse.latest_facts(_facts(inp), inp.dim_ticker, inp.dim_date, inp.dim_time)
 
 
 def warehouse_stats(spark: SparkSession, root: str) -> DataFrame:
     """Stored facts, current tickers and distinct fact dates."""
     inp = Inputs(spark, root)
-    return warehouse.warehouse_stats(_facts(inp), warehouse.dim_ticker(inp.clean, inp.company))
+    return warehouse.warehouse_stats(_facts(inp), inp.dim_ticker)
 
 
 def transform_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -483,9 +496,9 @@ def jdbc_export(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     url = JDBC_URL_TEMPLATE.format(name=scratch_path(spark, "db").rsplit("/", 1)[-1].replace("-", "_"))
     tables = {
-        "dim_ticker": warehouse.dim_ticker(inp.clean, inp.company),
-        "dim_date": warehouse.dim_date(inp.clean),
-        "dim_time": warehouse.dim_time(inp.clean),
+        "dim_ticker": inp.dim_ticker,
+        "dim_date": inp.dim_date,
+        "dim_time": inp.dim_time,
         "fact_stock_prices": _facts(inp),
     }
     counts = []

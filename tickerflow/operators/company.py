@@ -55,26 +55,31 @@ def attach_profile_as_of(bars: DataFrame, profiles: DataFrame, ts_col: str = "fe
                          ticker_pattern: str = TICKER_PATTERN) -> DataFrame:
     """Attach to each bar the ticker's profile with the greatest fetch time not after ``ts_col``.
 
-    An as-of join without emitting all (bar, snapshot) pairs: each snapshot interval is
-    binned into the UTC days it covers, bars join on (ticker, day) with a range check, so
-    a bar meets only the few snapshots overlapping its own day. The open-ended newest
-    snapshot covers the days up to the latest bar timestamp. Bars with no earlier
-    snapshot keep null profile columns (left join). ``profile_fetched_at`` names the
-    snapshot used.
+    An as-of join that never pairs a bar with all of its ticker's snapshots. A
+    snapshot replaced by a later one covers a closed interval, binned into the UTC
+    days it spans; bars join it on (ticker, day) plus a range check, so a bar meets
+    only the snapshots overlapping its own day. The newest snapshot of each ticker is
+    open-ended and joins on the ticker alone, one row per ticker. The two matches
+    exclude each other. Bars with no earlier snapshot keep null profile columns;
+    ``profile_fetched_at`` names the snapshot used.
     """
     intervals = profile_intervals(profiles, ticker_pattern)
-    # The newest bar day bounds the open-ended interval; one scalar per query.
-    last_day = bars.select(F.max(F.to_date(ts_col))).scalar()
-    end_day = F.coalesce(F.to_date("valid_to"), F.greatest(F.to_date("valid_from"), last_day))
-    binned = (intervals
-              .withColumn("bin_day", F.explode(F.sequence(F.to_date("valid_from"), end_day)))
-              .withColumnRenamed("ticker", "p_ticker"))
-    keyed = bars.withColumn("bin_day", F.to_date(ts_col))
-    cond = ((keyed["ticker"] == binned["p_ticker"]) & (keyed["bin_day"] == binned["bin_day"])
-            & (binned["valid_from"] <= keyed[ts_col])
-            & (binned["valid_to"].isNull() | (keyed[ts_col] < binned["valid_to"])))
-    joined = keyed.join(binned, cond, "left")
-    return (joined.drop("p_ticker", "valid_to").drop(binned["bin_day"]).drop(keyed["bin_day"])
+    fields = ("valid_from", *PROFILE_FIELDS)
+    closed = (intervals.filter(F.col("valid_to").isNotNull())
+              .withColumn("_c_day", F.explode(F.sequence(F.to_date("valid_from"), F.to_date("valid_to"))))
+              .select(F.col("ticker").alias("_c_ticker"), "_c_day", F.col("valid_to").alias("_c_to"),
+                      *[F.col(c).alias(f"_c_{c}") for c in fields]))
+    newest = (intervals.filter(F.col("valid_to").isNull())
+              .select(F.col("ticker").alias("_o_ticker"), *[F.col(c).alias(f"_o_{c}") for c in fields]))
+    ts = F.col(ts_col)
+    keyed = bars.withColumn("_day", F.to_date(ts_col))
+    with_closed = keyed.join(closed, (F.col("ticker") == F.col("_c_ticker")) & (F.col("_day") == F.col("_c_day"))
+                             & (F.col("_c_valid_from") <= ts) & (ts < F.col("_c_to")), "left")
+    with_both = with_closed.join(newest, (F.col("ticker") == F.col("_o_ticker")) & (F.col("_o_valid_from") <= ts),
+                                 "left")
+    in_closed = F.col("_c_valid_from").isNotNull()
+    picked = [F.when(in_closed, F.col(f"_c_{c}")).otherwise(F.col(f"_o_{c}")).alias(c) for c in fields]
+    return (with_both.select(*[F.col(c) for c in bars.columns], *picked)
             .withColumnRenamed("valid_from", "profile_fetched_at"))
 
 

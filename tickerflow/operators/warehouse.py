@@ -64,9 +64,13 @@ def ticker_attributes(symbol: Column, long_name: Column, sector: Column, industr
     ]
 
 
-def ticker_first_fetch(clean: DataFrame) -> DataFrame:
-    """Each loaded ticker with the UTC date of its earliest valid fetch."""
-    return clean.groupBy("ticker").agg(utc_date(F.min("fetched_at")).alias("effective_date"))
+def ticker_first_fetch(fetches: DataFrame) -> DataFrame:
+    """Each loaded ticker with the UTC date of its earliest valid fetch.
+
+    ``fetches`` may be the valid fetches or their first writes (the same earliest
+    fetch per ticker); the first writes are far fewer rows and already aggregated.
+    """
+    return fetches.groupBy("ticker").agg(utc_date(F.min("fetched_at")).alias("effective_date"))
 
 
 def ticker_members(first_fetch: DataFrame, company: DataFrame) -> DataFrame:
