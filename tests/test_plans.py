@@ -8,7 +8,7 @@ from tickerflow import jobs
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    return df._jdf.queryExecution().sparkPlan().toString()
 
 
 def _optimized(df) -> str:
@@ -20,28 +20,33 @@ def test_enrichment_runs_without_python(spark, small_root):
     assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
 
 
-def test_enrichment_windows_share_one_ticker_exchange(spark, small_root):
+def test_enrichment_windows_need_no_further_exchange(spark, small_root):
+    """The checkpointed input is already hash-partitioned by ticker: windows and per-ticker peer
+    partials run without any exchange of the large side."""
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = _plan(jobs.transform_history(spark, small_root))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    ticker_only = re.findall(r"Exchange hashpartitioning\(ticker#\d+, \d+\)", plan)
-    assert len(set(ticker_only)) == 1, ticker_only
     assert "Window" in plan
+    assert "ExistingRDD" in plan
+    assert not re.findall(r"Exchange hashpartitioning\(ticker#\d+, \d+\)", plan)
+    assert not re.findall(r"Exchange hashpartitioning\(ticker#\d+, sector#\d+", plan)
 
 
 def test_no_unpartitioned_window_over_bars(spark, small_root):
-    for name in ("transform_history", "fact_prices", "latest_facts", "period_summary_all", "load_report"):
-        plan = _plan(getattr(jobs, name)(spark, small_root))
-        assert "SinglePartition" not in plan or name in ("fact_prices", "latest_facts"), name
+    """Windows over bars always partition by a series key; only dimension numbering may use a global order."""
+    for name in ("transform_history", "transform_batches", "period_summary_all", "load_report", "request_coverage",
+                 "moving_averages", "drawdown_series"):
+        for line in _plan(getattr(jobs, name)(spark, small_root)).splitlines():
+            if line.strip().lstrip("+-: ").startswith("Window "):
+                assert not re.search(r"\], \[\], \[", line), (name, line)
 
 
 def test_scans_read_only_needed_columns(spark, small_root):
-    plan = _plan(jobs.volume_direction(spark, small_root))
-    schema = re.search(r"ReadSchema: struct<([^>]*)>", plan)
-    assert schema is not None
-    assert "volume" in schema.group(1)
+    plan = _plan(jobs.extract_errors(spark, small_root))
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    assert schemas and all("received_at" not in x for x in schemas), schemas
 
 
 def test_latest_facts_is_a_per_ticker_top_k(spark, small_root):

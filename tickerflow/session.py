@@ -116,3 +116,18 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def checkpointed(df):
+    """Write ``df`` to the shared checkpoint folder and return the frame that reads it back.
+
+    The frame is cached while the checkpoint is written, so it is computed once, not
+    once for the count and again for the write. The returned frame keeps ``df``'s
+    partitioning and has no lineage before the checkpoint: a lost executor costs a
+    re-read, not a recomputation.
+    """
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
