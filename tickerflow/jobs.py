@@ -120,6 +120,11 @@ def transform_counts(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.transform_counts(Inputs(spark, root).raw_bars)
 
 
+def reject_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per extract batch and reject reason: rejected rows and their share of the batch."""
+    return cleaning.reject_summary(Inputs(spark, root).raw_bars)
+
+
 def sanitize_numeric(spark: SparkSession, root: str) -> DataFrame:
     """Raw fetches with non-finite prices nulled and the rest rounded to 4 places."""
     return cleaning.sanitize_numeric(Inputs(spark, root).raw_bars)

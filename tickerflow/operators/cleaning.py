@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from tickerflow.functions import sqltext as _sql
 from tickerflow.functions.numeric import non_finite, r4
@@ -98,6 +99,19 @@ def transform_counts(raw: DataFrame, ticker_pattern: str = TICKER_PATTERN) -> Da
                  F.count_if(F.col("reject_reason").isNotNull()).alias("records_cleaned")))
 
 
+def reject_summary(raw: DataFrame, ticker_pattern: str = TICKER_PATTERN) -> DataFrame:
+    """Quarantine report: per extract batch and reject reason, the rejected rows and their share of the batch.
+
+    One aggregate with map-side combine; batches without rejects have no rows.
+    """
+    flagged = _flagged(raw, ticker_pattern).select("batch_id", "reject_reason")
+    per_reason = (flagged.groupBy("batch_id", "reject_reason").agg(F.count(F.lit(1)).alias("rows"))
+                  .withColumn("batch_rows", F.sum("rows").over(Window.partitionBy("batch_id"))))
+    return (per_reason.filter(F.col("reject_reason").isNotNull())
+            .select("batch_id", "reject_reason", "rows", "batch_rows",
+                    r4(F.col("rows") / F.col("batch_rows") * 100.0).alias("pct_of_batch")))
+
+
 def sanitize_numeric(df: DataFrame, columns=("open", "high", "low", "close", "dividend")) -> DataFrame:
     """Null, NaN or infinite becomes null; every other value is rounded to 4 places. Nothing is dropped."""
     out = []
@@ -164,3 +178,8 @@ SELECT batch_id, data_key, record_no, {_sql.norm_ticker('ticker')} AS ticker,
   {_sql.r4('low')} AS low, {_sql.r4('close')} AS close, CAST(volume AS BIGINT) AS volume,
   coalesce(dividend, 0.0) AS dividend, coalesce(sector, '') AS sector, coalesce(industry, '') AS industry
 FROM f2 WHERE reject_reason IS NULL"""
+
+REJECT_SUMMARY_SQL = _sql.with_ctes(base=(_sql.FLAGGED,)) + f"""SELECT batch_id, reject_reason, rows, batch_rows,
+  {_sql.r4('rows / batch_rows * 100.0')} AS pct_of_batch FROM (
+  SELECT batch_id, reject_reason, count(*) AS rows, sum(count(*)) OVER (PARTITION BY batch_id) AS batch_rows
+  FROM flagged GROUP BY batch_id, reject_reason) WHERE reject_reason IS NOT NULL"""
