@@ -152,3 +152,24 @@ def test_jdbc_round_trip(spark, small_root):
     inp = jobs.Inputs(spark, small_root)
     assert counts["fact_stock_prices"] == jobs._facts(inp).count()
     assert counts["dim_ticker"] == inp.clean.select("ticker").distinct().count()
+
+
+def test_stream_load_holds_back_short_histories_and_reruns_add_nothing(spark, small_root, scratch):
+    raw = tables.bar_fetches(spark, small_root)
+    landing = f"{scratch}/landing"
+    wh, ck = f"{scratch}/wh", f"{scratch}/ck"
+    comp = company.company_latest(tables.company_profiles(spark, small_root))
+    early = F.month("fetched_at") <= 6
+    raw.filter(early).write.parquet(landing)
+    streams.stream_load(spark, landing, comp, wh, ck)
+    raw.filter(~early).write.mode("append").parquet(landing)
+    streams.stream_load(spark, landing, comp, wh, ck)
+    streams.stream_load(spark, landing, comp, wh, ck)
+    facts = load.read_warehouse(spark, wh)["fact_stock_prices"]
+    clean = cleaning.clean_bars(raw)
+    counts = history.daily_history(clean).groupBy("ticker").count()
+    ready = counts.filter(F.col("count") >= 7).select("ticker")
+    want = history.first_write_bars(clean).join(ready, "ticker", "left_semi").count()
+    assert facts.count() == want
+    assert facts.select("ticker_key", "date_key", "time_key").distinct().count() == want
+    assert facts.filter(F.col("ma_7").isNull()).count() == 0

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickerflow.config import TransformConfig
 from tickerflow.functions.numeric import to_decimal
 from tickerflow.operators import cleaning, history, periods, series, warehouse
 from tickerflow.operators.metrics import daily_return
@@ -24,6 +25,16 @@ from tickerflow.sources import envelopes
 from tickerflow.sources.storage import append
 
 
+# First-arrived warehouse keys as kept by the streaming load, with the values first seen.
+FIRST_KEY_SCHEMA = T.StructType([
+    T.StructField("ticker", T.StringType()), T.StructField("trade_date", T.DateType()),
+    T.StructField("period", T.StringType()), T.StructField("open", T.DoubleType()),
+    T.StructField("high", T.DoubleType()), T.StructField("low", T.DoubleType()),
+    T.StructField("close", T.DoubleType()), T.StructField("volume", T.LongType()),
+    T.StructField("dividend", T.DoubleType()), T.StructField("batch_id", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType())])
+
+
 def _trigger(writer, processing_time: str | None):
     return writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
 
@@ -129,29 +140,41 @@ def read_summary(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_load(spark: SparkSession, source: str, company: DataFrame, warehouse_root: str, checkpoint: str,
-                processing_time: str | None = None, max_files: int | None = None, wait: bool = True):
+                processing_time: str | None = None, max_files: int | None = None, wait: bool = True,
+                cfg: TransformConfig = TransformConfig()):
     """Keep the warehouse current as fetches arrive.
 
     Each micro-batch merges into a stored history (so windows are warmed from stored
-    bars), appends new dimension members, and appends facts only for keys not stored
-    yet; prices are the key's first fetch, indicators come from the ticker's full
-    stored series.
+    bars), appends the keys it sees first to a key store (the first arrival of a key
+    wins), and appends new dimension members. Facts are then written for the stored
+    keys of the tickers it touched that have no fact yet: prices from the key's first
+    arrival, indicators from the ticker's full stored series. A ticker's facts are
+    held back until its history has ``cfg.min_history`` bars, so no fact is stored with
+    indicators that a few more bars would have filled; held-back keys are written by
+    the first later micro-batch that touches the ticker. The key store has one row per
+    (ticker, trade_date, period), not one per fetch.
     """
     raw = _stream(spark, source, max_files)
     store, quarantine = f"{warehouse_root}/_history", f"{warehouse_root}/_quarantine"
+    key_store = f"{warehouse_root}/_first_keys"
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         history_store.merge_increment(spark, batch, store, quarantine, str(epoch_id))
         clean = cleaning.clean_bars(batch)
+        stored_keys = read_epochs(spark, key_store, FIRST_KEY_SCHEMA)
+        arriving = warehouse.new_facts(history.first_write_bars(clean), stored_keys)
+        arriving.select(*FIRST_KEY_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
+            _epoch_path(key_store, epoch_id))
         load_dimensions(spark, clean, company, warehouse_root)
         tables = read_warehouse(spark, warehouse_root)
         touched = clean.select("ticker").distinct()
         hist = history_store.read_history(spark, store).join(touched, "ticker", "left_semi")
-        ind = series.add_indicators(hist.withColumn("daily_return", daily_return()))
-        firsts = history.first_write_bars(clean)
-        metrics_rows = (ind.select("ticker", "trade_date", "ma_7", "ma_30", "rsi_14", "daily_return", "volatility_7")
-                        .withColumn("first_copy", F.lit(True)))
+        ind = series.add_indicators(hist.withColumn("daily_return", daily_return()), cfg=cfg)
+        ready = (ind.groupBy("ticker").agg(F.count(F.lit(1)).alias("_bars"))
+                 .filter(F.col("_bars") >= cfg.min_history).select("ticker"))
+        firsts = read_epochs(spark, key_store, FIRST_KEY_SCHEMA).join(ready, "ticker", "left_semi")
+        metrics_rows = ind.select("ticker", "trade_date", "ma_7", "ma_30", "rsi_14", "daily_return", "volatility_7")
         keyed = firsts.join(metrics_rows, ["ticker", "trade_date"], "left")
         facts = _fact_select(keyed, tables)
         fresh = warehouse.new_facts(facts, tables["fact_stock_prices"], key=warehouse.FACT_KEY)
