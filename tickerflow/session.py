@@ -126,6 +126,7 @@ def checkpointed(df):
     partitioning and has no lineage before the checkpoint: a lost executor costs a
     re-read, not a recomputation.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     df.persist()
     try:
         return df.checkpoint(eager=True)
