@@ -262,7 +262,7 @@ def approx_sector_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def transform_history(spark: SparkSession, root: str) -> DataFrame:
     """All 46 enrichment columns over the canonical history."""
     inp = Inputs(spark, root)
-    return transform.transform_history(inp.history, inp.company, run_ts=transform.newest_fetch(inp.history))
+    return transform.transform_history(inp.history, inp.company, run_ts=transform.NEWEST_FETCH)
 
 
 # ---- periods, summaries and charts ----------------------------------------------------------------
@@ -432,8 +432,7 @@ def transform_batches(spark: SparkSession, root: str) -> DataFrame:
     """The enrichment run on each extract batch alone, with the profiles as of fetch time."""
     inp = Inputs(spark, root)
     enriched = company.attach_profile_as_of(inp.clean, inp.profiles)
-    run_ts = inp.clean.select(F.max("fetched_at")).scalar()
-    return transform.transform_batches(enriched, run_ts=run_ts)
+    return transform.transform_batches(enriched, run_ts=transform.NEWEST_FETCH)
 
 
 # ---- request replays ------------------------------------------------------------------------------
@@ -540,7 +539,7 @@ def dashboard_tables(spark: SparkSession, root: str) -> DataFrame:
     """Build all nine dashboard panels for every ticker over one month; rows per panel."""
     inp = Inputs(spark, root)
     cut = periods.filter_period(inp.history, "1mo")
-    enriched = transform.transform_history(cut, inp.company, run_ts=transform.newest_fetch(cut))
+    enriched = transform.transform_history(cut, inp.company, run_ts=transform.NEWEST_FETCH)
     tables = dashboard.dashboard_tables(enriched)
     counts = [(name, tables[name].count()) for name in dashboard.PANELS]
     dashboard.release(tables)
