@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -83,38 +85,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-
 _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (for the Python data source).
+    """Make this package importable in Python workers.
 
-    Clusters normally install the package with the job's environment; otherwise the
-    package is zipped into the checkpoint folder once per application and added with
-    ``addPyFile``, which copies it to every executor.
+    The package is zipped once per application on the driver's machine and added with
+    ``addPyFile``; Spark itself copies the archive from there to every executor.
     """
-    import os
-    import zipfile
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_path(spark, "pyfiles")
-    if target.startswith("file:") or "://" not in target:
-        folder = local_path(target)
-    else:
-        folder = tempfile.mkdtemp(prefix="tickerflow-pyfiles-")
-    os.makedirs(folder, exist_ok=True)
-    archive = os.path.join(folder, "tickerflow.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for base, _dirs, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="tickerflow-pyfiles-"), "tickerflow.zip")
+    with zipfile.ZipFile(archive, "w") as zipped:
+        for source in sorted(package.rglob("*.py")):
+            zipped.write(source, source.relative_to(package.parent))
+    spark.sparkContext.addPyFile(str(archive))
     _SHIPPED.add(app)
 
 
