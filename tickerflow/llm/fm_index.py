@@ -25,19 +25,22 @@ class WaveletMatrix:
 
     def __init__(self, symbols: np.ndarray, bits: int):
         self.levels = []
+        every = np.arange(int(symbols.max(initial=0)) + 1)
         for bit in range(bits - 1, -1, -1):
             ones = (symbols >> bit & 1).astype(bool)
             self.levels.append((bit, Bits(ones), int(len(ones) - ones.sum())))
             symbols = np.concatenate([symbols[~ones], symbols[ones]])
+        # Where each symbol's occurrences begin after the last level.
+        self.first = self._follow(every, np.zeros_like(every))
 
-    def rank(self, symbol: np.ndarray, at: np.ndarray) -> np.ndarray:
-        first = np.zeros_like(at)
+    def _follow(self, symbol: np.ndarray, at: np.ndarray) -> np.ndarray:
         for bit, ones, zeros in self.levels:
-            is_one = (symbol >> bit & 1).astype(bool)
-            ones_first, ones_at = ones.ones(first), ones.ones(at)
-            first = np.where(is_one, zeros + ones_first, first - ones_first)
-            at = np.where(is_one, zeros + ones_at, at - ones_at)
-        return at - first
+            before = ones.ones(at)
+            at = np.where(symbol >> bit & 1, zeros + before, at - before)
+        return at
+
+    def rank(self, symbol: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return self._follow(symbol, at) - self.first[symbol]
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
@@ -74,9 +77,11 @@ class FMIndex:
 
         A run that occurs once is dropped as soon as a part of it does, after a few steps mostly.
         """
-        alive = np.arange(len(starts))
-        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.order))
-        for step in range(length - 1, -1, -1):
+        last = text[starts + length - 1]
+        low, high = self.below[last], self.below[last + 1]
+        alive = np.flatnonzero(high - low > 1)
+        low, high = low[alive], high[alive]
+        for step in range(length - 2, -1, -1):
             low, high = self.extend(low, high, text[starts[alive] + step])
             several = high - low > 1
             alive, low, high = alive[several], low[several], high[several]

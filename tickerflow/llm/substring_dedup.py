@@ -28,7 +28,7 @@ from .storage import stored
 WINDOW = 20
 ANCHOR = 5
 WORDS_AT_ONCE = 1 << 19
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 18
 PASSAGES_PER_INDEX = 20_000
 
 
