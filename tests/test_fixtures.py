@@ -12,23 +12,21 @@ from helpers import bars, by_date, empty_profiles, profile
 
 
 def test_two_bars_row_metrics_and_peers(spark):
-    # Two made-up AAPL bars with one made-up profile.
-    hist = bars(spark, "AAPL", [150.0, 154.0], [154.0, 157.0], [1_000_000, 1_200_000],
-                highs=[155.0, 158.0], lows=[149.0, 153.0])
-    prof = profile(spark, "AAPL", market_cap=3_000_000_000_000, average_volume=50_000_000, trailing_pe=25.5,
-                   forward_pe=22.0, dividend_yield=0.5)
+    # Two bars and a profile made up for the test.
+    hist = bars(spark, "QRST", [80.0, 90.0], [84.0, 81.0], [400_000, 500_000], highs=[85.0, 91.0], lows=[79.0, 80.0])
+    prof = profile(spark, "QRST", market_cap=5_000_000_000, average_volume=10_000_000, trailing_pe=20.0, forward_pe=16.0)
     from tickerflow.operators.company import company_latest
     rows = by_date(transform.transform_history(hist, company_latest(prof)))
-    assert [r["daily_return"] for r in rows] == [2.6667, 1.9481]
-    assert [r["price_range"] for r in rows] == [6.0, 5.0]
-    assert [r["typical_price"] for r in rows] == [152.6667, 156.0]
-    assert [r["relative_volume"] for r in rows] == [0.02, 0.024]
-    assert [r["volume_weighted_price"] for r in rows] == [152666700.0, 187200000.0]
-    assert [r["pe_growth"] for r in rows] == [3.5, 3.5]
-    assert [r["market_cap_category"] for r in rows] == ["Large", "Large"]
-    assert [r["sector_avg_return"] for r in rows] == [2.3074, 2.3074]
-    assert [r["industry_avg_return"] for r in rows] == [2.3074, 2.3074]
-    assert [r["sector_relative_performance"] for r in rows] == [0.3593, -0.3593]
+    assert [r["daily_return"] for r in rows] == [5.0, -10.0]
+    assert [r["price_range"] for r in rows] == [6.0, 11.0]
+    assert [r["typical_price"] for r in rows] == [82.6667, 84.0]
+    assert [r["relative_volume"] for r in rows] == [0.04, 0.05]
+    assert [r["volume_weighted_price"] for r in rows] == [33066680.0, 42000000.0]
+    assert [r["pe_growth"] for r in rows] == [4.0, 4.0]
+    assert [r["market_cap_category"] for r in rows] == ["Mid", "Mid"]
+    assert [r["sector_avg_return"] for r in rows] == [-2.5, -2.5]
+    assert [r["industry_avg_return"] for r in rows] == [-2.5, -2.5]
+    assert [r["sector_relative_performance"] for r in rows] == [7.5, -7.5]
     assert [r["pe_vs_sector_avg"] for r in rows] == [1.0, 1.0]
     for col in (*transform.INDICATOR_COLUMNS, *transform.RISK_COLUMNS):
         assert [r[col] for r in rows] == [None, None], col
@@ -98,3 +96,30 @@ def test_trading_sessions(spark):
     df = spark.createDataFrame(times, "hour int, minute int")
     got = [r[0] for r in df.select(warehouse.trading_session(F.col("hour"), F.col("minute"))).collect()]
     assert got == ["pre_market", "regular", "regular", "after_hours"]
+
+
+def test_large_price_earnings_ratios_count(spark):
+    from tickerflow.operators.company import company_latest
+    rows = by_date(transform.transform_history(bars(spark, "HIPE", [10.0], [11.0]), company_latest(profile(spark, "HIPE", trailing_pe=4e12))))
+    assert rows[0]["pe_vs_sector_avg"] == 1.0
+
+
+def test_value_at_risk_at_fine_quantiles(spark):
+    from tickerflow.config import TransformConfig
+    from tickerflow.operators import series
+    rows = spark.createDataFrame([("A", k, float(k)) for k in range(41)], "ticker string, trade_date int, daily_return double")
+    got = series.add_risk(rows, cfg=TransformConfig(var_quantile=0.025)).first()
+    assert got["value_at_risk_5"] == 0.01
+
+
+def test_load_requests_insert_only_what_no_earlier_one_covered(spark):
+    import datetime as dt
+    from tickerflow.operators import requests
+    hist = bars(spark, "AAA", [1.0] * 10, [1.0] * 10)
+    at = lambda day, hour: dt.datetime(2024, 1, day, hour, tzinfo=dt.timezone.utc)
+    asked = [(5, at(6, 9), "load", "AAA", "5d"), (3, at(8, 9), "load", "aaa, AAA", "5d"), (4, at(8, 10), "scheduler", "AAA", "5d"),
+             (9, at(10, 1), "load", "AAA,ZZZ", "1mo"), (1, at(10, 2), "load", "AAA", "5d")]
+    table = spark.createDataFrame(asked, "request_id long, requested_at timestamp, service string, tickers string, period string")
+    got = {(r.request_id, r.ticker): (r.status, r.rows_inserted) for r in requests.load_report(table, hist).collect()}
+    assert got == {(5, "AAA"): ("success", 5), (3, "AAA"): ("success", 2), (4, "AAA"): ("success", 0), (9, "AAA"): ("success", 10),
+                   (9, "ZZZ"): ("failed", 0), (1, "AAA"): ("success", 2)}

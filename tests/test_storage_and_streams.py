@@ -6,12 +6,13 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from tickerflow import testing
 from tickerflow.operators import cleaning, company, history, periods
 from tickerflow.plans import history_store, load
 from tickerflow.sources import envelopes, provider, tables
 from tickerflow.streaming import streams
-from tickerflow.session import ship_package
 
 from helpers import RAW_SCHEMA
 
@@ -129,20 +130,15 @@ def test_provider_retries_then_reports_errors(spark, scratch):
     rows, error = provider.fetch_with_retries(lambda *a: 1 / 0, "AAA", "1mo", {}, attempts=2, sleep=lambda s: None)
     assert rows == [] and error.startswith("ZeroDivisionError")
 
-    # A made-up two-ticker history served by the provider source.
-    hist = spark.createDataFrame(
-        [("AAA", dt.date(2024, 1, d), 1.0, 2.0, 0.5, 1.5, 10, 0.0) for d in range(1, 11)],
-        "ticker string, trade_date date, open double, high double, low double, close double, volume bigint, "
-        "dividend double")
-    store = f"{scratch}/hist"
-    hist.write.parquet(store)
-    ship_package(spark)
-    spark.dataSource.register(provider.QuoteProviderSource)
-    got = (spark.read.format("quote_provider").option("tickers", "aaa, ZZZ").option("period", "5d")
-           .option("fetch", "tickerflow.sources.provider:parquet_history_fetch").option("history_path", store)
-           .option("min_wait", "0").load().collect())
-    assert sum(1 for r in got if r["ticker"] == "AAA" and r["error"] is None) == 5
-    assert [r["error"] for r in got if r["ticker"] == "ZZZ"] == ["No data found for ticker 'ZZZ'"]
+
+def test_recorded_answers_give_bars_after_retries(spark):
+    # Answers made up for the test: one failure before success, failures only, and no bars.
+    bar, info = ("2024-01-02", 5.0), ("Mills",)
+    rows = [("AAA", 1, "timeout", None, None), ("AAA", 2, None, [bar], info), ("AAA", 2, None, [bar], info), ("AAA", 3, None, [], info),
+            ("BBB", 1, "a", None, None), ("BBB", 2, "b", None, None), ("BBB", 3, "c", None, None), ("BBB", 4, None, [bar], info), ("CCC", 1, None, [], info)]
+    table = spark.createDataFrame(rows, "ticker string, attempt long, error string, bars array<struct<date:string,open:double>>, info struct<industry:string>")
+    got = {r.ticker: (r.calls, r.open, r.industry, r.error) for r in provider.answered_bars(table).collect()}
+    assert got == {"AAA": (2, 5.0, "Mills", None), "BBB": (3, None, None, "c"), "CCC": (1, None, "Mills", "No data found")}
 
 
 def test_jdbc_round_trip(spark, small_root):
@@ -154,10 +150,13 @@ def test_jdbc_round_trip(spark, small_root):
     assert counts["dim_ticker"] == inp.clean.select("ticker").distinct().count()
 
 
-def test_stream_load_holds_back_short_histories_and_reruns_add_nothing(spark, small_root, scratch):
+def _first_writes(spark, raw):
+    return history.first_write_bars(cleaning.clean_bars(raw)).count()
+
+
+def test_stream_load_writes_every_key_once(spark, small_root, scratch):
     raw = tables.bar_fetches(spark, small_root)
-    landing = f"{scratch}/landing"
-    wh, ck = f"{scratch}/wh", f"{scratch}/ck"
+    landing, wh, ck = f"{scratch}/landing", f"{scratch}/wh", f"{scratch}/ck"
     comp = company.company_latest(tables.company_profiles(spark, small_root))
     early = F.month("fetched_at") <= 6
     raw.filter(early).write.parquet(landing)
@@ -166,10 +165,18 @@ def test_stream_load_holds_back_short_histories_and_reruns_add_nothing(spark, sm
     streams.stream_load(spark, landing, comp, wh, ck)
     streams.stream_load(spark, landing, comp, wh, ck)
     facts = load.read_warehouse(spark, wh)["fact_stock_prices"]
-    clean = cleaning.clean_bars(raw)
-    counts = history.daily_history(clean).groupBy("ticker").count()
-    ready = counts.filter(F.col("count") >= 7).select("ticker")
-    want = history.first_write_bars(clean).join(ready, "ticker", "left_semi").count()
-    assert facts.count() == want
-    assert facts.select("ticker_key", "date_key", "time_key").distinct().count() == want
-    assert facts.filter(F.col("ma_7").isNull()).count() == 0
+    assert facts.count() == facts.select("ticker_key", "date_key", "time_key").distinct().count() == _first_writes(spark, raw)
+
+
+def test_stream_load_survives_a_stop_between_keys_and_facts(spark, small_root, scratch, monkeypatch):
+    raw = tables.bar_fetches(spark, small_root).limit(400)
+    landing, wh, ck = f"{scratch}/landing", f"{scratch}/wh", f"{scratch}/ck"
+    comp = company.company_latest(tables.company_profiles(spark, small_root))
+    raw.write.parquet(landing)
+    raw = spark.read.parquet(landing)
+    with monkeypatch.context() as broken:
+        broken.setattr(streams, "load_dimensions", lambda *_: 1 / 0)
+        with pytest.raises(Exception):
+            streams.stream_load(spark, landing, comp, wh, ck)
+    streams.stream_load(spark, landing, comp, wh, ck)
+    assert load.read_warehouse(spark, wh)["fact_stock_prices"].count() == _first_writes(spark, raw)

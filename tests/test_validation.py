@@ -37,6 +37,8 @@ def test_each_fault_is_rejected_with_its_reason(spark):
         (_raw(date=""), "bad_date"),
         (_raw(date="2024-02-30"), "bad_date"),
         (_raw(date="12/03/2024"), "bad_date"),
+        (_raw(date="2024-02-28\n"), "bad_date"),
+        (_raw(ticker="ABC\u0085"), "bad_ticker"),
         (_raw(ticker=" \tabc "), None),
         (_raw(v=0), None),
         (_raw(date="2024-02-28T00:00:00Z"), None),
@@ -88,22 +90,22 @@ def test_envelope_numbers_tokens_and_errors(spark):
 
 
 def test_nested_sanitising_keeps_nulls(spark):
-    schema = T.StructType([
-        T.StructField("normal_float", T.DoubleType()), T.StructField("nan_value", T.DoubleType()),
-        T.StructField("inf_value", T.DoubleType()), T.StructField("numpy_int", T.LongType()),
-        T.StructField("numpy_float", T.DoubleType()),
-        T.StructField("nested_dict", T.StructType([
-            T.StructField("another_nan", T.DoubleType()),
-            T.StructField("list_with_nan", T.ArrayType(T.DoubleType()))])),
-        T.StructField("by_key", T.MapType(T.StringType(), T.DoubleType()))])
-    row = (3.14, float("nan"), float("inf"), 42, 2.718, (float("nan"), [1.0, 2.0, float("nan"), 4.0]),
-           {"a": float("-inf"), "b": None})
-    out = sanitize_nested(spark.createDataFrame([row], schema)).first()
-    assert (out["normal_float"], out["nan_value"], out["inf_value"], out["numpy_int"], out["numpy_float"]) == \
-        (3.14, 0.0, 0.0, 42, 2.718)
-    assert out["nested_dict"]["another_nan"] == 0.0
-    assert out["nested_dict"]["list_with_nan"] == [1.0, 2.0, 0.0, 4.0]
-    assert out["by_key"] == {"a": 0.0, "b": None}
+    # A made-up quote with non-finite values at every depth.
+    kind = "close double, high double, low double, volume long, levels struct<bid:double,asks:array<double>>, by_day map<string,double>"
+    nan, inf = float("nan"), float("inf")
+    out = sanitize_nested(spark.createDataFrame([(7.25, nan, -inf, 900, (inf, [8.5, None, nan]), {"mon": nan, "tue": None})], kind)).first()
+    assert (out["close"], out["high"], out["low"], out["volume"]) == (7.25, 0.0, 0.0, 900)
+    assert (out["levels"]["bid"], out["levels"]["asks"], out["by_day"]) == (0.0, [8.5, None, 0.0], {"mon": 0.0, "tue": None})
+
+
+def test_envelopes_keep_good_records_beside_bad_ones(spark):
+    # Bodies made up for the test: an element that is no record, far-off tokens, text after the end, objects without an error.
+    bodies = ['{"data": {"AAA": [{"Ticker": "AAA", "Low":' + " " * 40 + 'NaN}, 7]}}', '{"data": {"AAA": []}} more', '{"data": {"AAA": {"note": "x"}}}']
+    df = spark.createDataFrame([(f"e{k}", TS, "AAA", "1mo", b) for k, b in enumerate(bodies)], ENV_SCHEMA)
+    flat = envelopes.flatten_envelopes(df).orderBy("record_no").collect()
+    assert [(r["ticker"], r["record_no"]) for r in flat] == [("AAA", 0), (None, 1)] and math.isnan(flat[0]["low"])
+    assert [r["batch_id"] for r in envelopes.unparseable_envelopes(df).collect()] == ["e1"]
+    assert [r["batch_id"] for r in envelopes.extract_errors(df).collect()] == ["e1"]
 
 
 def test_numeric_sanitising(spark):

@@ -44,13 +44,6 @@ def r4_product(c: Column | str) -> Column:
     return F.when(F.abs(c) < ROUND_LIMIT, F.floor(c * 10000.0 + BIASED_HALF) / 10000.0).otherwise(c)
 
 
-def round_places(c: Column | str, places: int) -> Column:
-    """Round half up to ``places`` decimals (same rule as ``r4``)."""
-    c = _c(c)
-    scale = float(10 ** places)
-    return F.when(F.abs(c) < ROUND_LIMIT, F.floor(c * scale + 0.5) / scale).otherwise(c)
-
-
 def non_finite(c: Column | str) -> Column:
     """True for NaN and +/- infinity, false for finite values, null for null."""
     c = _c(c)

@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A valid symbol after trimming and upper-casing: 1 to 5 letters A-Z.
-TICKER_PATTERN = r"^[A-Z]{1,5}$"
+TICKER_PATTERN = r"^[A-Z]{1,5}\z"
 
 # A bar date: a calendar date yyyy-MM-dd, alone or followed by 'T' or a space and a
 # time of day with an optional zone (Z, +hh:mm, -hhmm or -hh).
-TRADE_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+TRADE_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?\z"
 
 # Leading or trailing white space, tabs and line breaks included.
 OUTER_SPACE = r"^\s+|\s+$"

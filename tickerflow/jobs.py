@@ -360,11 +360,11 @@ def sanitize_nested(spark: SparkSession, root: str) -> DataFrame:
 # ---- warehouse ------------------------------------------------------------------------------------
 
 # Fetches at or after this instant form the incremental load of the incremental-load jobs.
-DEFAULT_CUTOFF = "2024-07-01 00:00:00"
+DEFAULT_CUTOFF = "2024-07-01 00:00:00Z"
 
 
 def _cutoff():
-    return F.to_timestamp(F.lit(DEFAULT_CUTOFF))
+    return F.lit(DEFAULT_CUTOFF).cast("timestamp")
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
@@ -517,22 +517,8 @@ def jdbc_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def provider_source(spark: SparkSession, root: str) -> DataFrame:
-    """Fetch bars for every ticker named in the logged requests from a quote provider, in parallel.
-
-    The provider here serves the canonical history, written by Spark sorted by
-    ticker so each fetch prunes row groups; unknown symbols become error rows.
-    """
-    inp = Inputs(spark, root)
-    store = scratch_path(spark, "provider")
-    inp.history.repartitionByRange("ticker").sortWithinPartitions("ticker", "trade_date").write.parquet(store)
-    wanted = (inp.requests.select(F.explode(split_list("tickers", upper=True)).alias("t"))
-              .distinct().orderBy("t"))
-    tickers = ",".join(r["t"] for r in wanted.collect())
-    ship_package(spark)
-    spark.dataSource.register(provider.QuoteProviderSource)
-    return (spark.read.format("quote_provider").option("tickers", tickers).option("period", "1y")
-            .option("fetch", "tickerflow.sources.provider:parquet_history_fetch").option("history_path", store)
-            .option("min_wait", "0").option("max_wait", "0").load())
+    """Bars and company profile of every ticker the quote provider was called for, after retries; failures as rows."""
+    return provider.answered_bars(tables.read_table(spark, root, "provider_responses"))
 
 
 def dashboard_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -59,8 +59,13 @@ def return_histogram(rows: DataFrame, bin_width: float = DEFAULT_BIN_WIDTH) -> D
     The bin is computed on exact 1e-4 units, so a return on a bin edge lands in the bin
     it starts.
     """
-    width_u = int(round(bin_width * 10000))
-    bin_col = F.floor(units("daily_return") / F.lit(width_u))
+    width_units = float(bin_width * 10000)
+    if not width_units > 0:
+        raise ValueError(f"bin_width must be positive, not {bin_width}")
+    # Whole widths stay exact; a product such as 0.07 * 10000 is a whole number but for its last bit.
+    if abs(width_units - round(width_units)) < 1e-9 * width_units:
+        width_units = float(round(width_units))
+    bin_col = F.floor(units("daily_return") / F.lit(width_units))
     return (rows.groupBy("ticker", bin_col.alias("bin"))
             .agg(F.count(F.lit(1)).alias("bars"))
             .select("ticker", F.col("bin").cast("long").alias("bin"), (F.col("bin") * bin_width).alias("bin_start"),

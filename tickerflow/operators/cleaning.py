@@ -45,7 +45,7 @@ def reject_reason(ticker_pattern: str = TICKER_PATTERN, whole_volume: bool = Fal
     bad_number = non_finite(o) | non_finite(h) | non_finite(lo) | non_finite(c) | non_finite(d)
     if whole_volume:
         # Not finite, not whole, or beyond the 64-bit range that volume is stored in.
-        bad_number = bad_number | non_finite(v) | (v != F.rint(v)) | (F.abs(v) >= 9.2e18)
+        bad_number = bad_number | non_finite(v) | (v != F.rint(v)) | (v >= 2.0**63) | (v < -(2.0**63))
     non_positive = F.least(o, h, lo, c) <= 0
     inconsistent = (o < lo) | (o > h) | (c < lo) | (c > h)
     return (F.when(missing, "missing_field")
@@ -166,7 +166,7 @@ def rejected_envelope_bars(records: DataFrame, ticker_pattern: str = TICKER_PATT
 def _envelope_reason_sql() -> str:
     base = _sql.reject_reason_sql()
     return base.replace("THEN 'bad_number'", "OR isnan(volume) OR isinf(volume) OR volume <> round(volume) "
-                                              "OR abs(volume) >= 9.2e18 THEN 'bad_number'")
+                                              "OR volume >= 9223372036854775808.0 OR volume < -9223372036854775808.0 THEN 'bad_number'")
 
 
 def clean_envelope_bars_sql(flatten_sql: str) -> str:

@@ -86,7 +86,7 @@ def request_coverage(requests: DataFrame, history: DataFrame, services=("load",
 
 
 def _covered_rows(ranges: DataFrame, history: DataFrame) -> DataFrame:
-    """Every (request, ticker, kept bar), joined to the bar by position."""
+    """Every bar that each range keeps, joined by position."""
     exploded = (ranges.filter(F.col("bars") > 0)
                 .withColumn("pos", F.explode(F.sequence(F.col("lo"), F.col("hi")))))
     return exploded.join(positions(history), ["ticker", "pos"])
@@ -99,11 +99,14 @@ def load_report(requests: DataFrame, history: DataFrame, services=("load", "sche
     later requests covering it insert nothing, so a replay of the same requests adds 0.
     """
     ranges = request_ranges(request_tickers(requests, services), history)
-    covered = (_covered_rows(ranges, history)
-               .groupBy("ticker", "trade_date", "token")
-               .agg(F.min(F.struct("requested_at", "request_id")).alias("first")))
-    inserted = (covered.groupBy(F.col("first.request_id").alias("request_id"), "ticker")
-                .agg(F.count(F.lit(1)).alias("rows_inserted")))
+    # Requests of one date cover the same bars, so only the first of them can insert any.
+    firsts = (ranges.filter(F.col("bars") > 0).groupBy("ticker", "token", "as_of")
+              .agg(F.min(F.struct("requested_at", "request_id", "lo", "hi")).alias("first"))
+              .select("ticker", "token", "as_of", "first.request_id", "first.lo", "first.hi"))
+    # A later request starts and ends no earlier: what is new lies past the highest bar covered so far.
+    earlier = Window.partitionBy("ticker", "token").orderBy("as_of").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.greatest(F.col("lo") - 1, F.coalesce(F.max("hi").over(earlier), F.lit(0)))
+    inserted = firsts.select("request_id", "ticker", F.greatest(F.col("hi") - covered, F.lit(0)).alias("rows_inserted"))
     return (ranges.join(inserted, ["request_id", "ticker"], "left")
             .select("request_id", "ticker", "period",
                     F.when(F.col("bars") > 0, "success").otherwise("failed").alias("status"),
@@ -120,13 +123,15 @@ def dashboard_request_summaries(requests: DataFrame, history: DataFrame) -> Data
             .withColumn("token", period_token(F.col("period")))
             .withColumn("as_of", utc_date("requested_at")))
     ranges = request_ranges(dash, history)
-    rows = _covered_rows(ranges, history)
+    # Requests for the same ticker, period and date share one answer.
+    same = ["ticker", "token", "as_of"]
+    rows = _covered_rows(ranges.select(*same, "lo", "hi", "bars").distinct(), history)
     last_close = F.max_by("close", "pos")
     first_open = F.min_by("open", "pos")
     ret = r4(F.try_divide(last_close - first_open, first_open) * 100.0)
-    summary = rows.groupBy("request_id").agg(r4(last_close).alias("last_close"), ret.alias("period_return"),
+    summary = rows.groupBy(*same).agg(r4(last_close).alias("last_close"), ret.alias("period_return"),
                                              r4(F.max("high")).alias("max_high"), r4(F.min("low")).alias("min_low"))
-    return (ranges.join(summary, "request_id", "left")
+    return (ranges.join(summary, same, "left")
             .select("request_id", "ticker", F.col("token").alias("period"), "bars", "last_close", "period_return",
                     F.when(F.col("period_return").isNull(), F.lit(None).cast("string"))
                     .when(F.col("period_return") >= 0, "up").otherwise("down").alias("direction"),

@@ -12,6 +12,7 @@ Means and deviations use exact integer units (see ``tickerflow.functions.numeric
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -134,15 +135,15 @@ def add_risk(df: DataFrame, partition_by=("ticker",), order_by=("trade_date",),
     std_r, num = exact_sample_std(r_u, whole, 1e6)
     mean_r = F.sum(r_u).over(whole) / n / 1e6
     sharpe = F.when(num == 0, F.lit(0.0)).otherwise(mean_r / std_r * math.sqrt(cfg.periods_per_year))
-    # Linear interpolation at 0-based position q * (n - 1), done in integer hundredths.
-    q_num = int(round(cfg.var_quantile * 100))
-    pos100 = (n - 1) * q_num
-    lo_pos = F.floor(pos100 / 100)
-    frac = pos100 - lo_pos * 100
+    # Linear interpolation at 0-based position q * (n - 1), done in integers: q is num / den.
+    num_q, den = Decimal(str(cfg.var_quantile)).as_integer_ratio()
+    place = (n - 1) * num_q
+    lo_pos = F.floor(place / den)
+    frac = place - lo_pos * den
     v_lo = F.max(F.when(F.col("_r_pos") == lo_pos, r_u)).over(whole)
     v_hi = F.max(F.when(F.col("_r_pos") == F.least(lo_pos + 1, n - 1), r_u)).over(whole)
-    var_x100 = v_lo * 100 + (v_hi - v_lo) * frac  # units of 1e-8
-    var_r4 = F.floor(var_x100 / 10000.0 + 0.5) / 10000.0
+    var_units = v_lo * den + (v_hi - v_lo) * frac  # units of 1e-6 / den
+    var_r4 = F.floor(var_units / (den * 100.0) + 0.5) / 10000.0
     r = r_u / 1e6
     g1 = F.skewness(r).over(whole)
     g2 = F.kurtosis(r).over(whole)

@@ -29,16 +29,15 @@ RECORD_COLUMNS = ("ticker", "trade_date", "open", "high", "low", "close", "volum
                   "industry", "currency", "market_cap", "average_volume", "trailing_pe", "forward_pe")
 
 # A bare NaN / Infinity / -Infinity token right after a member name, before , } or ].
-_BARE_TOKEN = r'(?<=":\s{0,16})(-?Infinity|NaN)(?=\s*[,}\]])'
+_BARE_TOKEN = r'(":\s*)(-?Infinity|NaN)(?=\s*[,}\]])'
 _MARK = "\u0000"
-_MARKED = r'"\\u0000$1"'
+_MARKED = r'$1"\\u0000$2"'
 # A string holding a decimal number, optionally signed and with an exponent.
 DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
-_RECORD_SCHEMA = T.ArrayType(T.StructType(
-    [T.StructField(k, T.StringType()) for k in (*TEXT_FIELDS, *NUMBER_FIELDS, *OTHER_FIELDS)]))
-_BODY_SCHEMA = T.StructType([T.StructField("data", T.MapType(T.StringType(), T.StringType())),
-                             T.StructField("_corrupt_record", T.StringType())])
+_RECORD_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in (*TEXT_FIELDS, *NUMBER_FIELDS, *OTHER_FIELDS)])
+_ELEMENTS = T.ArrayType(T.StringType())
+_BODY_SCHEMA = T.ArrayType(T.StructType([T.StructField("data", T.MapType(T.StringType(), T.StringType()))]))
 
 
 def json_number(text: Column) -> Column:
@@ -52,17 +51,18 @@ def json_number(text: Column) -> Column:
 
 def json_text(text: Column) -> Column:
     """A JSON value captured as text -> text, with a marked token shown as the token itself."""
-    return F.when(F.startswith(text, F.lit(_MARK)), F.substring(text, 2, 64)).otherwise(text)
+    return F.when(text.isin(*(_MARK + token for token in ("NaN", "Infinity", "-Infinity"))), F.substring(text, 2, 9)).otherwise(text)
 
 
 def parse_envelopes(envelopes: DataFrame) -> DataFrame:
     """One row per distinct envelope with ``data`` (map of ticker -> raw entry text) and ``parsed``."""
     distinct = envelopes.dropDuplicates(["batch_id"])
     marked = F.regexp_replace("body", _BARE_TOKEN, _MARKED)
-    parsed = F.from_json(marked, _BODY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    # As the one element of a list, a body with anything after its closing brace doesn't parse.
+    parsed = F.from_json(F.concat(F.lit("["), marked, F.lit("]")), _BODY_SCHEMA)
     return (distinct.withColumn("_p", parsed)
-            .withColumn("parsed", F.col("_p._corrupt_record").isNull() & F.col("_p").isNotNull())
-            .withColumn("data", F.when(F.col("parsed"), F.col("_p.data")))
+            .withColumn("parsed", F.coalesce((F.size("_p") == 1) & F.get("_p", F.lit(0)).isNotNull(), F.lit(False)))
+            .withColumn("data", F.when(F.col("parsed"), F.get("_p", F.lit(0))["data"]))
             .drop("_p"))
 
 
@@ -70,8 +70,9 @@ def _is_list(entry: Column) -> Column:
     return F.startswith(F.ltrim(entry), F.lit("["))
 
 
-def _is_object(entry: Column) -> Column:
-    return F.startswith(F.ltrim(entry), F.lit("{"))
+def _is_error(entry: Column) -> Column:
+    """Whether an entry is an object that holds ``error``."""
+    return F.startswith(F.ltrim(entry), F.lit("{")) & F.array_contains(F.json_object_keys(entry), "error")
 
 
 def flatten_envelopes(envelopes: DataFrame) -> DataFrame:
@@ -80,7 +81,9 @@ def flatten_envelopes(envelopes: DataFrame) -> DataFrame:
                .select("batch_id", F.explode("data").alias("data_key", "entry"))
                .filter(_is_list(F.col("entry"))))
     records = entries.select("batch_id", "data_key",
-                             F.posexplode(F.from_json("entry", _RECORD_SCHEMA)).alias("record_no", "r"))
+                             F.posexplode(F.from_json("entry", _ELEMENTS)).alias("record_no", "element"))
+    # Each element is parsed alone: one that is no object gives a record of nulls and spoils no other.
+    records = records.withColumn("r", F.from_json("element", _RECORD_SCHEMA))
     typed = ([json_text(F.col(f"r.{k}")).alias(v) for k, v in TEXT_FIELDS.items()]
              + [json_number(F.col(f"r.{k}")).alias(v) for k, v in NUMBER_FIELDS.items()])
     return (records.select("batch_id", "data_key", F.col("record_no").cast("int").alias("record_no"), *typed)
@@ -104,13 +107,13 @@ def extract_errors(envelopes: DataFrame) -> DataFrame:
     requested = env.select("batch_id", "parsed", "data", F.explode("req").alias("ticker"))
     requested_errors = (requested
                         .withColumn("entry", F.when(F.col("parsed"), F.try_element_at(F.col("data"), F.col("ticker"))))
-                        .filter(~F.col("parsed") | F.col("entry").isNull() | _is_object(F.col("entry")))
+                        .filter(~F.col("parsed") | F.col("entry").isNull() | _is_error(F.col("entry")))
                         .select("batch_id", "ticker",
                                 F.when(F.col("entry").isNotNull(),
                                        F.get_json_object("entry", "$.error")).alias("error")))
     extra = (env.filter("parsed")
              .select("batch_id", "req", F.explode("data").alias("ticker", "entry"))
-             .filter(_is_object(F.col("entry")) & ~F.array_contains(F.col("req"), F.col("ticker")))
+             .filter(_is_error(F.col("entry")) & ~F.array_contains(F.col("req"), F.col("ticker")))
              .select("batch_id", "ticker", F.get_json_object("entry", "$.error").alias("error")))
     return requested_errors.unionByName(extra)
 
@@ -131,7 +134,7 @@ def envelope_data_nested(envelopes: DataFrame) -> DataFrame:
             F.array(*[json_number(r[k]) for k in ("marketCap", "averageVolume", "trailingPE", "forwardPE")])
             .alias("fundamentals"))
 
-    nested = F.transform_values(lists, lambda _k, v: F.transform(F.from_json(v, _RECORD_SCHEMA), typed))
+    nested = F.transform_values(lists, lambda _k, v: F.transform(F.from_json(v, T.ArrayType(_RECORD_SCHEMA)), typed))
     return env.select("batch_id", nested.alias("data"))
 
 
@@ -139,7 +142,7 @@ def envelope_data_nested(envelopes: DataFrame) -> DataFrame:
 
 _SQL_MARK = "~TOKEN~"
 _SQL_ENV = r"""env AS (SELECT DISTINCT ON (batch_id) batch_id, requested,
-  regexp_replace(body, '(":\s{0,16})(-?Infinity|NaN)(\s*[,}\]])', '\1"~TOKEN~\2"\3', 'g') AS body
+  regexp_replace(body, '(":\s*)(-?Infinity|NaN)(\s*[,}\]])', '\1"~TOKEN~\2"\3', 'g') AS body
   FROM extract_batches),
 ok AS (SELECT batch_id, requested, json_extract(body, '$.data') AS data FROM env WHERE json_valid(body)),
 entries AS (SELECT batch_id, e.key AS data_key, e.type AS etype, e.value AS entry FROM ok, json_each(ok.data) e),
@@ -173,7 +176,7 @@ req AS (SELECT DISTINCT batch_id, regexp_replace(t, '^\s+|\s+$', '', 'g') AS tic
 entries AS (SELECT batch_id, e.key AS ticker, e.type AS etype, e.value AS entry FROM ok, json_each(ok.data) e)
 SELECT r.batch_id, r.ticker, CASE WHEN e.etype = 'OBJECT' THEN json_extract_string(e.entry, '$.error') END AS error
 FROM req r LEFT JOIN ok o USING (batch_id) LEFT JOIN entries e ON e.batch_id = r.batch_id AND e.ticker = r.ticker
-WHERE o.batch_id IS NULL OR e.ticker IS NULL OR e.etype = 'OBJECT'
+WHERE o.batch_id IS NULL OR e.ticker IS NULL OR (e.etype = 'OBJECT' AND json_exists(e.entry, '$.error'))
 UNION ALL
 SELECT e.batch_id, e.ticker, json_extract_string(e.entry, '$.error') FROM entries e
-WHERE e.etype = 'OBJECT' AND NOT EXISTS (SELECT 1 FROM req r WHERE r.batch_id = e.batch_id AND r.ticker = e.ticker)"""
+WHERE e.etype = 'OBJECT' AND json_exists(e.entry, '$.error') AND NOT EXISTS (SELECT 1 FROM req r WHERE r.batch_id = e.batch_id AND r.ticker = e.ticker)"""

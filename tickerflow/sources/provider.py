@@ -13,6 +13,7 @@ from __future__ import annotations
 import importlib
 import time
 
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 BAR_SCHEMA = ("ticker string, trade_date date, open double, high double, low double, close double, "
@@ -84,36 +85,17 @@ class QuoteProviderSource(DataSource):
         return QuoteProviderReader(self.options)
 
 
-def parquet_history_fetch(ticker, period, options):
-    """Serve a ticker's bars from the Parquet history at option ``history_path`` (row-group pruned).
+def answered_bars(responses: DataFrame, attempts: int = 3) -> DataFrame:
+    """What fetching every ticker yields, from the provider's recorded answers to its calls.
 
-    Period tokens of months keep bars after the store's last date minus that many
-    months; ``1d`` and ``5d`` keep the last 1 or 5 bars.
+    A ticker is called until a call raises no exception, ``attempts`` times at most. Its
+    bars come with the company profile of the same answer; a ticker without bars, or
+    with failed calls only, has one row with the ``error``.
     """
-    import datetime as dt
-
-    import pyarrow.dataset as ds
-
-    from tickerflow.functions.periods import PERIOD_BARS, PERIOD_MONTHS
-
-    path = options["history_path"]
-    path = path[len("file:"):] if path.startswith("file:") else path
-    table = ds.dataset(path, format="parquet").to_table(
-        filter=ds.field("ticker") == ticker,
-        columns=["trade_date", "open", "high", "low", "close", "volume", "dividend"])
-    rows = sorted(zip(*[table.column(c).to_pylist() for c in table.column_names]))
-    if not rows:
-        return []
-    if period in PERIOD_BARS:
-        return rows[-PERIOD_BARS[period]:]
-    months = PERIOD_MONTHS.get(period)
-    if months is None:
-        raise ValueError(f"unsupported period {period!r}")
-    last = rows[-1][0]
-    month_index = last.year * 12 + (last.month - 1) - months
-    year, month = divmod(month_index, 12)
-    month += 1
-    day = min(last.day, [31, 29 if year % 4 == 0 and (year % 100 != 0 or year % 400 == 0) else 28, 31, 30, 31,
-                         30, 31, 31, 30, 31, 30, 31][month - 1])
-    start = dt.date(year, month, day)
-    return [r for r in rows if r[0] > start]
+    made = responses.filter(F.col("attempt") <= attempts).dropDuplicates(["ticker", "attempt"])
+    good = F.col("error").isNull()
+    answer = F.min_by(F.struct("bars", "info", F.col("attempt").alias("calls")), F.when(good, F.col("attempt")))
+    fetched = made.groupBy("ticker").agg(answer.alias("answer"), F.max_by("error", "attempt").alias("last_error"), F.count("*").alias("made"))
+    rows = fetched.select("ticker", "last_error", "made", "answer", F.explode_outer("answer.bars").alias("bar"))
+    error = F.when(F.col("answer").isNull(), F.col("last_error")).when(F.col("bar").isNull(), F.lit("No data found"))
+    return rows.select("ticker", F.coalesce("answer.calls", "made").alias("calls"), "bar.*", "answer.info.*", error.alias("error"))

@@ -98,12 +98,16 @@ def stream_extract_batches(spark: SparkSession, source: str, out: str, checkpoin
     return query
 
 
-def read_epochs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Union of the micro-batch folders of a foreachBatch table, without the epoch column."""
+def read_epochs(spark: SparkSession, path: str, schema: T.StructType, leave_out: int | None = None) -> DataFrame:
+    """Union of the micro-batch folders of a foreachBatch table, without the epoch column.
+
+    ``leave_out`` is a micro-batch that is being written again.
+    """
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
-    return spark.read.schema(full).parquet(path).drop("epoch")
+    rows = spark.read.schema(full).parquet(path)
+    return (rows if leave_out is None else rows.filter(F.col("epoch") != leave_out)).drop("epoch")
 
 
 def stream_refresh_summary(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -148,10 +152,9 @@ def stream_load(spark: SparkSession, source: str, company: DataFrame, warehouse_
     bars), appends the keys it sees first to a key store (the first arrival of a key
     wins), and appends new dimension members. Facts are then written for the stored
     keys of the tickers it touched that have no fact yet: prices from the key's first
-    arrival, indicators from the ticker's full stored series. A ticker's facts are
-    held back until its history has ``cfg.min_history`` bars, so no fact is stored with
-    indicators that a few more bars would have filled; held-back keys are written by
-    the first later micro-batch that touches the ticker. The key store has one row per
+    arrival, indicators from the ticker's full stored series (null while that has fewer
+    than ``cfg.min_history`` bars). A micro-batch that failed half-way is replayed
+    without regard to the keys it had stored itself, so it loses nothing. The key store has one row per
     (ticker, trade_date, period), not one per fetch.
     """
     raw = _stream(spark, source, max_files)
@@ -162,7 +165,7 @@ def stream_load(spark: SparkSession, source: str, company: DataFrame, warehouse_
         batch = batch.persist()
         history_store.merge_increment(spark, batch, store, quarantine, str(epoch_id))
         clean = cleaning.clean_bars(batch)
-        stored_keys = read_epochs(spark, key_store, FIRST_KEY_SCHEMA)
+        stored_keys = read_epochs(spark, key_store, FIRST_KEY_SCHEMA, leave_out=epoch_id)
         arriving = warehouse.new_facts(history.first_write_bars(clean), stored_keys)
         arriving.select(*FIRST_KEY_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
             _epoch_path(key_store, epoch_id))
@@ -171,9 +174,7 @@ def stream_load(spark: SparkSession, source: str, company: DataFrame, warehouse_
         touched = clean.select("ticker").distinct()
         hist = history_store.read_history(spark, store).join(touched, "ticker", "left_semi")
         ind = series.add_indicators(hist.withColumn("daily_return", daily_return()), cfg=cfg)
-        ready = (ind.groupBy("ticker").agg(F.count(F.lit(1)).alias("_bars"))
-                 .filter(F.col("_bars") >= cfg.min_history).select("ticker"))
-        firsts = read_epochs(spark, key_store, FIRST_KEY_SCHEMA).join(ready, "ticker", "left_semi")
+        firsts = read_epochs(spark, key_store, FIRST_KEY_SCHEMA).join(touched, "ticker", "left_semi")
         metrics_rows = ind.select("ticker", "trade_date", "ma_7", "ma_30", "rsi_14", "daily_return", "volatility_7")
         keyed = firsts.join(metrics_rows, ["ticker", "trade_date"], "left")
         facts = _fact_select(keyed, tables)
