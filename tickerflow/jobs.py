@@ -169,6 +169,16 @@ def enrich_bars(spark: SparkSession, root: str) -> DataFrame:
                          "trailing_pe", "forward_pe", "dividend_yield", "previous_close", "profile_fetched_at")
 
 
+def history_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of trading days that are missing inside a ticker's history."""
+    return history.history_gaps(Inputs(spark, root).history)
+
+
+def resample_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly and monthly bars of every ticker."""
+    return history.resample_bars(Inputs(spark, root).history)
+
+
 # ---- row metrics, indicators, risk ------------------------------------------------------------
 
 def row_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -252,6 +262,11 @@ def sector_returns_by_day(spark: SparkSession, root: str) -> DataFrame:
     return peers.sector_returns_by_day(Inputs(spark, root).metric_rows)
 
 
+def sector_beta(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker beta and correlation of its daily returns against its sector peers' mean."""
+    return peers.sector_beta(Inputs(spark, root).metric_rows)
+
+
 def approx_sector_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of daily return per sector."""
     return peers.approx_sector_return_quantiles(Inputs(spark, root).metric_rows)
@@ -443,6 +458,16 @@ def request_coverage(spark: SparkSession, root: str) -> DataFrame:
     return requests.request_coverage(inp.requests, inp.history)
 
 
+def transform_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Each logged transform request answered with the enrichment of just its tickers over just its period.
+
+    Requests without bars are reported in the ``errors`` table of the job's own folder.
+    """
+    inp = Inputs(spark, root)
+    transform.unanswered_requests(inp.requests, inp.history).write.parquet(f"{scratch_path(spark, 'transform-requests')}/errors")
+    return transform.transform_requests(inp.requests, inp.history, inp.company, run_ts=transform.NEWEST_FETCH)
+
+
 def load_report(spark: SparkSession, root: str) -> DataFrame:
     """Replay of the logged load requests: per request and ticker, success and new keys inserted."""
     inp = Inputs(spark, root)
@@ -455,6 +480,23 @@ def dashboard_request_summaries(spark: SparkSession, root: str) -> DataFrame:
     return requests.dashboard_request_summaries(inp.requests, inp.history)
 
 
+def transform_raw_data(bodies: DataFrame) -> DataFrame:
+    """The enrichment of posted JSON bodies (``batch_id``, ``body``), each alone.
+
+    The job's own folder takes what is left out and what was kept: ``unreadable`` bodies,
+    ``rejected`` records with their reason, and the ``counts`` of records per body.
+    """
+    out = scratch_path(bodies.sparkSession, "raw-data")
+    records = envelopes.read_raw_data(bodies)
+    envelopes.unreadable_bodies(bodies).write.parquet(f"{out}/unreadable")
+    cleaning.rejected_posted_bars(records).write.parquet(f"{out}/rejected")
+    flagged = cleaning.with_reject_reason(records, whole_volume=True)
+    (flagged.groupBy("batch_id").agg(F.count_if(F.col("reject_reason").isNull()).alias("records_processed"),
+                                     F.count_if(F.col("reject_reason").isNotNull()).alias("records_cleaned"))
+     .write.parquet(f"{out}/counts"))
+    return transform.transform_raw_data(bodies)
+
+
 # ---- writers: warehouse load, history merge, JSON, JDBC, provider, dashboard -----------------------
 
 def load_warehouse(spark: SparkSession, root: str) -> DataFrame:

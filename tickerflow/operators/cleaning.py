@@ -124,6 +124,21 @@ def sanitize_numeric(df: DataFrame, columns=("open", "high", "low", "close", "di
     return df.select(*out)
 
 
+def clean_posted_bars(records: DataFrame, ticker_pattern: str = TICKER_PATTERN) -> DataFrame:
+    """Typed records that pass every bar check, in canonical form, with all their other columns.
+
+    Volume arrives as a floating value, so one that is not a whole number is rejected.
+    """
+    changed = {"ticker", "trade_date", *PRICE_COLUMNS, "volume", "dividend"}
+    flagged = _flagged(records, ticker_pattern, whole_volume=True).filter(F.col("reject_reason").isNull())
+    return flagged.select(*[c for c in records.columns if c not in changed], *canonical_bar_columns())
+
+
+def rejected_posted_bars(records: DataFrame, ticker_pattern: str = TICKER_PATTERN) -> DataFrame:
+    """Quarantine: typed records that fail a check, unchanged, with the first failed check."""
+    return with_reject_reason(records, ticker_pattern, whole_volume=True).filter(F.col("reject_reason").isNotNull())
+
+
 # ---- reference statements (DuckDB) over the raw tables --------------------------------------------
 
 CLEAN_BARS_SQL = _sql.with_ctes(base=(_sql.FLAGGED, _sql.CLEAN)) + "SELECT * FROM clean"

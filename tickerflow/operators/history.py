@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from tickerflow.functions import sqltext as _sql
 from tickerflow.functions.periods import DEFAULT_PERIOD
@@ -83,6 +84,51 @@ def scheduler_coverage(clean: DataFrame, tickers, period: str = DEFAULT_PERIOD)
                  (F.count_distinct(*[F.col(v) for v in values]) > 1).alias("revised")))
 
 
+def history_gaps(history: DataFrame) -> DataFrame:
+    """Runs of trading days, between a ticker's first and last bar, on which it has no bar.
+
+    Trading days are the weekdays on which any ticker has a bar, so holidays are no gaps.
+    Only the calendar, one row per date, is ordered as a whole. Each bar then meets its
+    own date in it and the bar before it in its series.
+    """
+    dates = history.select("trade_date").distinct().withColumn("_open", F.when(F.weekday("trade_date") < 5, F.col("trade_date")))
+    by_date = Window.orderBy("trade_date")
+    before = by_date.rowsBetween(Window.unboundedPreceding, -1)
+    after = by_date.rowsBetween(1, Window.unboundedFollowing)
+    # ``_through`` counts the trading days up to a date, ``_until`` those before it.
+    calendar = dates.select("trade_date", F.max("_open").over(before).alias("_last_open"), F.min("_open").over(after).alias("_next_open"),
+                            F.count("_open").over(before).alias("_until"),
+                            F.count("_open").over(by_date.rowsBetween(Window.unboundedPreceding, 0)).alias("_through"))
+    series = Window.partitionBy("ticker").orderBy("trade_date")
+    steps = (history.select("ticker", "trade_date").join(calendar, "trade_date")
+             .select("ticker", F.lag("trade_date").over(series).alias("previous_date"), F.col("trade_date").alias("next_date"),
+                     F.lag("_next_open").over(series).alias("gap_start"), F.col("_last_open").alias("gap_end"),
+                     (F.lag("_through").over(series) + 1).alias("_first"), F.col("_until").alias("_last"))
+             .filter(F.col("_first") <= F.col("_last")))
+    # A bar on a weekend does not split a gap: steps whose trading days follow on one another are one.
+    by_start = Window.partitionBy("ticker").orderBy("_first")
+    starts = F.coalesce(F.lag("_last").over(by_start) + 1 != F.col("_first"), F.lit(True))
+    runs = steps.withColumn("_starts", starts.cast("int")).withColumn("_run", F.sum("_starts").over(by_start))
+    return (runs.groupBy("ticker", "_run")
+            .agg(F.min("gap_start").alias("gap_start"), F.max("gap_end").alias("gap_end"),
+                 F.sum(F.col("_last") - F.col("_first") + 1).alias("missing_days"),
+                 F.min("previous_date").alias("previous_date"), F.max("next_date").alias("next_date")).drop("_run"))
+
+
+def resample_bars(history: DataFrame) -> DataFrame:
+    """Weekly (from Monday) and monthly bars of each ticker, partial first and last ones included.
+
+    Volumes are summed as decimals, so no total overflows.
+    """
+    starts = F.explode(F.create_map(F.lit("week"), F.trunc("trade_date", "week"), F.lit("month"), F.trunc("trade_date", "month")))
+    return (history.select("*", starts.alias("interval", "start_date"))
+            .groupBy("ticker", "interval", "start_date")
+            .agg(F.min_by("open", "trade_date").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+                 F.max_by("close", "trade_date").alias("close"),
+                 F.sum(F.col("volume").cast("decimal(28,0)")).cast("decimal(38,0)").alias("volume"),
+                 F.sum("dividend").alias("dividend"), F.count(F.lit(1)).alias("bars")))
+
+
 # ---- reference statements (DuckDB) over the raw tables --------------------------------------------
 
 _CLEAN_ONLY = (_sql.FLAGGED, _sql.CLEAN)
@@ -103,3 +149,20 @@ SCHEDULER_COVERAGE_SQL = _sql.with_ctes(base=_CLEAN_ONLY) + """SELECT ticker, tr
   count(DISTINCT batch_id) AS batches, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
   count(DISTINCT (open, high, low, close, volume)) > 1 AS revised
 FROM clean WHERE ticker IN ('VRDX', 'KOLT', 'PMAQ') AND period = '1mo' GROUP BY ticker, trade_date"""
+
+_HISTORY_BASE = (_sql.FLAGGED, _sql.CLEAN, _sql.HISTORY)
+HISTORY_GAPS_SQL = _sql.with_ctes("""days AS (SELECT DISTINCT trade_date AS d FROM history WHERE isodow(trade_date) < 6),
+span AS (SELECT ticker, min(trade_date) AS a, max(trade_date) AS b FROM history GROUP BY ticker),
+grid AS (SELECT s.ticker, d, row_number() OVER (PARTITION BY s.ticker ORDER BY d) AS n FROM span s JOIN days ON d > a AND d < b),
+gone AS (SELECT ticker, d, n - row_number() OVER (PARTITION BY ticker ORDER BY d) AS run FROM grid g
+  WHERE NOT EXISTS (SELECT 1 FROM history h WHERE h.ticker = g.ticker AND h.trade_date = g.d)),
+runs AS (SELECT ticker, min(d) AS gap_start, max(d) AS gap_end, count(*) AS missing_days FROM gone GROUP BY ticker, run)""",
+    base=_HISTORY_BASE) + """SELECT r.ticker, gap_start, gap_end, missing_days,
+  max(h.trade_date) FILTER (WHERE h.trade_date < gap_start) AS previous_date,
+  min(h.trade_date) FILTER (WHERE h.trade_date > gap_end) AS next_date
+FROM runs r JOIN history h USING (ticker) GROUP BY ALL"""
+RESAMPLE_BARS_SQL = _sql.with_ctes(base=_HISTORY_BASE) + " UNION ALL ".join(
+    f"""SELECT ticker, '{interval}' AS interval, CAST(date_trunc('{interval}', trade_date) AS DATE) AS start_date,
+  arg_min(open, trade_date) AS open, max(high) AS high, min(low) AS low, arg_max(close, trade_date) AS close,
+  CAST(sum(volume) AS DECIMAL(38,0)) AS volume, sum(dividend) AS dividend, count(*) AS bars FROM history GROUP BY ALL"""
+    for interval in ("week", "month"))

@@ -28,6 +28,13 @@ def latest_trade_date(history: DataFrame) -> Column:
     return history.select(F.max("trade_date")).scalar()
 
 
+def select_tickers(rows: DataFrame, tickers=None) -> DataFrame:
+    """Rows of the given tickers, however they are spelled; unknown and blank ones match nothing, None selects all."""
+    if tickers is None:
+        return rows
+    return rows.filter(F.col("ticker").isin(*{t.strip().upper() for t in tickers if t}))
+
+
 def filter_period(history: DataFrame, period: str | None = "1mo", as_of: dt.date | str | None = None) -> DataFrame:
     """Rows of each ticker inside a look-back period ending at ``as_of`` (default: latest date).
 

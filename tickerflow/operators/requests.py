@@ -85,7 +85,7 @@ def request_coverage(requests: DataFrame, history: DataFrame, services=("load",
                          F.when(F.col("bars") > 0, "success").otherwise("failed").alias("status"))
 
 
-def _covered_rows(ranges: DataFrame, history: DataFrame) -> DataFrame:
+def covered_rows(ranges: DataFrame, history: DataFrame) -> DataFrame:
     """Every bar that each range keeps, joined by position."""
     exploded = (ranges.filter(F.col("bars") > 0)
                 .withColumn("pos", F.explode(F.sequence(F.col("lo"), F.col("hi")))))
@@ -125,7 +125,7 @@ def dashboard_request_summaries(requests: DataFrame, history: DataFrame) -> Data
     ranges = request_ranges(dash, history)
     # Requests for the same ticker, period and date share one answer.
     same = ["ticker", "token", "as_of"]
-    rows = _covered_rows(ranges.select(*same, "lo", "hi", "bars").distinct(), history)
+    rows = covered_rows(ranges.select(*same, "lo", "hi", "bars").distinct(), history)
     last_close = F.max_by("close", "pos")
     first_open = F.min_by("open", "pos")
     ret = r4(F.try_divide(last_close - first_open, first_open) * 100.0)

@@ -90,6 +90,37 @@ def flatten_envelopes(envelopes: DataFrame) -> DataFrame:
             .select("batch_id", "data_key", "record_no", *RECORD_COLUMNS))
 
 
+FUNDAMENTALS = {"marketCap": "market_cap", "averageVolume": "average_volume", "trailingPE": "trailing_pe", "forwardPE": "forward_pe",
+                "dividendYield": "dividend_yield", "dividendRate": "dividend_rate", "previousClose": "previous_close"}
+_POSTED_SCHEMA = T.ArrayType(T.StructType([T.StructField("raw_data", T.StringType())]))
+
+
+def _with_posted_list(bodies: DataFrame) -> DataFrame:
+    """``bodies`` with ``posted``: the text of the body's ``raw_data`` list; null if it has none or does not parse."""
+    parsed = F.from_json(F.concat(F.lit("["), F.regexp_replace("body", _BARE_TOKEN, _MARKED), F.lit("]")), _POSTED_SCHEMA)
+    posted = F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0))["raw_data"])
+    return bodies.withColumn("posted", F.when(_is_list(posted), posted))
+
+
+def read_raw_data(bodies: DataFrame) -> DataFrame:
+    """One typed record per element of the ``raw_data`` list in each row's JSON ``body``.
+
+    ``record_no`` is the element's place in its list. An element that is no object gives
+    a record of nulls. Bodies without such a list give none; see ``unreadable_bodies``.
+    """
+    records = (_with_posted_list(bodies).select("batch_id", F.posexplode(F.from_json("posted", _ELEMENTS)).alias("record_no", "element"))
+               .select("batch_id", "record_no", F.from_json("element", _RECORD_SCHEMA).alias("r")))
+    numbers = {k: v for k, v in NUMBER_FIELDS.items() if k not in FUNDAMENTALS} | FUNDAMENTALS
+    return records.select("batch_id", "record_no", *[json_text(F.col(f"r.{k}")).alias(v) for k, v in TEXT_FIELDS.items()],
+                          *[json_number(F.col(f"r.{k}")).alias(v) for k, v in numbers.items()])
+
+
+def unreadable_bodies(bodies: DataFrame) -> DataFrame:
+    """Quarantine: bodies that do not parse or hold no ``raw_data`` list, with the reason."""
+    reason = F.lit("body is no JSON object with a raw_data list")
+    return _with_posted_list(bodies).filter("posted is null").select(*bodies.columns, reason.alias("error"))
+
+
 def unparseable_envelopes(envelopes: DataFrame) -> DataFrame:
     """Quarantine: distinct envelopes whose body is not valid JSON, with their batch_id."""
     return (parse_envelopes(envelopes).filter(~F.col("parsed"))
