@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from tickerflow import jobs
+from tickerflow.plans import transform
 
 
 def _plan(df) -> str:
@@ -20,18 +21,20 @@ def test_enrichment_runs_without_python(spark, small_root):
     assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
 
 
-def test_enrichment_windows_need_no_further_exchange(spark, small_root):
-    """The checkpointed input is already hash-partitioned by ticker: windows and per-ticker peer
-    partials run without any exchange of the large side."""
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
+def test_enrichment_shuffles_the_bars_once(spark, small_root):
+    """With adaptive execution on, and peers too many to broadcast, one exchange carries the bars' prices."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = _plan(jobs.transform_history(spark, small_root))
+        tables = jobs.Inputs(spark, small_root)
+        df = transform.transform_history(tables.history, tables.company)
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[0]
     finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert "Window" in plan
-    assert "ExistingRDD" in plan
-    assert not re.findall(r"Exchange hashpartitioning\(ticker#\d+, \d+\)", plan)
-    assert not re.findall(r"Exchange hashpartitioning\(ticker#\d+, sector#\d+", plan)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    lines = plan.splitlines()
+    shuffled = [lines[k + 1] for k, line in enumerate(lines[:-1]) if " Exchange " in line]
+    assert sum("open#" in line for line in shuffled) == 1, plan
 
 
 def test_no_unpartitioned_window_over_bars(spark, small_root):

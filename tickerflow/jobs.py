@@ -414,8 +414,7 @@ def dim_ticker_scd2(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _facts(inp: Inputs) -> DataFrame:
-    series_rows = warehouse.batch_series_metrics(inp.clean)
-    return warehouse.fact_rows(inp.first_writes, series_rows, inp.dim_ticker, inp.dim_time)
+    return warehouse.fact_rows(warehouse.first_written_rows(inp.clean), inp.dim_ticker, inp.dim_time)
 
 
 def fact_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -425,10 +424,8 @@ def fact_prices(spark: SparkSession, root: str) -> DataFrame:
 
 def new_facts(spark: SparkSession, root: str) -> DataFrame:
     """Warehouse keys that the fetches after the cutoff add to a warehouse of everything before it."""
-    clean = Inputs(spark, root).clean
-    before = history.first_write_bars(clean.filter(F.col("fetched_at") < _cutoff()))
-    after = history.first_write_bars(clean.filter(F.col("fetched_at") >= _cutoff()))
-    return warehouse.new_facts(after, before).select(*history.FIRST_WRITE_COLUMNS)
+    # A key is new exactly if its first write is.
+    return Inputs(spark, root).first_writes.filter(F.col("fetched_at") >= _cutoff())
 
 
 def latest_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -440,7 +437,8 @@ def latest_facts(spark: SparkSession, root: str) -> DataFrame:
 def warehouse_stats(spark: SparkSession, root: str) -> DataFrame:
     """Stored facts, current tickers and distinct fact dates."""
     inp = Inputs(spark, root)
-    return warehouse.warehouse_stats(_facts(inp), inp.dim_ticker)
+    # Every first write is a fact, so no indicator is needed to count them.
+    return warehouse.warehouse_stats(inp.first_writes.select(warehouse.date_key("trade_date").alias("date_key")), inp.dim_ticker)
 
 
 def transform_batches(spark: SparkSession, root: str) -> DataFrame:

@@ -23,8 +23,8 @@ FIRST_WRITE_COLUMNS = ("ticker", "trade_date", "period", "open", "high", "low",
                        "dividend", "batch_id", "fetched_at")
 
 
-def _version_struct():
-    return F.struct(*[F.col(c) for c in VERSION_ORDER], F.col("dividend"), F.col("period"))
+def _version_struct(*more: str):
+    return F.struct(*VERSION_ORDER, "dividend", "period", *more)
 
 
 def daily_history(clean: DataFrame) -> DataFrame:
@@ -35,13 +35,17 @@ def daily_history(clean: DataFrame) -> DataFrame:
                     "v.dividend", "v.fetched_at"))
 
 
-def first_write_bars(clean: DataFrame) -> DataFrame:
-    """The warehouse grain: per (ticker, trade_date, period) the first-fetched valid bar."""
+def first_write_bars(clean: DataFrame, carried: str | None = None) -> DataFrame:
+    """The warehouse grain: per (ticker, trade_date, period) the first-fetched valid bar.
+
+    ``carried`` names one more column to keep of that bar.
+    """
+    more = [carried] if carried else []
     keyed = clean.withColumn("period", F.coalesce(F.col("period"), F.lit(DEFAULT_PERIOD)))
     return (keyed.groupBy("ticker", "trade_date", "period")
-            .agg(F.min(_version_struct()).alias("v"))
+            .agg(F.min(_version_struct(*more)).alias("v"))
             .select("ticker", "trade_date", "period", "v.open", "v.high", "v.low", "v.close",
-                    "v.volume", "v.dividend", "v.batch_id", "v.fetched_at"))
+                    "v.volume", "v.dividend", "v.batch_id", "v.fetched_at", *[f"v.{c}" for c in more]))
 
 
 def bar_revisions(clean: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from tickerflow.functions import sqltext as _sql
 from tickerflow.functions.numeric import to_decimal
 from tickerflow.functions.periods import DEFAULT_PERIOD
 from tickerflow.functions.text import strip_space, utc_date
+from tickerflow.operators.history import FIRST_WRITE_COLUMNS, first_write_bars
 from tickerflow.operators.metrics import daily_return
 from tickerflow.operators import series as _series
 from tickerflow.operators.series import add_indicators
@@ -166,18 +167,24 @@ BATCH_ORDER = ("trade_date", "open", "high", "low", "close", "volume", "dividend
 VALUE_COLUMNS = ("open", "high", "low", "close", "volume")
 
 
-def batch_series_metrics(clean: DataFrame, cfg: TransformConfig = TransformConfig()) -> DataFrame:
-    """Indicators of every valid fetch computed over its own batch's series of the ticker.
+FACT_INDICATORS = ("ma_7", "ma_30", "rsi_14", "daily_return", "volatility_7")
 
-    Identical rows stay separate rows of the series; ``first_copy`` marks the first of
-    a run of rows with equal date and values, the one a loader writes.
+
+def first_written_rows(clean: DataFrame, cfg: TransformConfig = TransformConfig()) -> DataFrame:
+    """The warehouse grain with indicators: ``first_write_bars`` rows, each seen in its own batch's series.
+
+    Identical rows stay separate rows of a batch's series; each of a run of rows with
+    equal date and values carries the indicators of the first, the one a loader writes.
+    The fetches are shuffled once for the series and, reduced map-side, once for the keys.
     """
-    base = clean.withColumn("daily_return", daily_return())
-    ind = add_indicators(base, ("batch_id", "ticker"), BATCH_ORDER, cfg)
+    ind = add_indicators(clean.withColumn("daily_return", daily_return()), ("batch_id", "ticker"), BATCH_ORDER, cfg)
     w = Window.partitionBy("batch_id", "ticker").orderBy(*BATCH_ORDER)
     same = F.struct("trade_date", *VALUE_COLUMNS)
-    prev = F.lag(same).over(w)
-    return ind.withColumn("first_copy", prev.isNull() | (prev != same))
+    starts = F.coalesce(F.lag(same).over(w) != same, F.lit(True))
+    through = w.rowsBetween(Window.unboundedPreceding, 0)
+    shared = (ind.withColumn("_first", F.when(starts, F.struct(*FACT_INDICATORS)))
+              .withColumn("_written", F.last("_first", ignorenulls=True).over(through)))
+    return first_write_bars(shared, carried="_written").select(*FIRST_WRITE_COLUMNS, "_written.*")
 
 
 def new_facts(incoming: DataFrame, existing: DataFrame, key=("ticker", "trade_date", "period")) -> DataFrame:
@@ -185,19 +192,14 @@ def new_facts(incoming: DataFrame, existing: DataFrame, key=("ticker", "trade_da
     return incoming.join(existing.select(*key), list(key), "left_anti")
 
 
-def fact_rows(first_writes: DataFrame, series_metrics: DataFrame, dim_ticker_df: DataFrame,
-              dim_time_df: DataFrame) -> DataFrame:
+def fact_rows(written: DataFrame, dim_ticker_df: DataFrame, dim_time_df: DataFrame) -> DataFrame:
     """Fact rows of the warehouse grain with dimension keys and decimal measures.
 
-    ``first_writes`` holds one row per (ticker, trade_date, period) with its batch;
-    its indicators are those of that batch's first matching series row.
+    ``written`` holds one row per (ticker, trade_date, period) with its indicators.
     """
-    metrics_cols = series_metrics.filter("first_copy").select(
-        "batch_id", "ticker", "trade_date", *VALUE_COLUMNS, "ma_7", "ma_30", "rsi_14", "daily_return", "volatility_7")
-    joined = first_writes.join(metrics_cols, ["batch_id", "ticker", "trade_date", *VALUE_COLUMNS], "left")
     tickers = dim_ticker_df.filter("is_current").select(F.col("ticker_symbol").alias("ticker"), "ticker_key")
     times = dim_time_df.select("period", "time_key")
-    keyed = joined.join(tickers, "ticker").join(times, "period")
+    keyed = written.join(tickers, "ticker").join(times, "period")
     return keyed.select(
         "ticker_key", date_key("trade_date").alias("date_key"), "time_key",
         to_decimal("open", 12, 4).alias("open_price"), to_decimal("high", 12, 4).alias("high_price"),
@@ -232,7 +234,7 @@ def latest_facts(facts: DataFrame, dim_ticker_df: DataFrame, dim_date_df: DataFr
 
 
 def warehouse_stats(facts: DataFrame, dim_ticker_df: DataFrame) -> DataFrame:
-    """One row: stored facts, current tickers, distinct fact dates (a count, not a span)."""
+    """One row: stored facts, current tickers, distinct fact dates (a count, not a span). Of ``facts`` only ``date_key`` is read."""
     f = facts.select(F.lit(1).alias("_fact"), "date_key", F.lit(0).alias("_current"))
     d = dim_ticker_df.select(F.lit(0).alias("_fact"), F.lit(None).cast("int").alias("date_key"),
                              F.col("is_current").cast("int").alias("_current"))

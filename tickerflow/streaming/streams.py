@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerflow.config import TransformConfig
-from tickerflow.functions.numeric import to_decimal
 from tickerflow.operators import cleaning, history, periods, series, warehouse
 from tickerflow.operators.metrics import daily_return
 from tickerflow.plans import history_store
@@ -177,7 +176,7 @@ def stream_load(spark: SparkSession, source: str, company: DataFrame, warehouse_
         firsts = read_epochs(spark, key_store, FIRST_KEY_SCHEMA).join(touched, "ticker", "left_semi")
         metrics_rows = ind.select("ticker", "trade_date", "ma_7", "ma_30", "rsi_14", "daily_return", "volatility_7")
         keyed = firsts.join(metrics_rows, ["ticker", "trade_date"], "left")
-        facts = _fact_select(keyed, tables)
+        facts = warehouse.fact_rows(keyed, tables["dim_ticker"], tables["dim_time"])
         fresh = warehouse.new_facts(facts, tables["fact_stock_prices"], key=warehouse.FACT_KEY)
         append(fresh.withColumn("year", (F.col("date_key") / 10000).cast("int")),
                table_path(warehouse_root, "fact_stock_prices"), partition_by=["year"])
@@ -188,16 +187,3 @@ def stream_load(spark: SparkSession, source: str, company: DataFrame, warehouse_
     if wait:
         query.awaitTermination()
     return query
-
-
-def _fact_select(keyed: DataFrame, tables: dict) -> DataFrame:
-    tickers = tables["dim_ticker"].filter("is_current").select(F.col("ticker_symbol").alias("ticker"), "ticker_key")
-    times = tables["dim_time"].select("period", "time_key")
-    rows = keyed.join(tickers, "ticker").join(times, "period")
-    return rows.select(
-        "ticker_key", warehouse.date_key("trade_date").alias("date_key"), "time_key",
-        to_decimal("open", 12, 4).alias("open_price"), to_decimal("high", 12, 4).alias("high_price"),
-        to_decimal("low", 12, 4).alias("low_price"), to_decimal("close", 12, 4).alias("close_price"), "volume",
-        to_decimal("ma_7", 12, 4).alias("ma_7"), to_decimal("ma_30", 12, 4).alias("ma_30"),
-        to_decimal("rsi_14", 5, 2).alias("rsi"), to_decimal("daily_return", 8, 4).alias("daily_return"),
-        to_decimal("volatility_7", 8, 4).alias("volatility"))
