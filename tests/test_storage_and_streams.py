@@ -33,7 +33,7 @@ def _made_up_fetches(spark, period="1mo", batch="b1"):
     return spark.createDataFrame(rows, RAW_SCHEMA)
 
 
-def test_load_twice_adds_nothing_and_a_new_period_adds_all(spark, scratch):
+def test_load_twice_adds_nothing_and_a_new_period_adds_all(spark, scratch, monkeypatch):
     raw = _made_up_fetches(spark)
     comp = company.company_latest(spark.createDataFrame(
         [], "ticker string, fetched_at timestamp, long_name string, sector string, industry string, currency string, "
@@ -42,7 +42,10 @@ def test_load_twice_adds_nothing_and_a_new_period_adds_all(spark, scratch):
     root = f"{scratch}/wh"
     clean = cleaning.clean_bars(raw)
     first = dict(load.load_warehouse(spark, clean, comp, root).collect())
-    second = dict(load.load_warehouse(spark, clean, comp, root).collect())
+    with monkeypatch.context() as rerun:
+        # A rerun has no new key and must not compute any indicator.
+        rerun.setattr(load.warehouse, "first_written_rows", None)
+        second = dict(load.load_warehouse(spark, clean, comp, root).collect())
     assert first == second == {"dim_ticker": 2, "dim_date": 10, "dim_time": 1, "fact_stock_prices": 20}
     other = cleaning.clean_bars(_made_up_fetches(spark, period="3mo", batch="b2"))
     third = dict(load.load_warehouse(spark, other, comp, root).collect())
