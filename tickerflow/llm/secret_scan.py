@@ -19,8 +19,18 @@ KNOWN = {
 }
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-# Least entropy in bits of some window, by character class; the first class that fits a string counts.
-CLASSES = ((r"^[0-9]+$", 99.0), (r"^[0-9a-fA-F]+$", 3.0), (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).*$", 3.7), (r"^(?=.*[0-9])(?=.*[A-Za-z]).*$", 3.9))
+# Least entropy in bits of some window, by character class; the first class that fits a string counts. Each is what 99 % of
+# random windows over the class's own alphabet reach. Words and numbers that signs join, such as dated paths, are the last
+# class: their entropy is that of single-case keys, so they need more.
+CLASSES = (
+    (r"^[0-9]+$", 99.0),
+    (r"^[0-9a-fA-F]+$", 2.9),
+    (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).*$", 3.64),
+    (r"^(?=.*[2-7])(?=.*[A-Za-z])[A-Za-z2-7]+$", 3.34),
+    (r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9]+$", 3.4),
+    (r"[0-9][A-Za-z].*[0-9][A-Za-z]", 3.45),
+    (r"^(?=.*[0-9])(?=.*[A-Za-z]).*$", 3.9),
+)
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"(?i)example|placeholder|changeme|your[_-]",
