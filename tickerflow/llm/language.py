@@ -2,7 +2,9 @@
 
 A text becomes a TF-IDF vector over hashed byte trigrams of its letters. Each language
 is described by a few cluster centres of such vectors; the text gets the language of
-the centre with the highest cosine. A text too far from every centre is rejected.
+the centre with the highest cosine. A text too far from every centre is rejected; how
+far that is depends on how many different trigrams it has, since short texts lie farther
+from the centres than long ones.
 """
 
 from __future__ import annotations
@@ -16,6 +18,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 from . import texts
 
 BUCKETS = 4096
+# Beginnings of learned texts, in bytes, that show how near a short text lies.
+BEGINNINGS = (8, 16, 32, 64, 128, 256, 512, 1024, 2048)
+SIZES = BUCKETS.bit_length()
 UNDETERMINED = "und"
 _OTHER_ASCII = bytes(c for c in range(128) if not chr(c).isalpha())
 _LETTERS = bytes(c if 97 <= c <= 122 or c >= 128 else 32 for c in texts.LOWER)
@@ -44,6 +49,25 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
+def _sizes(counts: np.ndarray) -> np.ndarray:
+    """The binary order of magnitude of each text's number of different trigrams."""
+    return np.frexp(np.maximum((counts > 0).sum(1), 1))[1] - 1
+
+
+def _floors(own: list[bytes], counts: np.ndarray, idf: np.ndarray, centres: np.ndarray, floor: float) -> np.ndarray:
+    """Per size the least cosine of a language's texts, from its learned texts and their beginnings.
+
+    It is never lower than for a smaller size; sizes that few texts have take that of the next smaller one.
+    """
+    sizes, cosines = [], []
+    for part in (counts, *(_counts(cut) for n in BEGINNINGS if (cut := [t[:n] for t in own if len(t) >= n]))):
+        sizes.append(_sizes(part))
+        cosines.append((_unit(np.log1p(part) * idf) @ centres.T).max(1))
+    sizes, cosines = np.concatenate(sizes), np.concatenate(cosines)
+    least = [floor * float(np.quantile(cosines[sizes == k], 0.05)) if (sizes == k).sum() >= min(20, len(own)) else 0.0 for k in range(SIZES)]
+    return np.maximum.accumulate(least)
+
+
 def _clusters(vectors: np.ndarray, n: int) -> np.ndarray:
     """Spherical k-means; the first centre is the mean's nearest vector, each next one the farthest from those before."""
     chosen = [int(np.argmax(vectors @ vectors.mean(0)))]
@@ -56,12 +80,13 @@ def _clusters(vectors: np.ndarray, n: int) -> np.ndarray:
     return centres
 
 
-def fit_languages(labelled: DataFrame, texts_per_language: int = 400, centroids: int = 4, floor: float = 0.25) -> LanguageModel:
+def fit_languages(labelled: DataFrame, texts_per_language: int = 400, centroids: int = 4, floor: float = 0.5) -> LanguageModel:
     """Learn from ``labelled`` (``doc_id``, ``text``, ``lang``); rows with a null or empty text or null lang teach nothing.
 
     At most ``texts_per_language`` texts of each language are used, those whose ids have
-    the smallest hashes. A text is later rejected if its cosine is below ``floor`` times
-    that of nearly all (99 %) of its language's learned texts.
+    the smallest hashes. A text is later rejected if its cosine is not above ``floor`` times
+    what 95 % of its language's learned texts of that size reach. The rest may be junk or
+    wrongly labelled.
     """
     known = labelled.filter("lang is not null and length(text) > 0")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -71,23 +96,24 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 400, centroids:
     def rows(batches):
         for batch in texts.blocks(batches):
             counts = _counts(texts.as_bytes(batch))
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([c.tobytes() for c in counts], pa.binary())], ["lang", "counts"])
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([c.tobytes() for c in counts], pa.binary()),
+                                              pa.array([t[:BEGINNINGS[-1]] for t in texts.as_bytes(batch)], pa.binary())], ["lang", "counts", "beginning"])
 
     sample = known.select("doc_id", "text", "lang").join(F.broadcast(ids), ["doc_id", "lang"]).select("lang", "text")
-    learned = sample.mapInArrow(rows, "lang string, counts binary").toArrow()
+    learned = sample.mapInArrow(rows, "lang string, counts binary, beginning binary").toArrow()
     langs = np.array(learned.column("lang").to_pylist(), object)
     if not len(langs):
-        return LanguageModel(np.ones(BUCKETS, np.float32), np.zeros((0, BUCKETS), np.float32), (), np.zeros(0))
+        return LanguageModel(np.ones(BUCKETS, np.float32), np.zeros((0, BUCKETS), np.float32), (), np.zeros((0, SIZES)))
     counts = np.stack([np.frombuffer(c, np.float32) for c in learned.column("counts").to_pylist()])
     idf = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1).astype(np.float32)
     vectors = _unit(np.log1p(counts) * idf)
+    beginnings = np.array(learned.column("beginning").to_pylist(), object)
     names, centres, floors = [], [], []
     for lang in sorted(set(langs)):
-        own = vectors[langs == lang]
-        found = _clusters(own, centroids)
+        found = _clusters(vectors[langs == lang], centroids)
         names += [lang] * len(found)
         centres.append(found)
-        floors += [floor * float(np.quantile((own @ found.T).max(1), 0.01))] * len(found)
+        floors += [_floors(beginnings[langs == lang].tolist(), counts[langs == lang], idf, found, floor)] * len(found)
     return LanguageModel(idf, np.concatenate(centres), tuple(names), np.array(floors))
 
 
@@ -111,12 +137,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             own = texts.as_bytes(batch)
             lang, score, rejected = [UNDETERMINED] * len(own), np.zeros(len(own)), np.ones(len(own), bool)
             if known.languages:
-                cosines = _unit(np.log1p(_counts(own)) * known.idf) @ known.centroids.T
+                counts = _counts(own)
+                cosines, sizes = _unit(np.log1p(counts) * known.idf) @ known.centroids.T, _sizes(counts)
                 best = cosines.argmax(1)
                 for k in (k for k, text in enumerate(own) if _has_letter(text)):
                     lang[k] = known.languages[best[k]]
                     score[k] = min(1.0, max(0.0, float(cosines[k, best[k]])))
-                    rejected[k] = score[k] < known.floors[best[k]]
+                    rejected[k] = score[k] <= known.floors[best[k], sizes[k]]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lang, pa.string()), pa.array(score), pa.array(rejected)],
                                              ["doc_id", "lang_pred", "score", "rejected"])
 
