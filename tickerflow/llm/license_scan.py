@@ -23,7 +23,8 @@ NOTICES = {
     "public domain": "public-domain", "isc license": "isc",
 }
 TAG = "spdx license identifier"
-TAG_TEXT = re.compile(r"spdx-license-identifier\s*:[ \t]*([^\r\n]{1,400})", re.I)
+TAG_START = re.compile(r"spdx-license-identifier\s*:[ \t]*", re.I)
+LINE = re.compile(r"[^\r\n]*")
 TOKEN = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+:-]*")
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 # Families whose terms let a text be used in a mixed corpus without further duties than naming its author.
@@ -103,7 +104,7 @@ def scan_text(text: bytes, automaton) -> tuple:
         else:
             labels.add(NOTICES[phrase])
     labels |= {BASE[phrase] for _, phrase in places}
-    expressions = [parse_expression(m[1]) for m in TAG_TEXT.finditer(text.decode())] if tagged else []
+    expressions = [parse_expression(LINE.match(rest)[0]) for rest in TAG_START.split(text.decode())[1:]] if tagged else []
     expressions = [e for e in expressions if e]
     n_notices = len(labels)
     for e in expressions:
