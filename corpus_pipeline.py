@@ -13,23 +13,34 @@ from tickerflow.llm.queries import learnable, table, tokenizer_file
 from tickerflow.llm.storage import stored
 
 
+ROW = "_row"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of each row's own; ids can be missing or repeat. It is stored, so that every read gives the same keys."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "row-keys")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text is in no language that the labels teach."""
     model = language.fit_languages(learnable(table(spark, sf_dir, "documents", "doc_id", "text", "lang")))
-    known = language.identify_languages(docs, model).filter("not rejected").select("doc_id")
-    return docs.join(known.distinct(), "doc_id", "left_semi").select(*docs.columns)
+    return language.keep_identified(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of each group of near duplicates: one with the smallest id, or without any if no row of the group has one."""
+    keyed = with_row_keys(docs)
+    groups = simhash.near_duplicates(keyed.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
+    kept = groups.join(keyed.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}")
+    return keyed.join(kept, ROW, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold copies of test items."""
-    leaks = decontamination.find_leaks(docs, table(spark, sf_dir, "benchmark", "item_id", "text"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_keys(docs)
+    leaks = decontamination.find_leaks(keyed.select(F.col(ROW).alias("doc_id"), "text"), table(spark, sf_dir, "benchmark", "item_id", "text"))
+    return keyed.join(leaks.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -122,6 +122,20 @@ def _has_letter(text: bytes) -> bool:
     return not rest.isascii() and any(map(str.isalpha, rest.decode())) or rest.isascii() and rest != b""
 
 
+def _nearest(own: list[bytes], known: LanguageModel) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Each text's language, its cosine to the nearest centre, and whether it is rejected."""
+    lang, score, rejected = [UNDETERMINED] * len(own), np.zeros(len(own)), np.ones(len(own), bool)
+    if known.languages:
+        counts = _counts(own)
+        cosines, sizes = _unit(np.log1p(counts) * known.idf) @ known.centroids.T, _sizes(counts)
+        best = cosines.argmax(1)
+        for k in (k for k, text in enumerate(own) if _has_letter(text)):
+            lang[k] = known.languages[best[k]]
+            score[k] = min(1.0, max(0.0, float(cosines[k, best[k]])))
+            rejected[k] = score[k] <= known.floors[best[k], sizes[k]]
+    return lang, score, rejected
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``(doc_id, lang_pred, score, rejected)`` for every row of ``docs``.
 
@@ -132,20 +146,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     model = docs.sparkSession.sparkContext.broadcast(model)
 
     def rows(batches):
-        known = model.value
         for batch in texts.blocks(batches):
-            own = texts.as_bytes(batch)
-            lang, score, rejected = [UNDETERMINED] * len(own), np.zeros(len(own)), np.ones(len(own), bool)
-            if known.languages:
-                counts = _counts(own)
-                cosines, sizes = _unit(np.log1p(counts) * known.idf) @ known.centroids.T, _sizes(counts)
-                best = cosines.argmax(1)
-                for k in (k for k, text in enumerate(own) if _has_letter(text)):
-                    lang[k] = known.languages[best[k]]
-                    score[k] = min(1.0, max(0.0, float(cosines[k, best[k]])))
-                    rejected[k] = score[k] <= known.floors[best[k], sizes[k]]
+            lang, score, rejected = _nearest(texts.as_bytes(batch), model.value)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lang, pa.string()), pa.array(score), pa.array(rejected)],
                                              ["doc_id", "lang_pred", "score", "rejected"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(rows, f"doc_id {kind}, lang_pred string, score double, rejected boolean")
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` whose text ``identify_languages`` doesn't reject, whatever their ids."""
+    model = docs.sparkSession.sparkContext.broadcast(model)
+
+    def rows(batches):
+        for batch in texts.blocks(batches):
+            yield batch.filter(pa.array(~_nearest(texts.as_bytes(batch), model.value)[2]))
+
+    return docs.mapInArrow(rows, docs.schema)
