@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -18,6 +19,7 @@ _CONTROL = re.compile("|".join(f"(?={re.escape(c)})." for c in CONTROLS))
 _ESCAPED = re.compile(r"\\(.)", re.S)
 _TURN = re.compile(r"(?:<s>|\[INST\])((?:\\.|[^\\\n])*)\n(.*)(?:</s>|\[/INST\])\n", re.S)
 CONTEXT_TURNS = 8
+ROWS_AT_ONCE = 10_000
 PROBES = ("a", "b")
 Turn = tuple[str, str]
 
@@ -70,6 +72,22 @@ def locate_turn(template: Callable[[list[Turn]], str], before: list[Turn], turn:
     return new[base:], head - base, len(new) - tail - base, rewrites
 
 
+def locate_turns(template: Callable[[list[Turn]], str], turns: list[Turn], context_turns: int = CONTEXT_TURNS) -> list[tuple[str, int, int, bool]]:
+    """``locate_turn`` for every turn of a conversation, at first with its first turn and the latest ``context_turns`` before each.
+
+    After 1, 2, 4, 8 ... turns and at the end, the parts so far must make up the whole
+    text. If they don't, the template looks farther back, and every turn is rendered
+    after all those before it.
+    """
+    found = []
+    for n, turn in enumerate(turns, 1):
+        before = turns[:n - 1] if n <= context_turns + 2 else [turns[0], *turns[n - 1 - context_turns:n - 1]]
+        found.append(locate_turn(template, before, turn))
+        if n > context_turns + 2 and (n & (n - 1) == 0 or n == len(turns)) and "".join(part for part, *_ in found) != template(turns[:n]):
+            return [locate_turn(template, turns[:k], turn) for k, turn in enumerate(turns)]
+    return found
+
+
 def format_turns(conversations: DataFrame, template: Callable[[list[Turn]], str] = instruction_template, context_turns: int = CONTEXT_TURNS) -> DataFrame:
     """``(conv_id, turn, role, part, text_start, text_end, in_loss, rewrites_history)``, each conversation's turns in order.
 
@@ -78,25 +96,27 @@ def format_turns(conversations: DataFrame, template: Callable[[list[Turn]], str]
     roles and texts count as empty. Turns go by number, null first, and on a tie by role
     and text; repeated rows are turns of their own.
 
-    The turns rendered before each one are the conversation's first and the latest
-    ``context_turns``, so time and memory don't grow with the square of its length. A
-    template that looks farther back needs a larger number.
+    Time grows with a conversation's length, and with its square only for a template that
+    looks back farther than ``context_turns`` or rewrites history. A task holds one
+    conversation at a time.
     """
     def rows(batches):
-        current, before = None, []
-        for batch in batches:
-            out = []
-            for conv_id, turn, role, text in zip(*(c.to_pylist() for c in batch.columns)):
-                if not before or conv_id != current:
-                    current, before = conv_id, []
-                part, start, end, rewrites = locate_turn(template, before, (role, text))
+        every = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        out = []
+        for _, own in groupby(every, lambda row: row[0]):
+            own = list(own)
+            found = locate_turns(template, [(role, text) for *_, role, text in own], context_turns)
+            for (conv_id, turn, role, _), (part, start, end, rewrites) in zip(own, found):
                 out.append((conv_id, turn, role, part, start, end, role == "assistant", rewrites))
-                before.append((role, text))
-                if len(before) > context_turns + 1:
-                    del before[1]
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*out), (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.bool_()))],
-                                                 ["conv_id", "turn", "role", "part", "text_start", "text_end", "in_loss", "rewrites_history"])
+                if len(out) == ROWS_AT_ONCE:
+                    yield table(out)
+                    out = []
+        if out:
+            yield table(out)
+
+    def table(out):
+        kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.bool_())
+        return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*out), kinds)], ["conv_id", "turn", "role", "part", "text_start", "text_end", "in_loss", "rewrites_history"])
 
     empty = F.lit("")
     turns = conversations.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.coalesce("role", empty).alias("role"), F.coalesce("text", empty).alias("text"))
