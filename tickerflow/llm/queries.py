@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tickerflow.session import ship_package
 from tickerflow.sources.tables import read_table
 
-from . import chat, decontamination, language, license_scan, packing, quality_rules, secret_scan, simhash, site_quality, substring_dedup
+from . import (chat, decontamination, language, license_scan, mixing, packing, periodicity, quality_rules, resampling, secret_scan, simhash, site_quality,
+               substring_dedup)
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -84,3 +85,28 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def site_quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality and toxicity by its text and its source's record."""
     return site_quality.score_documents(table(spark, root, "documents", "doc_id", "text", "source", "lang"), table(spark, root, "labels", "doc_id", "quality", "toxic"))
+
+
+def collapsed_runs(docs: DataFrame) -> DataFrame:
+    """Every document's periodic runs and the text without their repetitions, as digests, with the longest run spelled out."""
+    ship_package(docs.sparkSession)
+    found = periodicity.collapse_runs(docs)
+    line = lambda x: F.concat_ws(",", x["start"].cast("string"), x["length"].cast("string"), x["period"].cast("string"))
+    every = F.concat(F.array_join(F.transform("runs", line), "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    best = F.array_max(F.transform("runs", lambda x: F.struct(x["length"], -x["start"], -x["period"])))
+    run = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), F.sha2(every, 256).alias("runs_sha256"), F.sha2("kept", 256).alias("collapsed_sha256"), best.alias("best"))
+    start, length, period = -F.col("best.col2"), F.col("best.length"), -F.col("best.col3")
+    return run.select("doc_id", "n_runs", start.alias("start"), length.alias("length"), period.alias("period"),
+                      F.expr("1000 * best.length div -best.col3").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document the mix of all sources takes."""
+    drawn = mixing.draw_copies(table(spark, root, "documents", "doc_id", "text", "source"))
+    return drawn.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the one in twenty drawn by it."""
+    drawn = resampling.resample(table(spark, root, "documents", "doc_id", "text"), table(spark, root, "benchmark", "text"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
