@@ -50,9 +50,28 @@ def non_finite(c: Column | str) -> Column:
     return F.isnan(c) | (F.abs(c) == F.lit(INF))
 
 
+# The most that one value counts in an exact sum, in units. It leaves room for the squares of returns and for the
+# products of prices with days, over series of 100,000 rows, in the 38 digits of a decimal.
+RETURN_UNITS, PRICE_UNITS = 1e13, 1e22
+
+
+def _bounded_units(c: Column | str, places: int, most: float) -> Column:
+    return F.round(F.greatest(F.least(_c(c) * float(10 ** places), F.lit(most)), F.lit(-most)))
+
+
 def units(c: Column | str, places: int = 4) -> Column:
-    """A value with at most ``places`` decimals as an exact integer count of 10**-places."""
-    return F.round(_c(c) * float(10 ** places)).cast("long")
+    """A return with at most ``places`` decimals as an exact integer count of 10**-places; beyond 10^9 it counts as that."""
+    return F.when(_c(c).isNotNull(), _bounded_units(c, places, RETURN_UNITS)).cast("long")
+
+
+def price_units(c: Column | str, places: int = 4) -> Column:
+    """As ``units`` for prices, as a decimal; a price beyond 10^18 counts as that."""
+    return F.when(_c(c).isNotNull(), _bounded_units(c, places, PRICE_UNITS)).cast("decimal(38,0)")
+
+
+def exact_volume(volume: Column | str = "volume") -> Column:
+    """A volume to be summed: totals can leave 64 bits."""
+    return _c(volume).cast("decimal(38,0)")
 
 
 def exact_mean(unit_sum: Column, n: Column, places: int = 4) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tickerflow.functions import sqltext as _sql
-from tickerflow.functions.numeric import r4, units
+from tickerflow.functions.numeric import price_units, r4, units
 
 KEY = ("ticker", "trade_date")
 DEFAULT_BIN_WIDTH = 0.5
@@ -38,8 +38,8 @@ def price_trend(history: DataFrame) -> DataFrame:
     """
     whole = Window.partitionBy("ticker")
     x = F.datediff("trade_date", F.min("trade_date").over(whole))
-    rows = history.withColumn("days", x).withColumn("_y", units("close"))
-    xd, yd = F.col("days").cast("decimal(38,0)"), F.col("_y").cast("decimal(38,0)")
+    rows = history.withColumn("days", x).withColumn("_y", price_units("close"))
+    xd, yd = F.col("days").cast("decimal(38,0)"), F.col("_y")
     n = F.count(F.lit(1)).over(whole)
     sx, sy = F.sum(xd).over(whole), F.sum(yd).over(whole)
     sxx, sxy = F.sum(xd * xd).over(whole), F.sum(xd * yd).over(whole)

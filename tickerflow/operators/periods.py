@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tickerflow.functions import sqltext as _sql
-from tickerflow.functions.numeric import exact_variance_numerator, r4, units
+from tickerflow.functions.numeric import exact_variance_numerator, exact_volume, r4, units
 from tickerflow.functions.periods import DASHBOARD_LABELS, PERIOD_BARS, PERIOD_MONTHS, PERIOD_TOKENS
 
 SUMMARY_COLUMNS = ("last_close", "period_return", "direction", "max_high", "min_low", "avg_volume",
@@ -62,6 +62,10 @@ def exact_std_agg(x_units: Column, scale: float) -> Column:
     return F.when(n > 1, F.sqrt(num / (n * (n - 1))) / scale)
 
 
+def mean_volume() -> Column:
+    return F.sum(exact_volume()).cast("double") / F.count("volume")
+
+
 def summary_aggregates() -> list[Column]:
     """Aggregates of one period summary; rows need trade_date, prices, volume and daily_return."""
     last_close = F.max_by("close", "trade_date")
@@ -73,7 +77,7 @@ def summary_aggregates() -> list[Column]:
         F.when(r4(ret) >= 0, "up").otherwise("down").alias("direction"),
         r4(F.max("high")).alias("max_high"),
         r4(F.min("low")).alias("min_low"),
-        r4(F.sum("volume") / F.count("volume")).alias("avg_volume"),
+        r4(mean_volume()).alias("avg_volume"),
         r4(exact_std_agg(units("daily_return"), 1e4)).alias("return_volatility"),
         F.count(F.lit(1)).alias("bars"),
     ]
@@ -99,7 +103,7 @@ def running_summary(history: DataFrame) -> DataFrame:
                  first_open.alias("first_open"),
                  r4(F.try_divide(last_close - first_open, first_open) * 100.0).alias("period_return"),
                  F.max("high").alias("max_high"), F.min("low").alias("min_low"),
-                 r4(F.sum("volume") / F.count("volume")).alias("avg_volume")))
+                 r4(mean_volume()).alias("avg_volume")))
 
 
 def period_memberships(history: DataFrame, as_of=None) -> DataFrame:

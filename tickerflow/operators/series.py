@@ -20,7 +20,7 @@ from pyspark.sql import Window
 
 from tickerflow.config import TransformConfig
 from tickerflow.functions import sqltext as _sql
-from tickerflow.functions.numeric import exact_sample_std, r4, r4_product, units
+from tickerflow.functions.numeric import exact_sample_std, exact_volume, price_units, r4, r4_product, units
 
 INDICATOR_COLUMNS = ("ma_7", "ma_30", "volatility_7", "volatility_30", "price_change_pct",
                      "price_vs_ma7", "price_vs_ma30", "volume_ma_7", "volume_trend", "rsi_14")
@@ -52,7 +52,7 @@ def add_indicators(df: DataFrame, partition_by=("ticker",), order_by=("trade_dat
     """
     w, whole = _windows(partition_by, order_by)
     cum = w.rowsBetween(Window.unboundedPreceding, 0)
-    close_u = units("close")
+    close_u = price_units("close")
     dr_u = units("daily_return").cast("decimal(38,0)")
     delta = F.coalesce(close_u - F.lag(close_u).over(w), F.lit(0))
     totals = (df.withColumn("_delta_u", delta)
@@ -60,7 +60,7 @@ def add_indicators(df: DataFrame, partition_by=("ticker",), order_by=("trade_dat
               .withColumn("_n_all", F.count(F.lit(1)).over(whole))
               .withColumn("_prev_close", F.lag("close").over(w))
               .withColumn("_c_close", F.sum(close_u).over(cum))
-              .withColumn("_c_vol", F.sum("volume").over(cum))
+              .withColumn("_c_vol", F.sum(exact_volume()).over(cum))
               .withColumn("_c_r1", F.sum(dr_u).over(cum))
               .withColumn("_c_r2", F.sum(dr_u * dr_u).over(cum))
               .withColumn("_c_gain", F.sum(F.greatest(F.col("_delta_u"), F.lit(0))).over(cum))
@@ -75,14 +75,15 @@ def add_indicators(df: DataFrame, partition_by=("ticker",), order_by=("trade_dat
         num = (n.cast("decimal(38,0)") * s2 - s1 * s1).cast("double")
         return F.when(n > 1, F.sqrt(num / (n * (n - 1))) / 1e6)
 
-    ma_s = _rolling("_c_close", ks, w) / n_s / 10000.0
-    ma_l = F.when(pos >= kl, _rolling("_c_close", kl, w) / F.lit(kl) / 10000.0)
+    rolled = lambda total, k: _rolling(total, k, w).cast("double")
+    ma_s = rolled("_c_close", ks) / n_s / 10000.0
+    ma_l = F.when(pos >= kl, rolled("_c_close", kl) / F.lit(kl) / 10000.0)
     vol_l = F.when(pos >= kv, std(kv))
     prev_close = F.col("_prev_close")
     change = F.try_divide(F.col("close") - prev_close, prev_close) * 100.0
-    vma = _rolling("_c_vol", ks, w) / n_s
+    vma = rolled("_c_vol", ks) / n_s
     vtrend = F.try_divide(F.col("volume") - vma, vma) * 100.0
-    gains, losses = _rolling("_c_gain", kr, w), _rolling("_c_loss", kr, w)
+    gains, losses = rolled("_c_gain", kr), rolled("_c_loss", kr)
     rsi = F.when((pos >= kr) & ((gains + losses) > 0), F.lit(100.0) * gains / (gains + losses))
     gate = F.col("_n_all") >= cfg.min_history
     cols = {
@@ -133,7 +134,7 @@ def add_risk(df: DataFrame, partition_by=("ticker",), order_by=("trade_date",),
     n = F.count(F.lit(1)).over(whole)
     r_u = F.col("_r_u")
     std_r, num = exact_sample_std(r_u, whole, 1e6)
-    mean_r = F.sum(r_u).over(whole) / n / 1e6
+    mean_r = F.sum(r_u.cast("decimal(38,0)")).over(whole).cast("double") / n / 1e6
     sharpe = F.when(num == 0, F.lit(0.0)).otherwise(mean_r / std_r * math.sqrt(cfg.periods_per_year))
     # Linear interpolation at 0-based position q * (n - 1), done in integers: q is num / den.
     num_q, den = Decimal(str(cfg.var_quantile)).as_integer_ratio()
