@@ -16,7 +16,7 @@ from tickerflow.config import TransformConfig
 from tickerflow.operators import (analytics, cleaning, company, history, metrics, nested, peers, periods,
                                   requests, series, warehouse)
 from tickerflow.functions.numeric import r4_product
-from tickerflow.plans import dashboard, history_store, load, transform
+from tickerflow.plans import dashboard, history_store, load, transform, versions
 from tickerflow.session import scratch_path
 from tickerflow.sources import envelopes, jdbc, provider, sinks, tables
 from tickerflow.streaming import streams
@@ -510,6 +510,12 @@ def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return first.unionByName(second)
 
 
+def load_warehouse_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Load all valid fetches into a fresh warehouse that keeps type 2 company history; its versions with their facts."""
+    inp = Inputs(spark, root)
+    return versions.load_warehouse(spark, inp.clean, inp.profiles, scratch_path(spark, "versioned-warehouse"))
+
+
 def upsert_daily_history(spark: SparkSession, root: str) -> DataFrame:
     """Merge the fetches into a stored history one quarter of fetch time at a time, out of order and with
     one quarter applied twice; return the stored history, which equals ``daily_history``."""

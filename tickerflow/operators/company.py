@@ -86,11 +86,11 @@ def attach_profile_as_of(bars: DataFrame, profiles: DataFrame, ts_col: str = "fe
 # ---- reference statements (DuckDB) over the raw tables --------------------------------------------
 
 COMPANY_LATEST_SQL = _sql.with_ctes(base=(_sql.COMPANY,)) + "SELECT * FROM company"
-ENRICH_BARS_SQL = _sql.with_ctes(f"""prof AS (SELECT * EXCLUDE (rn) FROM (
+SNAPSHOTS_CTE = f"""prof AS (SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY ticker, fetched_at ORDER BY raw_ticker DESC) AS rn FROM (
     SELECT * REPLACE ({_sql.norm_ticker('ticker')} AS ticker), ticker AS raw_ticker FROM company_profiles)
-  WHERE regexp_full_match(ticker, '[A-Z]{{1,5}}')) WHERE rn = 1)""",
-    """pick AS (SELECT c.*, p.sector, p.industry, p.market_cap, p.average_volume, p.trailing_pe, p.forward_pe,
+  WHERE regexp_full_match(ticker, '[A-Z]{{1,5}}')) WHERE rn = 1)"""
+ENRICH_BARS_SQL = _sql.with_ctes(SNAPSHOTS_CTE, """pick AS (SELECT c.*, p.sector, p.industry, p.market_cap, p.average_volume, p.trailing_pe, p.forward_pe,
   p.dividend_yield, p.previous_close, p.fetched_at AS profile_fetched_at
   FROM clean c ASOF LEFT JOIN prof p ON c.ticker = p.ticker AND c.fetched_at >= p.fetched_at)""",
     base=(_sql.FLAGGED, _sql.CLEAN)) + "SELECT * FROM pick"

@@ -199,8 +199,13 @@ def fact_rows(written: DataFrame, dim_ticker_df: DataFrame, dim_time_df: DataFra
     """
     tickers = dim_ticker_df.filter("is_current").select(F.col("ticker_symbol").alias("ticker"), "ticker_key")
     times = dim_time_df.select("period", "time_key")
-    keyed = written.join(tickers, "ticker").join(times, "period")
+    return fact_measures(written.join(tickers, "ticker").join(times, "period"))
+
+
+def fact_measures(keyed: DataFrame, *more: str) -> DataFrame:
+    """Fact columns of rows that have their ``ticker_key`` and ``time_key``; ``more`` names columns to keep beside them."""
     return keyed.select(
+        *more,
         "ticker_key", date_key("trade_date").alias("date_key"), "time_key",
         to_decimal("open", 12, 4).alias("open_price"), to_decimal("high", 12, 4).alias("high_price"),
         to_decimal("low", 12, 4).alias("low_price"), to_decimal("close", 12, 4).alias("close_price"),
@@ -251,7 +256,7 @@ _UTC_DATE = "CAST(timezone('UTC', {}) AS DATE)"
 CUTOFF_SQL = "TIMESTAMPTZ '2024-07-01 00:00:00+00'"
 
 
-def _attrs_sql(symbol: str = "ticker") -> str:
+def attributes_sql(symbol: str = "ticker") -> str:
     name = "regexp_replace(long_name, '^\\s+|\\s+$', '', 'g')"
     return (f"CASE WHEN {name} IS NULL OR {name} = '' THEN {symbol} || ' Corporation' ELSE {name} END AS company_name,"
             " CASE WHEN sector IS NULL OR sector = '' THEN 'Technology' ELSE sector END AS sector,"
@@ -270,7 +275,7 @@ _DIM_TIME = """tm AS (SELECT CAST(row_number() OVER (ORDER BY period) AS INTEGER
   AS trading_session FROM (SELECT DISTINCT coalesce(period, '1mo') AS period FROM clean))"""
 DIM_TIME_SQL = _sql.with_ctes(_DIM_TIME, base=_CLEAN_BASE) + "SELECT * FROM tm"
 
-_MEMBERS = f"""mem AS (SELECT f.ticker AS ticker_symbol, {_attrs_sql('f.ticker')}, f.eff AS effective_date,
+_MEMBERS = f"""mem AS (SELECT f.ticker AS ticker_symbol, {attributes_sql('f.ticker')}, f.eff AS effective_date,
   CAST(NULL AS DATE) AS end_date, true AS is_current, 1 AS version, f.first_ts FROM (
     SELECT ticker, min(fetched_at) AS first_ts, {_UTC_DATE.format('min(fetched_at)')} AS eff FROM clean GROUP BY ticker
   ) f LEFT JOIN company c ON c.ticker = f.ticker)"""
@@ -285,7 +290,7 @@ DIM_TICKER_INCREMENTAL_SQL = _sql.with_ctes(_MEMBERS, base=_DIM_BASE) + f"""SELE
 DIM_TICKER_SCD2_SQL = f"""WITH p AS (SELECT DISTINCT * FROM (
   SELECT * REPLACE ({_sql.norm_ticker('ticker')} AS ticker), ticker AS raw_ticker FROM company_profiles)
   WHERE regexp_full_match(ticker, '[A-Z]{{1,5}}')),
-a AS (SELECT ticker, raw_ticker, fetched_at, {_attrs_sql()} FROM p),
+a AS (SELECT ticker, raw_ticker, fetched_at, {attributes_sql()} FROM p),
 s AS (SELECT *, lag((company_name, sector, industry)) OVER w AS prev FROM a
   WINDOW w AS (PARTITION BY ticker ORDER BY fetched_at, raw_ticker, company_name, sector, industry, market_cap)),
 v AS (SELECT *, CAST(row_number() OVER w AS INTEGER) AS version, {_UTC_DATE.format('fetched_at')} AS effective_date
@@ -296,15 +301,16 @@ e AS (SELECT *, lead(effective_date) OVER w AS end_date, lead(version) OVER w IS
 SELECT CAST(row_number() OVER (ORDER BY ticker, version) AS INTEGER) AS ticker_key, ticker AS ticker_symbol,
   company_name, sector, industry, market_cap, effective_date, end_date, is_current, version FROM e"""
 
+FIRST_WRITES_CTE = """fw AS (SELECT * FROM (SELECT * REPLACE (coalesce(period, '1mo') AS period), row_number() OVER (
+    PARTITION BY ticker, trade_date, coalesce(period, '1mo') ORDER BY fetched_at, batch_id, close, volume, open,
+    high, low, dividend, period) AS rn FROM clean) WHERE rn = 1)"""
 _FACT_CTES = (
     _sql.COMPANY,
     f"b AS (SELECT *, {_sql.r4('coalesce((close - open) / nullif(open, 0) * 100.0, 0.0)')} AS daily_return FROM clean)",
     None,
     """bf AS (SELECT *, rn = min(rn) OVER (PARTITION BY batch_id, ticker, trade_date, open, high, low, close, volume)
   AS first_copy FROM bi)""",
-    """fw AS (SELECT * FROM (SELECT * REPLACE (coalesce(period, '1mo') AS period), row_number() OVER (
-    PARTITION BY ticker, trade_date, coalesce(period, '1mo') ORDER BY fetched_at, batch_id, close, volume, open,
-    high, low, dividend, period) AS rn FROM clean) WHERE rn = 1)""",
+    FIRST_WRITES_CTE,
     _MEMBERS, _DIM_TICKER, _DIM_TIME,
 )
 
@@ -332,7 +338,7 @@ JOIN dt ON dt.ticker_symbol = fw.ticker AND dt.is_current JOIN tm ON tm.period =
 
 _FACTS = _fact_sql()
 FACT_PRICES_SQL = _FACTS + "SELECT * FROM facts"
-NEW_FACTS_SQL = _sql.with_ctes(_FACT_CTES[4], base=_CLEAN_BASE) + f"""SELECT ticker, trade_date, period, open, high, low,
+NEW_FACTS_SQL = _sql.with_ctes(FIRST_WRITES_CTE, base=_CLEAN_BASE) + f"""SELECT ticker, trade_date, period, open, high, low,
   close, volume, dividend, batch_id, fetched_at FROM fw WHERE fetched_at >= {CUTOFF_SQL}"""
 LATEST_FACTS_SQL = _FACTS + """, dd AS (SELECT DISTINCT trade_date AS full_date,
   CAST(year(trade_date) * 10000 + month(trade_date) * 100 + day(trade_date) AS INTEGER) AS date_key FROM clean)
