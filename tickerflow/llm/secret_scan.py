@@ -34,7 +34,7 @@ CLASSES = (
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"(?i)example|placeholder|changeme|your[_-]",
-    r"^[A-Za-z]*([-_/=+][A-Za-z]*)*[0-9]{0,4}$",
+    r"^[-A-Za-z_/=+]*[0-9]{0,4}$",
 )
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 MARK = "[secret]"
@@ -61,19 +61,21 @@ def _weight(n: Column) -> Column:
 
 
 def _most_random(value: Column) -> Column:
-    """The highest entropy of any window over ``value``, in bits."""
-    def slide(state: Column, at: Column) -> Column:
-        before = value.substr(F.greatest(at - WINDOW, F.lit(1)), F.least(at - 1, F.lit(WINDOW)))
+    """The highest entropy of any window over ``value``, in bits. The characters come one by one, and the state holds only the window, so long strings take linear time."""
+    def slide(state: Column, enters: Column) -> Column:
+        before = state["window"]
         count = lambda c: F.length(before) - F.length(F.replace(before, c, F.lit("")))
-        enters, full = value.substr(at, F.lit(1)), at > WINDOW
-        leaves = F.when(full, value.substr(at - WINDOW, F.lit(1))).otherwise("")
+        full = F.length(before) == WINDOW
+        leaves = F.when(full, before.substr(1, 1)).otherwise("")
         gone = F.when(full, count(leaves)).otherwise(0)
         there = count(enters) - F.when(enters == leaves, 1).otherwise(0)
         total = state["total"] - _weight(gone) + _weight(gone - 1) + _weight(there + 1) - _weight(there)
-        bits = F.when(at >= WINDOW, F.log2(F.lit(float(WINDOW))) - total / WINDOW).otherwise(0.0)
-        return F.struct(total.alias("total"), F.greatest(state["most"], bits).alias("most"))
+        window = F.concat(F.when(full, before.substr(2, WINDOW)).otherwise(before), enters)
+        bits = F.when(F.length(before) >= WINDOW - 1, F.log2(F.lit(float(WINDOW))) - total / WINDOW).otherwise(0.0)
+        return F.struct(window.alias("window"), total.alias("total"), F.greatest(state["most"], bits).alias("most"))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("most")), slide, lambda state: state["most"])
+    start = F.struct(F.lit("").alias("window"), F.lit(0.0).alias("total"), F.lit(0.0).alias("most"))
+    return F.aggregate(F.split(value, ""), start, slide, lambda state: state["most"])
 
 
 def _is_random(value: Column, allowed: tuple[str, ...]) -> Column:
@@ -86,6 +88,17 @@ def _is_random(value: Column, allowed: tuple[str, ...]) -> Column:
     return F.when(known | (least > 90), False).otherwise(_most_random(value) >= least)
 
 
+def _scanned(docs: DataFrame, allowed: tuple[str, ...]) -> DataFrame:
+    """Each row of ``docs`` as one struct ``row``, beside the spans found in its text: no column of ``docs`` can clash with these."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    text = F.coalesce(F.col("row.text"), F.lit(""))
+    known = [_spans(text, pattern, kind, group, lambda _, value, least=least: F.length(value) >= least) for kind, (pattern, group, least) in KNOWN.items()]
+    random = _spans(text, CANDIDATE, "entropy", 0, lambda value, _: _is_random(value, allowed))
+    found = rows.select("row", F.sort_array(F.concat(*known)).alias("known"), random.alias("random"))
+    new = F.filter("random", lambda x: ~F.exists("known", lambda y: (y["start"] <= x["start"]) & (y["end"] >= x["end"])))
+    return found.select("row", "known", F.sort_array(F.concat("known", new)).alias("spans"))
+
+
 def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     """``docs`` with ``known`` and ``spans``: arrays of ``(start, kind, end)`` in order, ``kind`` an index of ``KINDS``.
 
@@ -93,13 +106,8 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
     the known forms, ``spans`` also the random strings that reach beyond all of those. A
     null or empty text has empty arrays. Columns of these names in ``docs`` are replaced.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    for kind, (pattern, group, least) in KNOWN.items():
-        docs = docs.withColumn(f"_{kind}", _spans(text, pattern, kind, group, lambda _, value, least=least: F.length(value) >= least))
-    random = _spans(text, CANDIDATE, "entropy", 0, lambda value, _: _is_random(value, allowed))
-    docs = docs.withColumn("known", F.sort_array(F.concat("_assign", "_access", "_hex"))).withColumn("_random", random)
-    new = F.filter("_random", lambda x: ~F.exists("known", lambda y: (y["start"] <= x["start"]) & (y["end"] >= x["end"])))
-    return docs.withColumn("spans", F.sort_array(F.concat("known", new))).drop("_assign", "_access", "_hex", "_random")
+    own = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("known", "spans")]
+    return _scanned(docs, allowed).select(*own, "known", "spans")
 
 
 def span_text(spans: str) -> Column:
@@ -109,8 +117,8 @@ def span_text(spans: str) -> Column:
 
 
 def redact_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
-    """``docs`` with each secret in ``text`` replaced by a mark; overlapping secrets share one."""
-    text = F.col("text")
+    """``docs`` with each secret in ``text`` replaced by a mark; overlapping secrets share one. All other columns stay as they are."""
+    text = F.col("row.text")
 
     def cut(done: Column, x: Column) -> Column:
         apart = x["start"] >= done["at"]
@@ -119,4 +127,5 @@ def redact_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataF
 
     rest = lambda done: F.concat(done["text"], text.substr(done["at"] + 1, F.length(text)))
     clean = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut, rest)
-    return find_secrets(docs, allowed).withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(text)).select(*docs.columns)
+    redacted = F.when(F.size("spans") > 0, clean).otherwise(text)
+    return _scanned(docs, allowed).select(*[(redacted if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns])
