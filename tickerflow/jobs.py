@@ -16,7 +16,7 @@ from tickerflow.config import TransformConfig
 from tickerflow.operators import (analytics, cleaning, company, history, metrics, nested, peers, periods,
                                   requests, series, warehouse)
 from tickerflow.functions.numeric import r4_product
-from tickerflow.plans import dashboard, history_store, load, transform, versions
+from tickerflow.plans import dashboard, history_store, load, provider_load, quarantine, transform, versions
 from tickerflow.session import scratch_path
 from tickerflow.sources import envelopes, jdbc, provider, sinks, tables
 from tickerflow.streaming import streams
@@ -110,8 +110,8 @@ def clean_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Raw fetches that fail a check, unchanged, with the first failed check."""
-    return cleaning.rejected_bars(Inputs(spark, root).raw_bars)
+    """Raw fetches that fail a check, unchanged, with the first failed check; stored beside the valid ones."""
+    return quarantine.split_bars(Inputs(spark, root).raw_bars, scratch_path(spark, "bars")).rejected
 
 
 def transform_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -352,8 +352,8 @@ def volume_series(spark: SparkSession, root: str) -> DataFrame:
 # ---- extract envelopes ----------------------------------------------------------------------------
 
 def flatten_envelopes(spark: SparkSession, root: str) -> DataFrame:
-    """One typed record per delivered bar in the extract envelopes."""
-    return envelopes.flatten_envelopes(Inputs(spark, root).envelopes)
+    """One typed record per delivered bar in the extract envelopes; those that do not parse are stored beside them."""
+    return quarantine.split_envelopes(Inputs(spark, root).envelopes, scratch_path(spark, "envelopes")).kept
 
 
 def extract_errors(spark: SparkSession, root: str) -> DataFrame:
@@ -362,8 +362,9 @@ def extract_errors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_envelope_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Validated records of the extract envelopes, as the enrichment receives them."""
-    return cleaning.clean_envelope_bars(envelopes.flatten_envelopes(Inputs(spark, root).envelopes))
+    """Validated records of the extract envelopes, as the enrichment receives them; rejects are stored beside them."""
+    records = envelopes.flatten_envelopes(Inputs(spark, root).envelopes)
+    return quarantine.split_envelope_bars(records, scratch_path(spark, "envelope-bars")).kept
 
 
 def sanitize_nested(spark: SparkSession, root: str) -> DataFrame:
@@ -496,6 +497,10 @@ def transform_raw_data(bodies: DataFrame) -> DataFrame:
 
 # ---- writers: warehouse load, history merge, JSON, JDBC, provider, dashboard -----------------------
 
+# The instant that stamps a load of recorded answers, which carry no time of their own.
+PROVIDER_LOADED_AT = "2024-12-31 16:00:00"
+
+
 def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Load all valid fetches into a fresh warehouse, then load them again.
 
@@ -510,6 +515,14 @@ def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return first.unionByName(second)
 
 
+def load_from_provider(spark: SparkSession, root: str) -> DataFrame:
+    """A whole load of the provider's answers into a fresh warehouse: its facts with the companies they belong to."""
+    fetched = provider.answered_bars(tables.read_table(spark, root, "provider_responses"))
+    target = scratch_path(spark, "provider-warehouse")
+    provider_load.load_fetched(spark, fetched, target, "first", PROVIDER_LOADED_AT)
+    return provider_load.company_facts(spark, target)
+
+
 def load_warehouse_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Load all valid fetches into a fresh warehouse that keeps type 2 company history; its versions with their facts."""
     inp = Inputs(spark, root)

@@ -57,14 +57,15 @@ def reject_reason(ticker_pattern: str = TICKER_PATTERN, whole_volume: bool = Fal
             .when(F.col(_DATE).isNull(), "bad_date"))
 
 
-def _flagged(raw: DataFrame, ticker_pattern: str, whole_volume: bool = False) -> DataFrame:
+def flag_bars(raw: DataFrame, ticker_pattern: str, whole_volume: bool = False) -> DataFrame:
+    """Prepared rows with ``reject_reason``, from which both the canonical form and the quarantine follow."""
     return _prepared(raw).withColumn("reject_reason", reject_reason(ticker_pattern, whole_volume))
 
 
 def with_reject_reason(raw: DataFrame, ticker_pattern: str = TICKER_PATTERN,
                        whole_volume: bool = False) -> DataFrame:
     """``raw`` with ``reject_reason``: the first failed check, null for a valid row."""
-    return _flagged(raw, ticker_pattern, whole_volume).drop(_NORM, _DATE)
+    return flag_bars(raw, ticker_pattern, whole_volume).drop(_NORM, _DATE)
 
 
 def canonical_bar_columns(volume_type: str = "bigint") -> list[Column]:
@@ -80,20 +81,20 @@ def canonical_bar_columns(volume_type: str = "bigint") -> list[Column]:
 
 def clean_bars(raw: DataFrame, ticker_pattern: str = TICKER_PATTERN) -> DataFrame:
     """Rows of raw bar fetches that pass every check, in canonical form; repeats stay."""
-    flagged = _flagged(raw, ticker_pattern)
+    flagged = flag_bars(raw, ticker_pattern)
     return (flagged.filter(F.col("reject_reason").isNull())
             .select("batch_id", "fetched_at", "period", *canonical_bar_columns()))
 
 
 def rejected_bars(raw: DataFrame, ticker_pattern: str = TICKER_PATTERN) -> DataFrame:
     """Quarantine: failing rows unchanged, with the first failed check."""
-    flagged = _flagged(raw, ticker_pattern)
+    flagged = flag_bars(raw, ticker_pattern)
     return flagged.filter(F.col("reject_reason").isNotNull()).select(*raw.columns, "reject_reason")
 
 
 def transform_counts(raw: DataFrame, ticker_pattern: str = TICKER_PATTERN) -> DataFrame:
     """Per extract batch: rows kept (``records_processed``) and rows dropped (``records_cleaned``)."""
-    flagged = _flagged(raw, ticker_pattern)
+    flagged = flag_bars(raw, ticker_pattern)
     return (flagged.groupBy("batch_id")
             .agg(F.count_if(F.col("reject_reason").isNull()).alias("records_processed"),
                  F.count_if(F.col("reject_reason").isNotNull()).alias("records_cleaned")))
@@ -104,7 +105,7 @@ def reject_summary(raw: DataFrame, ticker_pattern: str = TICKER_PATTERN) -> Data
 
     One aggregate with map-side combine; batches without rejects have no rows.
     """
-    flagged = _flagged(raw, ticker_pattern).select("batch_id", "reject_reason")
+    flagged = flag_bars(raw, ticker_pattern).select("batch_id", "reject_reason")
     per_reason = (flagged.groupBy("batch_id", "reject_reason").agg(F.count(F.lit(1)).alias("rows"))
                   .withColumn("batch_rows", F.sum("rows").over(Window.partitionBy("batch_id"))))
     return (per_reason.filter(F.col("reject_reason").isNotNull())
@@ -130,7 +131,7 @@ def clean_posted_bars(records: DataFrame, ticker_pattern: str = TICKER_PATTERN)
     Volume arrives as a floating value, so one that is not a whole number is rejected.
     """
     changed = {"ticker", "trade_date", *PRICE_COLUMNS, "volume", "dividend"}
-    flagged = _flagged(records, ticker_pattern, whole_volume=True).filter(F.col("reject_reason").isNull())
+    flagged = flag_bars(records, ticker_pattern, whole_volume=True).filter(F.col("reject_reason").isNull())
     return flagged.select(*[c for c in records.columns if c not in changed], *canonical_bar_columns())
 
 
@@ -155,8 +156,8 @@ SANITIZE_NUMERIC_SQL = "SELECT batch_id, fetched_at, period, ticker, trade_date,
 ENVELOPE_KEY = ("batch_id", "data_key", "record_no")
 
 
-def _flag_envelope_records(records: DataFrame, ticker_pattern: str) -> DataFrame:
-    return _flagged(records, ticker_pattern, whole_volume=True)
+def flag_envelope_records(records: DataFrame, ticker_pattern: str) -> DataFrame:
+    return flag_bars(records, ticker_pattern, whole_volume=True)
 
 
 def clean_envelope_bars(records: DataFrame, ticker_pattern: str = TICKER_PATTERN) -> DataFrame:
@@ -165,16 +166,19 @@ def clean_envelope_bars(records: DataFrame, ticker_pattern: str = TICKER_PATTERN
     Volume arrives as a floating value here, so a volume that is not a whole number is
     also a bad number.
     """
-    flagged = _flag_envelope_records(records, ticker_pattern)
-    return (flagged.filter(F.col("reject_reason").isNull())
-            .select(*ENVELOPE_KEY, *canonical_bar_columns("bigint"),
-                    F.coalesce("sector", F.lit("")).alias("sector"),
-                    F.coalesce("industry", F.lit("")).alias("industry")))
+    flagged = flag_envelope_records(records, ticker_pattern)
+    return flagged.filter(F.col("reject_reason").isNull()).select(*envelope_bar_columns())
+
+
+def envelope_bar_columns() -> list[Column]:
+    """Canonical form of a valid prepared envelope record."""
+    return [*map(F.col, ENVELOPE_KEY), *canonical_bar_columns("bigint"),
+            F.coalesce("sector", F.lit("")).alias("sector"), F.coalesce("industry", F.lit("")).alias("industry")]
 
 
 def rejected_envelope_bars(records: DataFrame, ticker_pattern: str = TICKER_PATTERN) -> DataFrame:
     """Quarantine of flattened envelope records that fail a check, with the first failed check."""
-    flagged = _flag_envelope_records(records, ticker_pattern)
+    flagged = flag_envelope_records(records, ticker_pattern)
     return flagged.filter(F.col("reject_reason").isNotNull()).drop(_NORM, _DATE)
 
 

@@ -315,7 +315,7 @@ _FACT_CTES = (
 )
 
 
-def _dec(x: str, p: int, s: int) -> str:
+def decimal_sql(x: str, p: int, s: int) -> str:
     return f"TRY_CAST(TRY_CAST(CASE WHEN NOT (isnan({x}) OR isinf({x})) THEN {x} END AS DECIMAL(38,4)) AS DECIMAL({p},{s}))"
 
 
@@ -325,10 +325,10 @@ def _fact_sql() -> str:
     ind = _series.INDICATOR_SQL
     facts = f"""facts AS (SELECT dt.ticker_key, CAST(year(fw.trade_date) * 10000 + month(fw.trade_date) * 100
     + day(fw.trade_date) AS INTEGER) AS date_key, tm.time_key,
-  {_dec('fw.open', 12, 4)} AS open_price, {_dec('fw.high', 12, 4)} AS high_price, {_dec('fw.low', 12, 4)} AS low_price,
-  {_dec('fw.close', 12, 4)} AS close_price, fw.volume, {_dec(ind['ma_7'], 12, 4)} AS ma_7,
-  {_dec(ind['ma_30'], 12, 4)} AS ma_30, {_dec(ind['rsi_14'], 5, 2)} AS rsi, {_dec('m.daily_return', 8, 4)} AS daily_return,
-  {_dec(ind['volatility_7'], 8, 4)} AS volatility
+  {decimal_sql('fw.open', 12, 4)} AS open_price, {decimal_sql('fw.high', 12, 4)} AS high_price, {decimal_sql('fw.low', 12, 4)} AS low_price,
+  {decimal_sql('fw.close', 12, 4)} AS close_price, fw.volume, {decimal_sql(ind['ma_7'], 12, 4)} AS ma_7,
+  {decimal_sql(ind['ma_30'], 12, 4)} AS ma_30, {decimal_sql(ind['rsi_14'], 5, 2)} AS rsi, {decimal_sql('m.daily_return', 8, 4)} AS daily_return,
+  {decimal_sql(ind['volatility_7'], 8, 4)} AS volatility
 FROM fw LEFT JOIN (SELECT * FROM bf WHERE first_copy) m
   ON m.batch_id = fw.batch_id AND m.ticker = fw.ticker AND m.trade_date = fw.trade_date AND m.open = fw.open
   AND m.high = fw.high AND m.low = fw.low AND m.close = fw.close AND m.volume = fw.volume

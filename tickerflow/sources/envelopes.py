@@ -25,6 +25,7 @@ NUMBER_FIELDS = {"Open": "open", "High": "high", "Low": "low", "Close": "close",
                  "Dividend": "dividend", "marketCap": "market_cap", "averageVolume": "average_volume",
                  "trailingPE": "trailing_pe", "forwardPE": "forward_pe"}
 OTHER_FIELDS = ("fullTimeEmployees", "previousClose", "dividendRate", "dividendYield")
+ENVELOPE_FIELDS = ("batch_id", "received_at", "requested", "period", "body")
 RECORD_COLUMNS = ("ticker", "trade_date", "open", "high", "low", "close", "volume", "dividend", "sector",
                   "industry", "currency", "market_cap", "average_volume", "trailing_pe", "forward_pe")
 
@@ -75,19 +76,28 @@ def _is_error(entry: Column) -> Column:
     return F.startswith(F.ltrim(entry), F.lit("{")) & F.array_contains(F.json_object_keys(entry), "error")
 
 
-def flatten_envelopes(envelopes: DataFrame) -> DataFrame:
-    """One typed record per element of each list under ``data``; error entries and bad bodies give none."""
-    entries = (parse_envelopes(envelopes).filter("parsed")
-               .select("batch_id", F.explode("data").alias("data_key", "entry"))
-               .filter(_is_list(F.col("entry"))))
-    records = entries.select("batch_id", "data_key",
-                             F.posexplode(F.from_json("entry", _ELEMENTS)).alias("record_no", "element"))
-    # Each element is parsed alone: one that is no object gives a record of nulls and spoils no other.
-    records = records.withColumn("r", F.from_json("element", _RECORD_SCHEMA))
+def record_columns() -> list[Column]:
+    """A record's columns, from ``r``, its fields as text."""
     typed = ([json_text(F.col(f"r.{k}")).alias(v) for k, v in TEXT_FIELDS.items()]
              + [json_number(F.col(f"r.{k}")).alias(v) for k, v in NUMBER_FIELDS.items()])
-    return (records.select("batch_id", "data_key", F.col("record_no").cast("int").alias("record_no"), *typed)
-            .select("batch_id", "data_key", "record_no", *RECORD_COLUMNS))
+    by_name = dict(zip((*TEXT_FIELDS.values(), *NUMBER_FIELDS.values()), typed))
+    return [F.col("batch_id"), F.col("data_key"), F.col("record_no").cast("int").alias("record_no"), *[by_name[c] for c in RECORD_COLUMNS]]
+
+
+def records_and_unparsed(envelopes: DataFrame) -> DataFrame:
+    """One row per element of each list under ``data``, with its fields in ``r``, and one per envelope that is not ``parsed``.
+
+    Each element is parsed alone: one that is no object gives a record of nulls and spoils no other.
+    """
+    lists = F.when(F.col("parsed"), F.map_filter("data", lambda _, entry: _is_list(entry)))
+    entries = parse_envelopes(envelopes).select(*ENVELOPE_FIELDS, "parsed", F.explode_outer(lists).alias("data_key", "entry"))
+    elements = entries.select(*ENVELOPE_FIELDS, "parsed", "data_key", F.posexplode_outer(F.from_json("entry", _ELEMENTS)).alias("record_no", "element"))
+    return elements.filter("not parsed or record_no is not null").withColumn("r", F.from_json("element", _RECORD_SCHEMA))
+
+
+def flatten_envelopes(envelopes: DataFrame) -> DataFrame:
+    """One typed record per element of each list under ``data``; error entries and bad bodies give none."""
+    return records_and_unparsed(envelopes).filter("parsed").select(*record_columns())
 
 
 FUNDAMENTALS = {"marketCap": "market_cap", "averageVolume": "average_volume", "trailingPE": "trailing_pe", "forwardPE": "forward_pe",

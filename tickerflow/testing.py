@@ -7,7 +7,7 @@ import decimal
 import math
 from collections import Counter
 
-RAW_TABLES = ("bar_fetches", "company_profiles", "extract_batches", "job_requests")
+RAW_TABLES = ("bar_fetches", "company_profiles", "extract_batches", "job_requests", "provider_responses")
 
 
 def duckdb_rows(root: str, sql: str, tables=RAW_TABLES):
