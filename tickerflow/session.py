@@ -10,13 +10,14 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC calendar dates, adaptive execution with skew
-# handling, and Arrow for the few pandas-backed steps.
+# handling, Arrow for the few pandas-backed steps, and filters that reach the quote provider.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.python.filterPushdown.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -1,11 +1,16 @@
 """A parallel quote-provider source built on the Python Data Source API.
 
 The requested tickers are split into chunks, one input partition per chunk, so
-fetches run on the executors in parallel. A fetch is retried with exponential
-back-off; a ticker that still fails, or that has no data, becomes an error row
-while the other tickers continue. The fetch itself is injected as
-``module:function`` taking ``(ticker, period, options)`` and returning an iterable
-of bar tuples; ``parquet_history_fetch`` serves bars from a Parquet history.
+fetches run on the executors in parallel. They are named by the option ``tickers``, by a
+filter on the ``ticker`` column, or both: a filter for equality or membership reaches the
+source, which then never asks the provider for other tickers. A fetch is retried with
+exponential back-off; a ticker that still fails, or that has no data, becomes an error row
+while the other tickers continue.
+
+``records`` says what to read: ``bars`` (daily bars, the default) or ``profiles``
+(company profiles). The fetch itself is injected as ``module:function`` taking
+``(ticker, period, options)`` and returning an iterable of tuples, the columns of
+``RECORDS`` without ``ticker`` and ``error``.
 """
 
 from __future__ import annotations
@@ -14,10 +19,13 @@ import importlib
 import time
 
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, In, InputPartition
 
-BAR_SCHEMA = ("ticker string, trade_date date, open double, high double, low double, close double, "
-              "volume bigint, dividend double, error string")
+RECORDS = {
+    "bars": "ticker string, trade_date date, open double, high double, low double, close double, volume bigint, dividend double, error string",
+    "profiles": "ticker string, sector string, industry string, currency string, full_time_employees bigint, market_cap bigint, average_volume bigint, "
+                "previous_close double, dividend_rate double, dividend_yield double, trailing_pe double, forward_pe double, error string",
+}
 
 
 class TickerChunk(InputPartition):
@@ -44,15 +52,31 @@ def fetch_with_retries(fetch, ticker, period, options, attempts=3, min_wait=2.0,
     return [], "no attempt made"
 
 
+def _symbols(names) -> list[str]:
+    return list(dict.fromkeys(n.strip().upper() for n in names if n and n.strip()))
+
+
 class QuoteProviderReader(DataSourceReader):
     def __init__(self, options):
         self.options = dict(options)
-        tickers = [t.strip().upper() for t in self.options.get("tickers", "").split(",") if t.strip()]
-        self.tickers = list(dict.fromkeys(tickers))
+        named = self.options.get("tickers")
+        self.tickers = None if named is None else _symbols(named.split(","))
         self.chunk = int(self.options.get("tickers_per_partition", "8"))
+        self.width = RECORDS[self.options.get("records", "bars")].count(",") + 1
+
+    def pushFilters(self, filters):
+        """Narrow the tickers to those that a filter names. Spark still applies every filter to what is read."""
+        for f in filters:
+            if isinstance(f, (EqualTo, In)) and f.attribute == ("ticker",):
+                wanted = _symbols(f.value if isinstance(f, In) else [f.value])
+                self.tickers = wanted if self.tickers is None else [t for t in self.tickers if t in wanted]
+            yield f
 
     def partitions(self):
-        return [TickerChunk(self.tickers[i:i + self.chunk]) for i in range(0, len(self.tickers), self.chunk)]
+        if self.tickers is None:
+            raise ValueError("name the tickers to fetch by the option 'tickers' or by a filter on the column 'ticker'")
+        # Spark reads a source without partitions as one that has a single unnamed one.
+        return [TickerChunk(self.tickers[i:i + self.chunk]) for i in range(0, len(self.tickers), self.chunk)] or [TickerChunk([])]
 
     def read(self, partition):
         fetch = _load_fetch(self.options["fetch"])
@@ -65,21 +89,24 @@ class QuoteProviderReader(DataSourceReader):
             if error is None and not rows:
                 error = f"No data found for ticker '{ticker}'"
             if error is not None:
-                yield (ticker, None, None, None, None, None, None, None, error)
+                yield (ticker, *[None] * (self.width - 2), error)
                 continue
             for row in rows:
                 yield (ticker, *row, None)
 
 
 class QuoteProviderSource(DataSource):
-    """``spark.read.format("quote_provider").option("tickers", ...).option("fetch", "mod:fn").load()``."""
+    """``spark.read.format("quote_provider").option("fetch", "mod:fn").load().filter("ticker in ('AAA', 'BBB')")``.
+
+    Filters reach it if ``spark.sql.python.filterPushdown.enabled`` is set, as in this library's sessions.
+    """
 
     @classmethod
     def name(cls):
         return "quote_provider"
 
     def schema(self):
-        return BAR_SCHEMA
+        return RECORDS[self.options.get("records", "bars")]
 
     def reader(self, schema):
         return QuoteProviderReader(self.options)
