@@ -92,18 +92,31 @@ RUNNING_SUMMARY_COLUMNS = ("ticker", "bars", "first_date", "last_date", "last_cl
                            "max_high", "min_low", "avg_volume")
 
 
-def running_summary(history: DataFrame) -> DataFrame:
-    """Per ticker over its whole history: bar count, first and last date, last close, first open,
+def summary_parts(history: DataFrame) -> DataFrame:
+    """Per ticker and year what its running summary needs of that year; parts of all years merge into the summary."""
+    first, last = F.min_by("open", "trade_date"), F.max_by("close", "trade_date")
+    return (history.groupBy("ticker", F.year("trade_date").alias("year"))
+            .agg(F.count(F.lit(1)).alias("bars"), F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"),
+                 last.alias("last_close"), first.alias("first_open"), F.max("high").alias("max_high"), F.min("low").alias("min_low"),
+                 F.sum(exact_volume()).alias("volume"), F.count("volume").alias("volumes")))
+
+
+def merge_summary_parts(parts: DataFrame) -> DataFrame:
+    """Running summaries from one part per ticker and year: bar count, first and last date, last close, first open,
     return between them, extremes and mean volume."""
-    last_close = F.max_by("close", "trade_date")
-    first_open = F.min_by("open", "trade_date")
-    return (history.groupBy("ticker")
-            .agg(F.count(F.lit(1)).alias("bars"), F.min("trade_date").alias("first_date"),
-                 F.max("trade_date").alias("last_date"), last_close.alias("last_close"),
+    last_close, first_open = F.max_by("last_close", "last_date"), F.min_by("first_open", "first_date")
+    return (parts.groupBy("ticker")
+            .agg(F.sum("bars").alias("bars"), F.min("first_date").alias("first_date"),
+                 F.max("last_date").alias("last_date"), last_close.alias("last_close"),
                  first_open.alias("first_open"),
                  r4(F.try_divide(last_close - first_open, first_open) * 100.0).alias("period_return"),
-                 F.max("high").alias("max_high"), F.min("low").alias("min_low"),
-                 r4(mean_volume()).alias("avg_volume")))
+                 F.max("max_high").alias("max_high"), F.min("min_low").alias("min_low"),
+                 r4(F.try_divide(F.sum("volume").cast("double"), F.sum("volumes"))).alias("avg_volume")))
+
+
+def running_summary(history: DataFrame) -> DataFrame:
+    """Per ticker the summary of its whole history."""
+    return merge_summary_parts(summary_parts(history))
 
 
 def period_memberships(history: DataFrame, as_of=None) -> DataFrame:

@@ -109,19 +109,41 @@ def read_epochs(spark: SparkSession, path: str, schema: T.StructType, leave_out:
     return (rows if leave_out is None else rows.filter(F.col("epoch") != leave_out)).drop("epoch")
 
 
+SUMMARY_PART_SCHEMA = T.StructType([
+    T.StructField("ticker", T.StringType()), T.StructField("year", T.IntegerType()), T.StructField("bars", T.LongType()),
+    T.StructField("first_date", T.DateType()), T.StructField("last_date", T.DateType()),
+    T.StructField("last_close", T.DoubleType()), T.StructField("first_open", T.DoubleType()),
+    T.StructField("max_high", T.DoubleType()), T.StructField("min_low", T.DoubleType()),
+    T.StructField("volume", T.DecimalType(38, 0)), T.StructField("volumes", T.LongType())])
+
+
 def stream_refresh_summary(spark: SparkSession, source: str, out: str, checkpoint: str,
-                           processing_time: str | None = None, max_files: int | None = None, wait: bool = True):
-    """Keep per-ticker summaries current: each micro-batch merges into a stored history and refreshes the
-    summaries of the tickers it touched, so a late bar revises its ticker's summary."""
+                           processing_time: str | None = None, max_files: int | None = None, wait: bool = True,
+                           compact_every: int | None = None):
+    """Keep per-ticker summaries current as bars arrive, late ones included.
+
+    Each micro-batch merges into a stored history. The summary is kept in parts, one per
+    ticker and year, and only the parts that hold an arrived bar are computed again, from
+    the history of those tickers and years. ``compact_every`` so many micro-batches the
+    history is compacted.
+    """
     raw = _stream(spark, source, max_files)
     store, quarantine = f"{out}/history", f"{out}/quarantine"
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         history_store.merge_increment(spark, batch, store, quarantine, str(epoch_id))
-        touched = cleaning.clean_bars(batch).select("ticker").distinct()
-        hist = history_store.read_history(spark, store).join(touched, "ticker", "left_semi")
-        periods.running_summary(hist).write.mode("overwrite").parquet(_epoch_path(f"{out}/summary", epoch_id))
+        touched = cleaning.clean_bars(batch).select("ticker", F.year("trade_date").alias("_year")).distinct().persist()
+        years = [r[0] for r in touched.select("_year").distinct().collect()]
+        hist = history_store.read_history(spark, store, history_store.touched_buckets(touched)).withColumn("_year", F.year("trade_date"))
+        # The range of dates reaches the scan; the years within it are told apart afterwards.
+        if years:
+            hist = hist.filter(F.col("trade_date").between(F.make_date(F.lit(min(years)), F.lit(1), F.lit(1)), F.make_date(F.lit(max(years)), F.lit(12), F.lit(31))))
+        parts = periods.summary_parts(hist.join(touched, ["ticker", "_year"], "left_semi"))
+        parts.select(*SUMMARY_PART_SCHEMA.fieldNames()).write.mode("overwrite").parquet(_epoch_path(f"{out}/summary", epoch_id))
+        if compact_every and (epoch_id + 1) % compact_every == 0:
+            history_store.compact(spark, store)
+        touched.unpersist()
         batch.unpersist()
 
     query = _trigger(raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
@@ -132,14 +154,12 @@ def stream_refresh_summary(spark: SparkSession, source: str, out: str, checkpoin
 
 
 def read_summary(spark: SparkSession, out: str) -> DataFrame:
-    """The current summary per ticker: its row from the newest micro-batch that refreshed it."""
-    path = f"{out}/summary"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "ticker string")
-    rows = spark.read.parquet(path)
-    cols = [c for c in periods.RUNNING_SUMMARY_COLUMNS if c != "ticker"]
-    latest = rows.groupBy("ticker").agg(F.max_by(F.struct(*cols), "epoch").alias("s"))
-    return latest.select("ticker", *[F.col(f"s.{c}").alias(c) for c in cols])
+    """The current summary per ticker: its parts from the newest micro-batch that computed each, merged."""
+    path, schema = f"{out}/summary", T.StructType([*SUMMARY_PART_SCHEMA.fields, T.StructField("epoch", T.LongType())])
+    rows = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    own = [c for c in SUMMARY_PART_SCHEMA.fieldNames() if c not in ("ticker", "year")]
+    latest = rows.groupBy("ticker", "year").agg(F.max_by(F.struct(*own), "epoch").alias("s")).select("ticker", "year", "s.*")
+    return periods.merge_summary_parts(latest)
 
 
 def stream_load(spark: SparkSession, source: str, company: DataFrame, warehouse_root: str, checkpoint: str,
@@ -171,7 +191,7 @@ def stream_load(spark: SparkSession, source: str, company: DataFrame, warehouse_
         load_dimensions(spark, clean, company, warehouse_root)
         tables = read_warehouse(spark, warehouse_root)
         touched = clean.select("ticker").distinct()
-        hist = history_store.read_history(spark, store).join(touched, "ticker", "left_semi")
+        hist = history_store.read_history(spark, store, history_store.touched_buckets(touched)).join(touched, "ticker", "left_semi")
         ind = series.add_indicators(hist.withColumn("daily_return", daily_return()), cfg=cfg)
         firsts = read_epochs(spark, key_store, FIRST_KEY_SCHEMA).join(touched, "ticker", "left_semi")
         metrics_rows = ind.select("ticker", "trade_date", "ma_7", "ma_30", "rsi_14", "daily_return", "volatility_7")
