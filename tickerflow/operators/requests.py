@@ -1,11 +1,11 @@
 """Replays of logged service requests against the canonical history.
 
 A request asks for a look-back period of some tickers as of its own date. Each
-ticker's series is numbered 1..n by trade_date, and a per-ticker calendar holds,
-for every day from its first to its last bar, how many bars lie on or before that
-day. A request's rows are then a position range ``lo..hi`` found with two
-equi-joins on (ticker, day), never by pairing the request with all of the
-ticker's bars. The calendar is bounded by tickers times days, not by bar volume.
+ticker's series is numbered 1..n by trade_date. The dates at which requests start and end
+are sorted in between its bars, where a running count tells how many bars lie on or before
+each. A request's rows are then a position range ``lo..hi`` found with two equi-joins on
+(ticker, day), never by pairing the request with all of the ticker's bars. What is sorted
+is one row per bar and per distinct date asked for, however far apart the dates lie.
 """
 
 from __future__ import annotations
@@ -40,42 +40,28 @@ def positions(history: DataFrame) -> DataFrame:
     return history.withColumn("pos", F.row_number().over(w))
 
 
-def calendar_counts(history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(bounds, calendar)``: per ticker first/last date and bar count; per (ticker, day) bars through that day."""
-    bounds = history.groupBy("ticker").agg(F.min("trade_date").alias("first_date"),
-                                           F.max("trade_date").alias("last_date"), F.count(F.lit(1)).alias("n"))
-    days = bounds.select("ticker", F.explode(F.sequence("first_date", "last_date")).alias("day"))
-    pos = positions(history).select("ticker", F.col("trade_date").alias("day"), "pos")
-    w = Window.partitionBy("ticker").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    calendar = days.join(pos, ["ticker", "day"], "left").select("ticker", "day", F.max("pos").over(w).alias("through"))
-    return bounds, calendar
-
-
-def _rows_through(df: DataFrame, calendar: DataFrame, day_col: str, out: str) -> DataFrame:
-    """Add ``out`` = number of the ticker's bars on or before ``day_col`` (needs bounds columns)."""
-    lookup = calendar.select("ticker", F.col("day").alias(day_col), F.col("through").alias("_through"))
-    joined = df.join(lookup, ["ticker", day_col], "left")
-    value = (F.when(F.col("n").isNull() | F.col(day_col).isNull(), F.lit(0))
-             .when(F.col(day_col) < F.col("first_date"), F.lit(0))
-             .when(F.col(day_col) >= F.col("last_date"), F.col("n"))
-             .otherwise(F.col("_through")))
-    return joined.withColumn(out, value.cast("long")).drop("_through")
+def bars_through(points: DataFrame, history: DataFrame) -> DataFrame:
+    """``(ticker, day, through)``: how many of the ticker's bars lie on or before each distinct point ``(ticker, day)``."""
+    asked = points.select("ticker", "day").distinct().withColumn("_bar", F.lit(0))
+    dated = history.select("ticker", F.col("trade_date").alias("day"), F.lit(1).alias("_bar")).unionByName(asked)
+    # The frame ends with the last row of the same day, so a bar of that day counts.
+    w = Window.partitionBy("ticker").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return dated.withColumn("through", F.sum("_bar").over(w)).filter("_bar = 0").drop("_bar")
 
 
 def request_ranges(req: DataFrame, history: DataFrame) -> DataFrame:
     """Add ``lo`` and ``hi``, the 1-based positions of the first and last bar a request keeps, and ``bars``."""
-    bounds, calendar = calendar_counts(history)
     months, nbars = period_months(F.col("token")), period_bars(F.col("token"))
-    with_bounds = (req.join(bounds, "ticker", "left")
-                   .withColumn("_start", F.when(months.isNotNull(), F.add_months("as_of", -months))))
-    hi = _rows_through(with_bounds, calendar, "as_of", "hi")
-    both = _rows_through(hi, calendar, "_start", "_before")
+    dated = req.withColumn("_start", F.when(months.isNotNull(), F.add_months("as_of", -months)))
+    counts = bars_through(dated.select("ticker", F.explode(F.array_compact(F.array("as_of", "_start"))).alias("day")), history)
+    count_at = lambda day, name: counts.select("ticker", F.col("day").alias(day), F.col("through").alias(name))
+    both = dated.join(count_at("as_of", "hi"), ["ticker", "as_of"], "left").join(count_at("_start", "_before"), ["ticker", "_start"], "left")
     kept = (F.when(months.isNotNull(), F.col("hi") - F.col("_before"))
             .when(nbars.isNotNull(), F.least(nbars.cast("long"), F.col("hi")))
             .otherwise(F.lit(0)))
-    return (both.withColumn("bars", F.greatest(kept, F.lit(0)).cast("long"))
+    return (both.withColumn("bars", F.coalesce(kept, F.lit(0)))
             .withColumn("lo", F.col("hi") - F.col("bars") + 1)
-            .drop("_start", "_before", "first_date", "last_date", "n"))
+            .drop("_start", "_before"))
 
 
 def request_coverage(requests: DataFrame, history: DataFrame, services=("load", "transform")) -> DataFrame:
