@@ -89,31 +89,43 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 400, centroids:
     wrongly labelled.
     """
     known = labelled.filter("lang is not null and length(text) > 0")
+    # Ranking all of a large language's texts would be one task's work. Hashes spread evenly, so the smallest ones lie below a limit
+    # that follows from the number of texts; ten standard deviations of slack leave enough of them.
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
+    enough = texts_per_language + 10 * texts_per_language**0.5 + 50
+    place = F.xxhash64("doc_id") / float(2**64) + 0.5
+    near = known.select("doc_id", "lang").join(F.broadcast(sizes), "lang").filter(place * F.col("n") <= enough)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = (known.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-           .filter(F.col("place") <= texts_per_language).select("doc_id", "lang"))
+    ids = near.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= texts_per_language).select("doc_id", "lang")
 
     def rows(batches):
         for batch in texts.blocks(batches):
             counts = _counts(texts.as_bytes(batch))
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([c.tobytes() for c in counts], pa.binary()),
-                                              pa.array([t[:BEGINNINGS[-1]] for t in texts.as_bytes(batch)], pa.binary())], ["lang", "counts", "beginning"])
+            filled = [np.flatnonzero(c).astype(np.uint16) for c in counts]
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([x.tobytes() for x in filled], pa.binary()),
+                                              pa.array([c[x].tobytes() for c, x in zip(counts, filled)], pa.binary()),
+                                              pa.array([t[:BEGINNINGS[-1]] for t in texts.as_bytes(batch)], pa.binary())], ["lang", "buckets", "counts", "beginning"])
 
     sample = known.select("doc_id", "text", "lang").join(F.broadcast(ids), ["doc_id", "lang"]).select("lang", "text")
-    learned = sample.mapInArrow(rows, "lang string, counts binary, beginning binary").toArrow()
+    learned = sample.mapInArrow(rows, "lang string, buckets binary, counts binary, beginning binary").toArrow()
     langs = np.array(learned.column("lang").to_pylist(), object)
     if not len(langs):
         return LanguageModel(np.ones(BUCKETS, np.float32), np.zeros((0, BUCKETS), np.float32), (), np.zeros((0, SIZES)))
-    counts = np.stack([np.frombuffer(c, np.float32) for c in learned.column("counts").to_pylist()])
-    idf = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1).astype(np.float32)
-    vectors = _unit(np.log1p(counts) * idf)
+    buckets = [np.frombuffer(x, np.uint16) for x in learned.column("buckets").to_pylist()]
+    values = [np.frombuffer(x, np.float32) for x in learned.column("counts").to_pylist()]
+    idf = (np.log((1 + len(langs)) / (1 + np.bincount(np.concatenate(buckets), minlength=BUCKETS))) + 1).astype(np.float32)
     beginnings = np.array(learned.column("beginning").to_pylist(), object)
     names, centres, floors = [], [], []
     for lang in sorted(set(langs)):
-        found = _clusters(vectors[langs == lang], centroids)
+        own = np.flatnonzero(langs == lang)
+        # Only one language's texts are spread out to whole vectors at a time.
+        counts = np.zeros((len(own), BUCKETS), np.float32)
+        for row, k in enumerate(own):
+            counts[row, buckets[k]] = values[k]
+        found = _clusters(_unit(np.log1p(counts) * idf), centroids)
         names += [lang] * len(found)
         centres.append(found)
-        floors += [_floors(beginnings[langs == lang].tolist(), counts[langs == lang], idf, found, floor)] * len(found)
+        floors += [_floors(beginnings[own].tolist(), counts, idf, found, floor)] * len(found)
     return LanguageModel(idf, np.concatenate(centres), tuple(names), np.array(floors))
 
 

@@ -26,6 +26,12 @@ TAG = "spdx license identifier"
 TAG_START = re.compile(r"spdx-license-identifier\s*:[ \t]*", re.I)
 LINE = re.compile(r"[^\r\n]*")
 TOKEN = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+:-]*")
+# Published license identifiers by their families: names that stand alone or with suffixes, and names that need a version since
+# they are words too. Exceptions follow ``with``.
+ALONE = "0bsd|afl|agpl|apache|bsd|bsl|cc0|cddl|cecill|curl|ecl|epl|eupl|gfdl|gpl|hpnd|icu|ijg|isc|lgpl|libpng|lppl|mit|mit-0|mpl|ms-pl|ms-rl|ncsa|ofl|osl|postgresql|sspl|unlicense|upl|wtfpl|x11|zlib"
+VERSIONED = "academic|artistic|bittorrent|blueoak|busl|cc-by|cc-by-nc|cc-by-nc-nd|cc-by-nc-sa|cc-by-nd|cc-by-sa|elastic|mulanpsl|odbl|odc-by|openssl|php|psf|python|ruby|unicode-dfs|w3c|zpl"
+IDENTIFIER = re.compile(rf"(?:{ALONE})(?:-[a-z0-9.]+)*\+?|(?:{VERSIONED})-v?[0-9][a-z0-9.-]*\+?|(?:documentref-[a-z0-9.-]+:)?licenseref-[a-z0-9.-]+")
+EXCEPTION = re.compile(r"[a-z0-9.-]+-exception(?:-[a-z0-9.]+)*|linux-syscall-note|gpl-cc-1\.0|shl-2\.[01]")
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 # Families whose terms let a text be used in a mixed corpus without further duties than naming its author.
 PERMISSIVE = ("mit", "apache", "bsd", "isc", "cc0", "cc-by-4", "cc-by-3", "unlicense", "zlib", "0bsd", "public-domain")
@@ -35,10 +41,12 @@ WORDS = bytes(c if chr(c).isalnum() and c < 128 or c >= 128 else 32 for c in tex
 def parse_expression(text: str) -> list[str] | None:
     """The expression's identifiers and operators in postfix order; null if it isn't well formed.
 
-    Words after a complete expression end it, as in a comment that goes on.
+    A word that is no published identifier ends it, as in a comment that goes on, together
+    with an operator before that word.
     """
     output, operators, operand = [], [], False
     for token in TOKEN.findall(text.lower()):
+        token = token.rstrip(".:")
         if token in PRECEDENCE:
             if not operand:
                 return None
@@ -56,7 +64,10 @@ def parse_expression(text: str) -> list[str] | None:
             while operators[-1] != "(":
                 output.append(operators.pop())
             operators.pop()
-        elif operand:
+        elif operand or not (EXCEPTION if operators[-1:] == ["with"] else IDENTIFIER).fullmatch(token):
+            if not operand and output and operators[-1] != "(":
+                operators.pop()
+                operand = True
             break
         else:
             output.append(token)
@@ -108,7 +119,7 @@ def scan_text(text: bytes, automaton) -> tuple:
     expressions = [e for e in expressions if e]
     n_notices = len(labels)
     for e in expressions:
-        labels.update(x for x in e if x not in PRECEDENCE)
+        labels.update(x for x in e if x not in PRECEDENCE and not EXCEPTION.fullmatch(x))
     permissive = all(map(is_permissive, expressions)) if expressions else all(x.startswith((*PERMISSIVE, "cc-by")) for x in labels) if labels else None
     return len(words), places, labels, permissive, 1.0 if expressions else 1 - 0.5 ** n_notices
 

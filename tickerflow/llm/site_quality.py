@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from . import texts
+from .storage import stored
 
 BUCKETS = 1 << 16
 # Standard errors by which a word's share must differ; with this many words, fewer would let chance in;
@@ -118,32 +119,36 @@ def _logit(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def _shrunk(groups: DataFrame, prior: Column, strength: float) -> Column:
-    return (F.col("good") + strength * prior) / (F.col("n") + strength)
+def _shrunk(strength: float) -> Column:
+    return (F.col("good") + strength * F.col("prior")) / (F.col("n") + strength)
 
 
-def _strength(groups: DataFrame, rate: float) -> float:
-    """How many labels the prior is worth: few if groups differ more than chance explains, by the method of moments."""
-    row = groups.agg(F.count("*").alias("k"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("nn"),
-                     F.sum(F.col("n") * (F.col("good") / F.col("n") - rate) ** 2).alias("spread")).first()
-    if not row["k"] or row["k"] < 2 or not 0 < rate < 1:
+def _strength(groups: DataFrame) -> float:
+    """How many labels the prior is worth: few if groups differ from their ``parent`` more than chance explains, by the method of moments.
+
+    ``groups`` has ``parent``, its rate as ``prior``, and each group's ``good`` of ``n`` labels.
+    """
+    chance = F.col("prior") * (1 - F.col("prior"))
+    own = groups.groupBy("parent", "prior").agg(F.count("*").alias("k"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("nn"),
+                                                F.sum(F.col("n") * (F.col("good") / F.col("n") - F.col("prior")) ** 2).alias("spread"))
+    row = own.agg(F.sum(F.col("spread") - chance * (F.col("k") - 1)).alias("excess"), F.sum(chance * (F.col("n") - F.col("nn") / F.col("n"))).alias("room")).first()
+    if not row["room"]:
         return 100.0
-    within = rate * (1 - rate)
-    between = max(0.0, (row["spread"] - (row["k"] - 1) * within) / (row["n"] - row["nn"] / row["n"]))
-    return min(1000.0, max(2.0, within / between - 1)) if between > 0 else 1000.0
+    return min(1000.0, max(2.0, row["room"] / row["excess"] - 1)) if row["excess"] > 0 else 1000.0
 
 
 def site_posteriors(labelled: DataFrame, target: str, host: str, path: str) -> tuple[DataFrame, DataFrame, float]:
     """Rates of ``target`` per host and per host and path, each shrunk toward the level above, and the rate of all."""
     counts = (labelled.filter(F.col(target).isNotNull()).groupBy(F.col(host).alias("host"), F.col(path).alias("path"))
               .agg(F.sum((F.col(target) == 1).cast("long")).alias("good"), F.count("*").alias("n")))
+    counts = stored(counts, "site-counts")
     total = counts.agg(F.sum("good").alias("good"), F.sum("n").alias("n")).first()
     rate = ((total["good"] or 0) + 1) / ((total["n"] or 0) + 2)
-    hosts = counts.groupBy("host").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
-    hosts = hosts.select("host", _shrunk(hosts, F.lit(rate), _strength(hosts, rate)).alias("host_rate"))
-    paths = counts.join(hosts, counts["host"].eqNullSafe(hosts["host"])).drop(hosts["host"])
-    paths = paths.select("host", "path", _shrunk(paths, F.col("host_rate"), _strength(counts, rate)).alias("path_rate"))
-    return hosts, paths, rate
+    hosts = counts.groupBy("host").agg(F.sum("good").alias("good"), F.sum("n").alias("n")).withColumns({"parent": F.lit(0), "prior": F.lit(rate)})
+    hosts = hosts.select("host", _shrunk(_strength(hosts)).alias("host_rate"))
+    parents = hosts.select(F.col("host").alias("parent"), F.col("host_rate").alias("prior"))
+    paths = counts.join(parents, F.col("host").eqNullSafe(F.col("parent")))
+    return hosts, paths.select("host", "path", _shrunk(_strength(paths)).alias("path_rate")), rate
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang", sample: int = 20_000) -> DataFrame:
@@ -157,11 +162,14 @@ def score_documents(docs: DataFrame, labels: DataFrame, host: str = "source", pa
     seen = docs.select("doc_id", "text", F.col(host).alias("host"), F.col(path).alias("path"))
     models = fit_text_models(seen, labels.select("doc_id", "quality", "toxic"), ("quality", "toxic"), sample)
     models = {f"{target}_odds": model for target, model in models.items()}
-    hosts, paths, rate = site_posteriors(seen.join(labels.select("doc_id", "quality"), "doc_id"), "quality", "host", "path")
-    scored = text_evidence(seen, models, ("doc_id", "host", "path"))
-    placed = (scored.join(paths.withColumnsRenamed({"host": "h", "path": "p"}), F.col("host").eqNullSafe(F.col("h")) & F.col("path").eqNullSafe(F.col("p")), "left")
-              .join(hosts.withColumnRenamed("host", "known_host"), F.col("host").eqNullSafe(F.col("known_host")), "left"))
-    site = F.coalesce("path_rate", "host_rate", F.lit(rate))
+    placed = text_evidence(seen, models, ("doc_id", "host", "path"))
+    labelled = seen.select("doc_id", "host", "path").join(labels.select("doc_id", "quality", "toxic"), "doc_id")
+    for target in ("quality", "toxic"):
+        hosts, paths, rate = site_posteriors(labelled, target, "host", "path")
+        placed = (placed.join(paths.toDF("_h", "_p", "_path_rate"), F.col("host").eqNullSafe(F.col("_h")) & F.col("path").eqNullSafe(F.col("_p")), "left").drop("_h", "_p")
+                  .join(hosts.toDF("_h", "_host_rate"), F.col("host").eqNullSafe(F.col("_h")), "left").drop("_h"))
+        site = F.coalesce("_path_rate", "_host_rate", F.lit(rate))
+        placed = placed.withColumn(f"{target}_odds", F.col(f"{target}_odds") + _logit(site) - _logit(F.lit(rate))).drop("_path_rate", "_host_rate")
     probability = lambda odds: 1 / (1 + F.exp(-F.greatest(F.least(odds, F.lit(500.0)), F.lit(-500.0))))
-    return placed.select("doc_id", probability(F.col("quality_odds") + _logit(site) - _logit(F.lit(rate))).alias("quality"),
+    return placed.select("doc_id", probability(F.col("quality_odds")).alias("quality"),
                          probability(F.col("toxic_odds")).alias("toxicity")).withColumn("kept", (F.col("quality") >= 0.5) & (F.col("toxicity") < 0.5))
