@@ -27,6 +27,9 @@ SEGMENTS = 32
 SEGMENT_BITS = 1.415
 CELL_SIZE = 1024
 PAIRS_AT_ONCE = 1 << 20
+# Fingerprints of one cell that one task compares, and of how many one is looked at to find denser cells.
+BLOCK = 1 << 14
+SAMPLED = 64
 SEED = 42
 
 
@@ -101,6 +104,21 @@ def _cell_links(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarr
     return (np.concatenate(nodes), np.concatenate(roots)) if nodes else (prints[:0], prints[:0])
 
 
+def _split_dense_cells(cells: DataFrame) -> DataFrame:
+    """``cells`` with ``part``: a cell of many fingerprints, such as those of one page template, is shared out over tasks.
+
+    Its fingerprints are dealt into blocks, and every two blocks meet in a part of their
+    own, so no pair is lost. Dense cells are recognised by a sample of fingerprints; what
+    that misses only makes a task larger.
+    """
+    seen = cells.filter(F.pmod(F.xxhash64("fingerprint"), F.lit(SAMPLED)) == 0).groupBy("choice", "cell").agg((F.count("*") * SAMPLED).alias("n"))
+    dense = stored(seen.filter(F.col("n") > BLOCK).select("choice", "cell", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "dense-cells")
+    dealt = cells.join(dense, ["choice", "cell"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    own = F.pmod(F.xxhash64(F.lit(1), "fingerprint"), F.col("blocks")).cast("int")
+    parts = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other))
+    return dealt.select("choice", "cell", "fingerprint", F.explode(parts).alias("part"))
+
+
 def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     """Links ``(a, b)`` that join the distinct ``fingerprint`` values exactly as all pairs within ``max_bits`` would."""
     masks = _cell_masks(prints.count(), max_bits)
@@ -111,20 +129,20 @@ def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     embedding = lower.bitwiseXOR(upper).bitwiseOR(F.shiftleft(lower.bitwiseAND(upper), 1))
     cells = (prints.select("fingerprint", embedding.alias("embedding"))
              .select("fingerprint", "embedding", F.posexplode(F.array(*map(F.lit, signed))).alias("choice", "mask"))
-             .select("choice", F.col("embedding").bitwiseAND(F.col("mask")).alias("cell"), "fingerprint")
-             .repartition("choice", "cell").sortWithinPartitions("choice", "cell"))
+             .select("choice", F.col("embedding").bitwiseAND(F.col("mask")).alias("cell"), "fingerprint"))
+    cells = _split_dense_cells(cells).repartition("choice", "cell", "part").sortWithinPartitions("choice", "cell", "part")
 
     def rows(batches):
         held = None
         for batch in batches:
-            now = [batch.column(k).to_numpy(zero_copy_only=False) for k in range(3)]
+            now = [batch.column(k).to_numpy(zero_copy_only=False) for k in ("choice", "cell", "part", "fingerprint")]
             held = now if held is None else [np.concatenate(x) for x in zip(held, now)]
-            edges = np.flatnonzero((held[0][1:] != held[0][:-1]) | (held[1][1:] != held[1][:-1])) + 1
+            edges = np.flatnonzero(np.any([x[1:] != x[:-1] for x in held[:3]], axis=0)) + 1
             if len(edges):
-                yield from linked(held[2][:edges[-1]], np.concatenate([[0], edges]))
+                yield from linked(held[3][:edges[-1]], np.concatenate([[0], edges]))
                 held = [x[edges[-1]:] for x in held]
         if held is not None and len(held[0]):
-            yield from linked(held[2], np.array([0, len(held[2])]))
+            yield from linked(held[3], np.array([0, len(held[3])]))
 
     def linked(values, edges):
         found = [_cell_links(values[a:b].view(np.uint64), max_bits) for a, b in zip(edges, edges[1:]) if b - a > 1]
