@@ -12,6 +12,8 @@ from tickerflow.functions.text import TICKER_PATTERN, normalize_ticker
 PROFILE_FIELDS = ("long_name", "sector", "industry", "currency", "full_time_employees", "market_cap",
                   "average_volume", "previous_close", "dividend_rate", "dividend_yield",
                   "trailing_pe", "forward_pe")
+# Tasks over which the bars of one ticker can spread when they meet its newest profile.
+SALTS = 16
 
 
 def normalized_profiles(profiles: DataFrame, ticker_pattern: str = TICKER_PATTERN) -> DataFrame:
@@ -69,13 +71,13 @@ def attach_profile_as_of(bars: DataFrame, profiles: DataFrame, ts_col: str = "fe
               .withColumn("_c_day", F.explode(F.sequence(F.to_date("valid_from"), F.to_date("valid_to"))))
               .select(F.col("ticker").alias("_c_ticker"), "_c_day", F.col("valid_to").alias("_c_to"),
                       *[F.col(c).alias(f"_c_{c}") for c in fields]))
-    newest = (intervals.filter(F.col("valid_to").isNull())
-              .select(F.col("ticker").alias("_o_ticker"), *[F.col(c).alias(f"_o_{c}") for c in fields]))
+    newest = (intervals.filter(F.col("valid_to").isNull()).withColumn("_o_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+              .select("_o_salt", F.col("ticker").alias("_o_ticker"), *[F.col(c).alias(f"_o_{c}") for c in fields]))
     ts = F.col(ts_col)
-    keyed = bars.withColumn("_day", F.to_date(ts_col))
+    keyed = bars.withColumn("_day", F.to_date(ts_col)).withColumn("_salt", F.pmod(F.xxhash64(ts_col), F.lit(SALTS)).cast("int"))
     with_closed = keyed.join(closed, (F.col("ticker") == F.col("_c_ticker")) & (F.col("_day") == F.col("_c_day"))
                              & (F.col("_c_valid_from") <= ts) & (ts < F.col("_c_to")), "left")
-    with_both = with_closed.join(newest, (F.col("ticker") == F.col("_o_ticker")) & (F.col("_o_valid_from") <= ts),
+    with_both = with_closed.join(newest, (F.col("ticker") == F.col("_o_ticker")) & (F.col("_salt") == F.col("_o_salt")) & (F.col("_o_valid_from") <= ts),
                                  "left")
     in_closed = F.col("_c_valid_from").isNotNull()
     picked = [F.when(in_closed, F.col(f"_c_{c}")).otherwise(F.col(f"_o_{c}")).alias(c) for c in fields]

@@ -20,8 +20,10 @@ from tickerflow.functions.periods import DEFAULT_PERIOD
 from tickerflow.functions.text import strip_space, utc_date
 from tickerflow.operators.history import FIRST_WRITE_COLUMNS, first_write_bars
 from tickerflow.operators.metrics import daily_return
+from tickerflow.operators.numbering import numbered
 from tickerflow.operators import series as _series
 from tickerflow.operators.series import add_indicators
+from tickerflow.session import checkpointed
 
 # Placeholders for a company without a usable profile.
 PLACEHOLDER_SECTOR = "Technology"
@@ -131,8 +133,8 @@ def dim_ticker_scd2(profiles_normalized: DataFrame) -> DataFrame:
                 .withColumn("effective_date", utc_date("fetched_at"))
                 .withColumn("end_date", F.lead("effective_date").over(wv))
                 .withColumn("is_current", F.col("end_date").isNull() & F.lead("version").over(wv).isNull()))
-    keyed = number_rows(versions.withColumnRenamed("ticker", "ticker_symbol"), ["ticker_symbol", "version"])
-    return keyed.select(*DIM_TICKER_COLUMNS)
+    keyed = numbered(checkpointed(versions.withColumnRenamed("ticker", "ticker_symbol")), ["ticker_symbol", "version"], "ticker_key")
+    return keyed.withColumn("ticker_key", F.col("ticker_key").cast("int")).select(*DIM_TICKER_COLUMNS)
 
 
 def dim_date(dates: DataFrame, column: str = "trade_date") -> DataFrame:
