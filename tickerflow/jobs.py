@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.config import TransformConfig
 from tickerflow.operators import (analytics, cleaning, company, history, metrics, nested, peers, periods,
-                                  requests, series, warehouse)
+                                  reconcile, requests, series, warehouse)
 from tickerflow.functions.numeric import r4_product
 from tickerflow.plans import dashboard, history_store, load, provider_load, quarantine, transform, versions
 from tickerflow.session import scratch_path
@@ -168,6 +168,17 @@ def enrich_bars(spark: SparkSession, root: str) -> DataFrame:
                          "trailing_pe", "forward_pe", "dividend_yield", "previous_close", "profile_fetched_at")
 
 
+def total_return_series(spark: SparkSession, root: str) -> DataFrame:
+    """Growth of one unit of every ticker, with and without reinvested dividends."""
+    return series.total_returns(Inputs(spark, root).history)
+
+
+def reconcile_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each bar that the extract envelopes delivered is in the history, and with the same values."""
+    inp = Inputs(spark, root)
+    return reconcile.reconcile_deliveries(cleaning.clean_envelope_bars(envelopes.flatten_envelopes(inp.envelopes)), inp.history)
+
+
 def history_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Runs of trading days that are missing inside a ticker's history."""
     return history.history_gaps(Inputs(spark, root).history)
@@ -422,6 +433,12 @@ def fact_prices(spark: SparkSession, root: str) -> DataFrame:
     return _facts(Inputs(spark, root))
 
 
+def warehouse_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Traded value, mean return and active tickers by sector and quarter, with subtotals."""
+    inp = Inputs(spark, root)
+    return warehouse.warehouse_rollup(_facts(inp), inp.dim_ticker, inp.dim_date)
+
+
 def new_facts(spark: SparkSession, root: str) -> DataFrame:
     """Warehouse keys that the fetches after the cutoff add to a warehouse of everything before it."""
     # A key is new exactly if its first write is.

@@ -119,6 +119,22 @@ def add_drawdown(df: DataFrame, partition_by=("ticker",), order_by=("trade_date"
     return out.withColumn("_drawdown", (F.col("_growth") - peak) / peak)
 
 
+def total_returns(history: DataFrame) -> DataFrame:
+    """Growth of one unit held since a ticker's first bar: by price alone, and with every later dividend put back in.
+
+    Values are unrounded. After a close of 0, which nothing can be divided by, the growth
+    with dividends stays null.
+    """
+    w = Window.partitionBy("ticker").orderBy("trade_date")
+    through = w.rowsBetween(Window.unboundedPreceding, 0)
+    before = F.lag("close").over(w)
+    step = F.when(F.row_number().over(w) == 1, F.lit(1.0)).otherwise(F.try_divide(F.col("close") + F.col("dividend"), before))
+    rows = history.withColumn("_step", step).withColumn("_first", F.first("close").over(through))
+    whole = F.count("_step").over(through) == F.count(F.lit(1)).over(through)
+    return rows.select("ticker", "trade_date", F.try_divide("close", "_first").alias("price_index"),
+                       F.when(whole, F.product("_step").over(through)).alias("total_return_index"))
+
+
 def add_risk(df: DataFrame, partition_by=("ticker",), order_by=("trade_date",),
              cfg: TransformConfig = TransformConfig()) -> DataFrame:
     """Repeat each series' risk figures on all of its rows; null below ``cfg.min_risk_history`` rows.
@@ -279,3 +295,9 @@ VOLATILITY_SERIES_SQL = _CHART + f"SELECT ticker, trade_date, {INDICATOR_SQL['vo
 RETURN_DIRECTION_SQL = _CHART + "SELECT ticker, trade_date, daily_return, coalesce(daily_return >= 0, true) AS positive FROM ind"
 VOLUME_SERIES_SQL = _CHART + f"""SELECT ticker, trade_date, volume, {INDICATOR_SQL['volume_ma_7']} AS volume_ma_7,
   CASE WHEN prev_close IS NULL OR close >= prev_close THEN 'up' ELSE 'down' END AS direction FROM ind"""
+
+TOTAL_RETURNS_SQL = _sql.with_ctes("""steps AS (SELECT *, row_number() OVER w AS n, first_value(close) OVER w AS first_close,
+  (close + dividend) / nullif(lag(close) OVER w, 0) AS step FROM history WINDOW w AS (PARTITION BY ticker ORDER BY trade_date))""",
+    base=(_sql.FLAGGED, _sql.CLEAN, _sql.HISTORY)) + """SELECT ticker, trade_date, close / nullif(first_close, 0) AS price_index,
+  CASE WHEN count(*) FILTER (WHERE n > 1 AND step IS NULL) OVER w = 0 THEN product(CASE WHEN n = 1 THEN 1.0 ELSE step END) OVER w END AS total_return_index
+FROM steps WINDOW w AS (PARTITION BY ticker ORDER BY trade_date)"""

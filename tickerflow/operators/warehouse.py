@@ -15,7 +15,7 @@ from pyspark.sql import Window
 
 from tickerflow.config import TransformConfig
 from tickerflow.functions import sqltext as _sql
-from tickerflow.functions.numeric import to_decimal
+from tickerflow.functions.numeric import r4, to_decimal, units
 from tickerflow.functions.periods import DEFAULT_PERIOD
 from tickerflow.functions.text import strip_space, utc_date
 from tickerflow.operators.history import FIRST_WRITE_COLUMNS, first_write_bars
@@ -251,6 +251,25 @@ def warehouse_stats(facts: DataFrame, dim_ticker_df: DataFrame) -> DataFrame:
                  F.count_distinct("date_key").alias("date_range")))
 
 
+def warehouse_rollup(facts: DataFrame, dim_ticker_df: DataFrame, dim_date_df: DataFrame) -> DataFrame:
+    """Traded value, mean return and active tickers by sector and calendar quarter, with subtotals; null stands for all.
+
+    A bar stored under several periods counts once. Facts are first summed per ticker and
+    quarter, so only those sums are copied for the subtotals.
+    """
+    once = (facts.groupBy("ticker_key", "date_key").agg(F.min(F.struct("time_key", "close_price", "volume", "daily_return")).alias("f"))
+            .select("ticker_key", "date_key", "f.*"))
+    value = (F.col("close_price") * F.col("volume").cast("decimal(20,0)")).cast("decimal(38,4)")
+    per_ticker = (once.join(dim_date_df.select("date_key", "year", "quarter"), "date_key").groupBy("ticker_key", "year", "quarter")
+                  .agg(F.count(F.lit(1)).alias("bars"), F.sum(value).alias("value"), F.sum(units("daily_return")).alias("returns"), F.count("daily_return").alias("n")))
+    rows = per_ticker.join(dim_ticker_df.select("ticker_key", "sector"), "ticker_key")
+    sector, year, quarter = F.col("sector"), F.col("year"), F.col("quarter")
+    sets = [[*who, *when] for who in ([sector], []) for when in ([year, quarter], [year], [])]
+    return (rows.groupingSets(sets, sector, year, quarter)
+            .agg(F.count_distinct("ticker_key").alias("tickers"), F.sum("bars").alias("bars"), F.sum("value").cast("decimal(38,4)").alias("traded_value"),
+                 r4(F.try_divide(F.sum("returns"), F.sum("n")) / 10000.0).alias("avg_daily_return")))
+
+
 # ---- reference statements (DuckDB) over the raw tables --------------------------------------------
 
 _CLEAN_BASE = (_sql.FLAGGED, _sql.CLEAN)
@@ -352,3 +371,9 @@ SELECT * FROM (SELECT dt.ticker_symbol AS ticker, dd.full_date AS trade_date, tm
   FROM facts f JOIN dt USING (ticker_key) JOIN dd USING (date_key) JOIN tm USING (time_key)) WHERE rank <= 100"""
 WAREHOUSE_STATS_SQL = _FACTS + """SELECT (SELECT count(*) FROM facts) AS total_records,
   (SELECT count(*) FROM dt WHERE is_current) AS unique_tickers, (SELECT count(DISTINCT date_key) FROM facts) AS date_range"""
+
+WAREHOUSE_ROLLUP_SQL = _FACTS + f""", once AS (SELECT f.*, dt.sector, f.date_key // 10000 AS year, (f.date_key // 100 % 100 + 2) // 3 AS quarter
+  FROM facts f JOIN dt USING (ticker_key) QUALIFY time_key = min(time_key) OVER (PARTITION BY f.ticker_key, f.date_key))
+SELECT sector, year, quarter, count(DISTINCT ticker_key) AS tickers, count(*) AS bars, sum(close_price * CAST(volume AS DECIMAL(20,0))) AS traded_value,
+  {_sql.r4("sum(CAST(daily_return * 10000 AS BIGINT)) / count(daily_return) / 10000.0")} AS avg_daily_return
+FROM once GROUP BY GROUPING SETS ((sector, year, quarter), (sector, year), (sector), (year, quarter), (year), ())"""
