@@ -20,7 +20,7 @@ from pyspark.sql import Window
 
 from tickerflow.config import TransformConfig
 from tickerflow.functions import sqltext as _sql
-from tickerflow.functions.numeric import exact_sample_std, exact_volume, price_units, r4, r4_product, units
+from tickerflow.functions.numeric import exact_sample_std, price_units, r4, r4_product, units
 
 INDICATOR_COLUMNS = ("ma_7", "ma_30", "volatility_7", "volatility_30", "price_change_pct",
                      "price_vs_ma7", "price_vs_ma30", "volume_ma_7", "volume_trend", "rsi_14")
@@ -47,22 +47,25 @@ def add_indicators(df: DataFrame, partition_by=("ticker",), order_by=("trade_dat
     """Add the ten rolling indicators; needs close, volume and daily_return.
 
     Rolling sums are running totals minus the total ``k`` rows earlier: exact integer
-    arithmetic with constant work per row, whatever the window length. A series
+    arithmetic with constant work per row, whatever the window length. Volumes are summed
+    in two halves of 31 bits and more, so that no total leaves 64 bits. A series
     shorter than ``cfg.min_history`` rows gets null in all ten.
     """
     w, whole = _windows(partition_by, order_by)
     cum = w.rowsBetween(Window.unboundedPreceding, 0)
     close_u = price_units("close")
-    dr_u = units("daily_return").cast("decimal(38,0)")
+    dr_u = units("daily_return")
+    dr_d = dr_u.cast("decimal(38,0)")
     delta = F.coalesce(close_u - F.lag(close_u).over(w), F.lit(0))
     totals = (df.withColumn("_delta_u", delta)
               .withColumn("_pos", F.row_number().over(w))
               .withColumn("_n_all", F.count(F.lit(1)).over(whole))
               .withColumn("_prev_close", F.lag("close").over(w))
               .withColumn("_c_close", F.sum(close_u).over(cum))
-              .withColumn("_c_vol", F.sum(exact_volume()).over(cum))
+              .withColumn("_c_vol_high", F.sum(F.shiftright("volume", 31)).over(cum))
+              .withColumn("_c_vol_low", F.sum(F.col("volume").bitwiseAND(F.lit(2**31 - 1))).over(cum))
               .withColumn("_c_r1", F.sum(dr_u).over(cum))
-              .withColumn("_c_r2", F.sum(dr_u * dr_u).over(cum))
+              .withColumn("_c_r2", F.sum(dr_d * dr_d).over(cum))
               .withColumn("_c_gain", F.sum(F.greatest(F.col("_delta_u"), F.lit(0))).over(cum))
               .withColumn("_c_loss", F.sum(F.greatest(-F.col("_delta_u"), F.lit(0))).over(cum)))
     ks, kl, kv, kr = cfg.short_window, cfg.long_window, cfg.volatility_window, cfg.rsi_window
@@ -71,7 +74,7 @@ def add_indicators(df: DataFrame, partition_by=("ticker",), order_by=("trade_dat
 
     def std(k):
         n = F.least(pos, F.lit(k))
-        s1, s2 = _rolling("_c_r1", k, w), _rolling("_c_r2", k, w)
+        s1, s2 = _rolling("_c_r1", k, w).cast("decimal(38,0)"), _rolling("_c_r2", k, w)
         num = (n.cast("decimal(38,0)") * s2 - s1 * s1).cast("double")
         return F.when(n > 1, F.sqrt(num / (n * (n - 1))) / 1e6)
 
@@ -81,7 +84,7 @@ def add_indicators(df: DataFrame, partition_by=("ticker",), order_by=("trade_dat
     vol_l = F.when(pos >= kv, std(kv))
     prev_close = F.col("_prev_close")
     change = F.try_divide(F.col("close") - prev_close, prev_close) * 100.0
-    vma = rolled("_c_vol", ks) / n_s
+    vma = (rolled("_c_vol_high", ks) * 2.0**31 + rolled("_c_vol_low", ks)) / n_s
     vtrend = F.try_divide(F.col("volume") - vma, vma) * 100.0
     gains, losses = rolled("_c_gain", kr), rolled("_c_loss", kr)
     rsi = F.when((pos >= kr) & ((gains + losses) > 0), F.lit(100.0) * gains / (gains + losses))
