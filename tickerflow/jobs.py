@@ -16,7 +16,7 @@ from tickerflow.config import TransformConfig
 from tickerflow.operators import (analytics, cleaning, company, history, metrics, nested, peers, periods,
                                   reconcile, requests, series, warehouse)
 from tickerflow.functions.numeric import r4_product
-from tickerflow.plans import dashboard, history_store, load, provider_load, quarantine, transform, versions
+from tickerflow.plans import dashboard, history_store, load, provider_load, quarantine, restate, transform, versions
 from tickerflow.session import scratch_path
 from tickerflow.sources import envelopes, jdbc, provider, sinks, tables
 from tickerflow.streaming import streams
@@ -532,6 +532,14 @@ def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return first.unionByName(second)
 
 
+def restate_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Load a fresh warehouse, then correct its first-fetched values from the newest bars and the whole history."""
+    inp = Inputs(spark, root)
+    target = scratch_path(spark, "restated-warehouse")
+    load.load_warehouse(spark, inp.clean, inp.company, target)
+    return restate.restate(spark, inp.history, target)
+
+
 def load_from_provider(spark: SparkSession, root: str) -> DataFrame:
     """A whole load of the provider's answers into a fresh warehouse: its facts with the companies they belong to."""
     fetched = provider.answered_bars(tables.read_table(spark, root, "provider_responses"))

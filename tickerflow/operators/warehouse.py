@@ -204,16 +204,37 @@ def fact_rows(written: DataFrame, dim_ticker_df: DataFrame, dim_time_df: DataFra
     return fact_measures(written.join(tickers, "ticker").join(times, "period"))
 
 
-def fact_measures(keyed: DataFrame, *more: str) -> DataFrame:
-    """Fact columns of rows that have their ``ticker_key`` and ``time_key``; ``more`` names columns to keep beside them."""
-    return keyed.select(
-        *more,
-        "ticker_key", date_key("trade_date").alias("date_key"), "time_key",
+def measure_columns() -> list[Column]:
+    """A fact's decimal measures and volume, from a bar with its indicators."""
+    return [
         to_decimal("open", 12, 4).alias("open_price"), to_decimal("high", 12, 4).alias("high_price"),
         to_decimal("low", 12, 4).alias("low_price"), to_decimal("close", 12, 4).alias("close_price"),
-        "volume", to_decimal("ma_7", 12, 4).alias("ma_7"), to_decimal("ma_30", 12, 4).alias("ma_30"),
+        F.col("volume"), to_decimal("ma_7", 12, 4).alias("ma_7"), to_decimal("ma_30", 12, 4).alias("ma_30"),
         to_decimal("rsi_14", 5, 2).alias("rsi"), to_decimal("daily_return", 8, 4).alias("daily_return"),
-        to_decimal("volatility_7", 8, 4).alias("volatility"))
+        to_decimal("volatility_7", 8, 4).alias("volatility")]
+
+
+def fact_measures(keyed: DataFrame, *more: str) -> DataFrame:
+    """Fact columns of rows that have their ``ticker_key`` and ``time_key``; ``more`` names columns to keep beside them."""
+    return keyed.select(*more, "ticker_key", date_key("trade_date").alias("date_key"), "time_key", *measure_columns())
+
+
+MEASURES = FACT_COLUMNS[len(FACT_KEY):]
+
+
+def restated_facts(facts: DataFrame, tickers: DataFrame, history: DataFrame, cfg: TransformConfig = TransformConfig()) -> DataFrame:
+    """Every fact as the newest bars and the whole history have it, with its ticker, date, and whether that ``changed`` it.
+
+    A fact without a bar in the history stays as it is. Two nulls are equal.
+    """
+    bars = add_indicators(history.withColumn("daily_return", daily_return()), cfg=cfg)
+    now = bars.select(F.col("ticker").alias("_ticker"), "trade_date", date_key("trade_date").alias("_date_key"), F.struct(*measure_columns()).alias("_now"))
+    named = facts.join(tickers.select("ticker_key", F.col("ticker_symbol").alias("ticker")), "ticker_key")
+    joined = named.join(now, (F.col("ticker") == F.col("_ticker")) & (F.col("date_key") == F.col("_date_key")), "left")
+    before = F.struct(*MEASURES)
+    date = F.coalesce("trade_date", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"))
+    return (joined.withColumn("_new", F.coalesce("_now", before)).withColumn("changed", ~before.eqNullSafe(F.col("_new")))
+            .select("ticker", date.alias("trade_date"), *FACT_KEY, "_new.*", "changed"))
 
 
 def latest_facts(facts: DataFrame, dim_ticker_df: DataFrame, dim_date_df: DataFrame, dim_time_df: DataFrame,
@@ -377,3 +398,19 @@ WAREHOUSE_ROLLUP_SQL = _FACTS + f""", once AS (SELECT f.*, dt.sector, f.date_key
 SELECT sector, year, quarter, count(DISTINCT ticker_key) AS tickers, count(*) AS bars, sum(close_price * CAST(volume AS DECIMAL(20,0))) AS traded_value,
   {_sql.r4("sum(CAST(daily_return * 10000 AS BIGINT)) / count(daily_return) / 10000.0")} AS avg_daily_return
 FROM once GROUP BY GROUPING SETS ((sector, year, quarter), (sector, year), (sector), (year, quarter), (year), ())"""
+
+
+def _restated_sql() -> str:
+    ind, dec = _series.INDICATOR_SQL, decimal_sql
+    names = ", ".join(MEASURES)
+    return _FACTS + f""", {_sql.HISTORY}, hb AS (SELECT *, {_sql.r4('coalesce((close - open) / nullif(open, 0) * 100.0, 0.0)')} AS daily_return FROM history),
+{_series.indicator_cte("hi", "hb")}, now AS (SELECT ticker, trade_date, {dec('open', 12, 4)} AS open_price, {dec('high', 12, 4)} AS high_price,
+  {dec('low', 12, 4)} AS low_price, {dec('close', 12, 4)} AS close_price, volume, {dec(ind['ma_7'], 12, 4)} AS ma_7, {dec(ind['ma_30'], 12, 4)} AS ma_30,
+  {dec(ind['rsi_14'], 5, 2)} AS rsi, {dec('daily_return', 8, 4)} AS daily_return, {dec(ind['volatility_7'], 8, 4)} AS volatility FROM hi)
+SELECT n.ticker, n.trade_date, tm.period, {', '.join(f'n.{m}' for m in MEASURES)},
+  {' OR '.join(f'n.{m} IS DISTINCT FROM f.{m}' for m in MEASURES)} AS changed
+FROM facts f JOIN dt USING (ticker_key) JOIN tm USING (time_key) JOIN now n ON n.ticker = dt.ticker_symbol
+  AND f.date_key = year(n.trade_date) * 10000 + month(n.trade_date) * 100 + day(n.trade_date)"""
+
+
+RESTATED_FACTS_SQL = _restated_sql()
