@@ -1,18 +1,22 @@
-"""Secret, license and site scores against brute-force versions and hand-derived values, on made-up rows."""
+"""Scans, scores and token checksums against brute-force versions and hand-derived values, on made-up rows."""
 
 from __future__ import annotations
 
 import base64
 import math
+import os
 import random
 import re
 import string
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tickerflow.llm import license_scan, secret_scan, site_quality
+from tickerflow.llm import license_scan, packing, quality_rules, secret_scan, site_quality
 
 KNOWN = {"assign": r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", "access": r"AKIA[A-Z0-9]+", "hex": r"[0-9a-f]+"}
 
@@ -79,6 +83,29 @@ def test_license_phrases_match_brute_force(spark):
         assert r.base_labels == ",".join(sorted({license_scan.BASE[p] for _, p in places}))
 
 
+def test_symbols_and_verdict_of_the_quality_rules(spark):
+    prose = "the cat sat on a mat and it was warm by the fire while rain fell over the old town for most of that long and quiet night of early spring".split()
+    good = " ".join(prose + ["then"] + prose[::-1])
+    texts = [good, good + " " + "#*$%&|<>" * 40, "short"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_symbols, r.base_failed, r.kept) for r in quality_rules.judge_quality(table).collect()}
+    assert got == {0: (0, False, True), 1: (320, False, False), 2: (0, True, False)}
+
+
+def test_checksums_of_packed_pieces(spark):
+    file = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    rng = random.Random(10)
+    texts = ["It's <b>fine</b>, naïve 漢字!", "", None, " ".join("".join(rng.choices(string.ascii_letters, k=5)) for _ in range(1500))]
+    whole = Tokenizer.from_file(file)
+    want = {}
+    for k, text in enumerate(texts):
+        ids = [*whole.encode(text or "", add_special_tokens=False).ids, 0]
+        for piece, start in enumerate(range(0, len(ids), 2048)):
+            want[k, piece] = zlib.crc32(np.array(ids[start:start + 2048], "<u4").tobytes())
+    got = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), file).collect()
+    assert {(r.doc_id, r.piece): r.ids_crc32 for r in got} == want and len(want) > len(texts)
+
+
 def test_path_rates_shrink_toward_their_host(spark):
     # Two hosts with opposite records, each the same on both of its paths.
     rows = [(host, path, int(k % 10 < good)) for host, good in (("a", 9), ("b", 1)) for path in "pq" for k in range(100)]
