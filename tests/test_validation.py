@@ -6,7 +6,6 @@ import datetime as dt
 import json
 import math
 
-from pyspark.sql import types as T
 
 from tickerflow.operators import cleaning
 from tickerflow.operators.nested import sanitize_nested

@@ -74,11 +74,6 @@ def exact_volume(volume: Column | str = "volume") -> Column:
     return _c(volume).cast("decimal(38,0)")
 
 
-def exact_mean(unit_sum: Column, n: Column, places: int = 4) -> Column:
-    """Mean of values given as an integer sum of units: ``sum / n / 10**places``."""
-    return unit_sum / n / float(10 ** places)
-
-
 def exact_variance_numerator(n: Column, s1: Column, s2: Column) -> Column:
     """``n * sum(x^2) - sum(x)^2`` over integer units, computed exactly in decimal(38,0)."""
     return (n.cast("decimal(38,0)") * s2 - s1 * s1).cast("double")
