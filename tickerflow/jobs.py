@@ -9,7 +9,7 @@ what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.config import TransformConfig
@@ -58,6 +58,11 @@ class Inputs:
     def history(self) -> DataFrame:
         return self._get("history", lambda: history.daily_history(self.clean))
 
+    @property
+    def latest_date(self) -> Column:
+        """The latest trade date, read from the valid fetches without grouping them into a history."""
+        return periods.latest_trade_date(self.clean)
+
     @property
     def company(self) -> DataFrame:
         return self._get("company", lambda: company.company_latest(self.profiles))
@@ -294,19 +299,21 @@ def transform_history(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_period(spark: SparkSession, root: str) -> DataFrame:
     """Bars of the default one-month look-back ending at the latest trade date."""
-    return periods.filter_period(Inputs(spark, root).history, "1mo")
+    inp = Inputs(spark, root)
+    return periods.filter_period(inp.history, "1mo", inp.latest_date)
 
 
 def period_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker summary over the default one-month look-back."""
-    rows = periods.filter_period(Inputs(spark, root).history, "1mo").withColumn("daily_return", metrics.daily_return())
+    inp = Inputs(spark, root)
+    rows = periods.filter_period(inp.history, "1mo", inp.latest_date).withColumn("daily_return", metrics.daily_return())
     return periods.period_summary(rows)
 
 
 def period_summary_all(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker summaries for every period token, as of the latest trade date."""
-    rows = Inputs(spark, root).history.withColumn("daily_return", metrics.daily_return())
-    return periods.period_summary_all(rows)
+    inp = Inputs(spark, root)
+    return periods.period_summary_all(inp.history.withColumn("daily_return", metrics.daily_return()), inp.latest_date)
 
 
 def first_last_bar(spark: SparkSession, root: str) -> DataFrame:
@@ -446,9 +453,12 @@ def new_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Each ticker's newest 100 stored facts with indicators."""
+    """Each ticker's newest 100 stored facts with indicators, computed only for the series that hold them."""
     inp = Inputs(spark, root)
-    return warehouse.latest_facts(_facts(inp), inp.dim_ticker, inp.dim_date, inp.dim_time)
+    needed = warehouse.series_of_latest_facts(inp.first_writes, inp.dim_time).alias("n")
+    rows = inp.clean.alias("c").join(needed, F.expr("c.ticker = n.ticker and c.batch_id <=> n.batch_id"), "left_semi")
+    facts = warehouse.fact_rows(warehouse.first_written_rows(rows), inp.dim_ticker, inp.dim_time)
+    return warehouse.latest_facts(facts, inp.dim_ticker, inp.dim_date, inp.dim_time)
 
 
 def warehouse_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -607,7 +617,7 @@ def provider_source(spark: SparkSession, root: str) -> DataFrame:
 def dashboard_tables(spark: SparkSession, root: str) -> DataFrame:
     """Build all nine dashboard panels for every ticker over one month; rows per panel."""
     inp = Inputs(spark, root)
-    cut = periods.filter_period(inp.history, "1mo")
+    cut = periods.filter_period(inp.history, "1mo", inp.latest_date)
     enriched = transform.transform_history(cut, inp.company, run_ts=transform.NEWEST_FETCH)
     tables = dashboard.dashboard_tables(enriched)
     counts = [(name, tables[name].count()) for name in dashboard.PANELS]

@@ -35,17 +35,24 @@ def select_tickers(rows: DataFrame, tickers=None) -> DataFrame:
     return rows.filter(F.col("ticker").isin(*{t.strip().upper() for t in tickers if t}))
 
 
-def filter_period(history: DataFrame, period: str | None = "1mo", as_of: dt.date | str | None = None) -> DataFrame:
+def _end(history: DataFrame, as_of: dt.date | str | Column | None) -> Column:
+    if isinstance(as_of, Column):
+        return as_of
+    return F.lit(as_of).cast("date") if as_of is not None else latest_trade_date(history)
+
+
+def filter_period(history: DataFrame, period: str | None = "1mo", as_of: dt.date | str | Column | None = None) -> DataFrame:
     """Rows of each ticker inside a look-back period ending at ``as_of`` (default: latest date).
 
     Month tokens keep dates after ``as_of`` minus that many calendar months (end of
     month clamped); ``1d`` and ``5d`` keep each ticker's last 1 or 5 rows, planned as a
-    per-ticker top-k. Any other period keeps nothing.
+    per-ticker top-k. Any other period keeps nothing. For a history made from fetches, pass
+    ``latest_trade_date(fetches)``: the same date, without grouping the fetches for it.
     """
     token = resolve_period(period)
     if token is None:
         return history.filter(F.lit(False))
-    end = F.lit(as_of).cast("date") if as_of is not None else latest_trade_date(history)
+    end = _end(history, as_of)
     rows = history.filter(F.col("trade_date") <= end)
     if token in PERIOD_MONTHS:
         return rows.filter(F.col("trade_date") > F.add_months(end, -PERIOD_MONTHS[token]))
@@ -54,12 +61,15 @@ def filter_period(history: DataFrame, period: str | None = "1mo", as_of: dt.date
             .filter(F.col("_rank") <= PERIOD_BARS[token]).drop("_rank"))
 
 
+def _exact_std(n: Column, total: Column, squares: Column, scale: float) -> Column:
+    """Sample standard deviation of ``n`` numbers from their sum and sum of squares, over ``scale``; null for one."""
+    return F.when(n > 1, F.sqrt(exact_variance_numerator(n, total, squares) / (n * (n - 1))) / scale)
+
+
 def exact_std_agg(x_units: Column, scale: float) -> Column:
     """Sample standard deviation of ``x_units / scale`` as an aggregate; null for one row."""
     xd = x_units.cast("decimal(38,0)")
-    n = F.count(x_units)
-    num = exact_variance_numerator(n, F.sum(xd), F.sum(xd * xd))
-    return F.when(n > 1, F.sqrt(num / (n * (n - 1))) / scale)
+    return _exact_std(F.count(x_units), F.sum(xd), F.sum(xd * xd), scale)
 
 
 def mean_volume() -> Column:
@@ -120,8 +130,8 @@ def running_summary(history: DataFrame) -> DataFrame:
 
 
 def period_memberships(history: DataFrame, as_of=None) -> DataFrame:
-    """Each row tagged with every period token that keeps it, one output row per (row, token)."""
-    end = F.lit(as_of).cast("date") if as_of is not None else latest_trade_date(history)
+    """Each row with ``periods``, the tokens of all periods that keep it; rows that none keeps are left out."""
+    end = _end(history, as_of)
     newest_first = Window.partitionBy("ticker").orderBy(F.col("trade_date").desc())
     rows = history.filter(F.col("trade_date") <= end).withColumn("_rank", F.row_number().over(newest_first))
     tags = []
@@ -131,12 +141,29 @@ def period_memberships(history: DataFrame, as_of=None) -> DataFrame:
         else:
             keep = F.col("_rank") <= PERIOD_BARS[token]
         tags.append(F.when(keep, F.lit(token)))
-    return rows.withColumn("period", F.explode(F.array_compact(F.array(*tags)))).drop("_rank")
+    return rows.withColumn("periods", F.array_compact(F.array(*tags))).drop("_rank").filter(F.size("periods") > 0)
 
 
 def period_summary_all(history_with_returns: DataFrame, as_of=None) -> DataFrame:
-    """Period summaries for every period token at once, per (ticker, period)."""
-    return period_summary(period_memberships(history_with_returns, as_of), keys=("ticker", "period"))
+    """Period summaries for every period token at once, per (ticker, period).
+
+    Bars that belong to the same periods are summed first. A ticker has at most a handful
+    of such groups, and only these are copied to each of their periods and merged.
+    """
+    x = units("daily_return").cast("decimal(38,0)")
+    first, last = F.min("first"), F.max("last")
+    groups = (period_memberships(history_with_returns, as_of).groupBy("ticker", "periods")
+              .agg(F.min(F.struct("trade_date", "open")).alias("first"), F.max(F.struct("trade_date", "close")).alias("last"),
+                   F.max("high").alias("high"), F.min("low").alias("low"), F.sum(exact_volume()).alias("volume"), F.count("volume").alias("volumes"),
+                   F.sum(x).alias("r1"), F.sum(x * x).alias("r2"), F.count("daily_return").alias("n"), F.count(F.lit(1)).alias("bars")))
+    merged = (groups.withColumn("period", F.explode("periods")).groupBy("ticker", "period")
+              .agg(last["close"].alias("close"), first["open"].alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+                   *[F.sum(c).alias(c) for c in ("volume", "volumes", "r1", "r2", "n", "bars")]))
+    ret = r4(F.try_divide(F.col("close") - F.col("open"), F.col("open")) * 100.0)
+    return merged.select("ticker", "period", r4("close").alias("last_close"), ret.alias("period_return"),
+                         F.when(ret >= 0, "up").otherwise("down").alias("direction"), r4("high").alias("max_high"), r4("low").alias("min_low"),
+                         r4(F.try_divide(F.col("volume").cast("double"), F.col("volumes"))).alias("avg_volume"),
+                         r4(_exact_std(F.col("n"), F.col("r1"), F.col("r2"), 1e4)).alias("return_volatility"), "bars")
 
 
 # ---- reference statements (DuckDB) over the raw tables --------------------------------------------

@@ -237,6 +237,13 @@ def restated_facts(facts: DataFrame, tickers: DataFrame, history: DataFrame, cfg
             .select("ticker", date.alias("trade_date"), *FACT_KEY, "_new.*", "changed"))
 
 
+def series_of_latest_facts(first_writes: DataFrame, dim_time_df: DataFrame, limit: int = 100) -> DataFrame:
+    """``(batch_id, ticker)`` of the series that hold each ticker's newest ``limit`` facts; only these need indicators."""
+    newest = Window.partitionBy("ticker").orderBy(F.col("trade_date").desc(), F.col("time_key").asc())
+    return (first_writes.select("ticker", "trade_date", "period", "batch_id").join(dim_time_df.select("period", "time_key"), "period")
+            .withColumn("_rank", F.row_number().over(newest)).filter(F.col("_rank") <= limit).select("batch_id", "ticker").distinct())
+
+
 def latest_facts(facts: DataFrame, dim_ticker_df: DataFrame, dim_date_df: DataFrame, dim_time_df: DataFrame,
                  tickers=None, limit: int = 100) -> DataFrame:
     """Each ticker's newest ``limit`` facts, newest first, decimals as doubles.
