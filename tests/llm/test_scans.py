@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickerflow.llm import license_scan, packing, quality_rules, secret_scan, site_quality
+from tickerflow.llm import decontamination, license_scan, packing, quality_rules, secret_scan, site_quality
 
 KNOWN = {"assign": r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", "access": r"AKIA[A-Z0-9]+", "hex": r"[0-9a-f]+"}
 
@@ -124,3 +124,44 @@ def test_toxicity_follows_the_site(spark):
     labels = docs.select("doc_id", F.lit(1).alias("quality"), F.expr("int(source = 'bad' and doc_id % 10 > 1)").alias("toxic"))
     got = {r.source: r.toxicity for r in site_quality.score_documents(docs, labels).join(docs, "doc_id").collect()}
     assert got["bad"] == pytest.approx(0.8, abs=0.05) and got["good"] < 0.05
+
+
+def best_alignment(item, words):
+    """The textbook table of local alignments, as a share of the item's own score."""
+    above, best = [0] * (len(words) + 1), 0
+    for a in item:
+        row = [0]
+        for k, b in enumerate(words):
+            row.append(max(0, above[k] + (2 if a == b else -1), above[k + 1] - 1, row[k] - 1))
+        above, best = row, max(best, *row)
+    return best / (2 * len(item))
+
+
+def test_leaks_match_brute_force(spark):
+    rng = random.Random(8)
+    write = lambda n: ["w%d" % rng.randrange(3000) for _ in range(n)]
+    items = [write(rng.randint(12, 60)) for _ in range(12)] + [["w1", "w2"]]
+    texts = []
+    for k in range(80):
+        copy = list(items[k % 12])
+        for _ in range(k % 7 * len(copy) // 24):
+            at = rng.randrange(len(copy))
+            copy[at:at + 1] = rng.choice([[], write(1), write(2)])
+        # Every fourth text holds no item.
+        texts.append(write(rng.randint(0, 80)) + (copy if k % 4 else []) + write(rng.randint(0, 80)))
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string")
+    want = {(d, i): score for d, t in enumerate(texts) for i, item in enumerate(items[:12]) if (score := best_alignment(item, t)) >= 0.5}
+    got = {(r.doc_id, r.item_id): r.score for r in decontamination.find_leaks(docs, bench).collect()}
+    assert len(want) >= 50 and got == want
+
+
+def test_clean_texts_of_other_languages_are_kept(spark):
+    words = ["il gatto dorme sotto tavolo e non vuole uscire per giocare con loro perché fuori piove",
+             "кошка спит под столом потому что на улице идёт дождь и дует ветер",
+             "kot śpi pod stołem i nie chce wyjść bo na dworze pada deszcz",
+             "xkcd qwpo zmxn vbnq wert yuip lkjh gfdz mnbv poiq rtyu fghj"]
+    rng = random.Random(3)
+    rows = [(k, " ".join(rng.choices(own.split(), k=100))) for k, own in enumerate(words)]
+    got = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.base_failed, r.kept) for r in got] == [(False, True), (False, True), (False, True), (False, False)]

@@ -150,8 +150,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, ra
     of six, that chance alone would put at a given place with a probability of at most
     ``2 ** -rare_bits``, judged by how frequent its words are in all of ``docs``. A
     passage is therefore no less a seed for having been copied often. ``score`` is 1 for
-    a whole copy; pairs below ``min_score`` are left out. Null and wordless texts match
-    nothing. Repeated rows of ``docs`` give repeated results, as do repeated items.
+    a whole copy; pairs below ``min_score`` are left out. Items of one or two words, and
+    items without a run that is rare enough, are never found: documents hold such words by
+    chance. Null and wordless texts match nothing. Repeated rows of ``docs`` give repeated results, as do repeated items.
 
     The test items are handed to every task, in blocks of at most ``ITEM_BYTES`` of
     text; each block is one pass over ``docs``.

@@ -8,14 +8,25 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
-# Frequent function words of English, French, German and Spanish.
+# Frequent function words of English, French, German and Spanish, then of Italian, Portuguese, Dutch, Swedish, Danish
+# and Norwegian, Polish, Turkish and Indonesian.
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "is", "that", "it", "for", "was", "with", "on", "a",
     "le", "la", "les", "de", "des", "et", "un", "une", "est", "que", "qui",
     "der", "die", "das", "und", "den", "zu", "von", "ist", "nicht", "mit", "ein", "eine",
     "el", "los", "las", "en", "y", "del", "por", "no", "su", "se",
+    "il", "che", "di", "per", "non", "sono", "della",
+    "os", "as", "do", "da", "em", "não", "uma", "para", "com",
+    "het", "een", "van", "niet", "dat", "zijn", "voor",
+    "och", "att", "det", "som", "av", "på",
+    "og", "er", "til", "ikke", "af",
+    "nie", "się", "na", "jest", "że",
+    "ve", "bir", "bu", "için",
+    "yang", "dan", "ini", "dengan",
 )
-# Measure, least and greatest value that pass; null is no limit.
+# Texts with more bytes per character are in other scripts, to which no stop word belongs.
+LATIN_BYTES = 1.5
+# Measure, least and greatest value that pass; null is no limit, and a null measure passes.
 RULES = (
     ("mean_word_chars", 2.0, 14.0),
     ("symbol_ratio", None, 0.25),
@@ -49,7 +60,8 @@ def measure_quality(docs: DataFrame) -> DataFrame:
     ``n_words``, ``word_chars`` (characters in words), ``n_symbols``, ``n_dup_lines``
     (lines with a word that equal an earlier line), ``n_repeat_words`` (words in
     three-word windows that the text holds at least twice) and the ratios in ``RULES``. A
-    null, empty or wordless text measures 0 throughout.
+    null, empty or wordless text measures 0 throughout. ``stop_word_ratio`` is null for
+    texts in other than Latin script.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     words = F.filter(F.split(text, SPACE, -1), lambda w: w != "")
@@ -67,14 +79,14 @@ def measure_quality(docs: DataFrame) -> DataFrame:
                           "n_lines": count(F.size("_lines")), "n_dup_lines": count(F.size("_lines") - F.size(F.array_distinct("_lines"))),
                           "n_repeat_words": count(_repeat_words(F.col("_grams"))), "n_stop_words": count(stop_words)})
             .withColumns({"mean_word_chars": ratio(F.col("word_chars"), F.col("n_words")), "symbol_ratio": ratio(F.col("n_symbols"), F.col("word_chars")),
-                          "stop_word_ratio": ratio(F.col("n_stop_words"), F.col("n_words")), "dup_line_ratio": ratio(F.col("n_dup_lines"), F.col("n_lines"))})
+                          "stop_word_ratio": F.when(F.octet_length(text) <= LATIN_BYTES * F.length(text), ratio(F.col("n_stop_words"), F.col("n_words"))), "dup_line_ratio": ratio(F.col("n_dup_lines"), F.col("n_lines"))})
             .drop("_words", "_lines", "_grams"))
 
 
 def compile_rules(rules=RULES) -> Column:
     """One condition that holds for the rows which pass every rule of the table."""
     limits = [F.col(name) >= least for name, least, _ in rules if least is not None] + [F.col(name) <= most for name, _, most in rules if most is not None]
-    return reduce(Column.__and__, limits, F.lit(True))
+    return reduce(Column.__and__, [F.coalesce(limit, F.lit(True)) for limit in limits], F.lit(True))
 
 
 def judge_quality(docs: DataFrame, rules=RULES) -> DataFrame:
