@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickerflow.llm import decontamination, license_scan, packing, quality_rules, secret_scan, site_quality
+from tickerflow.llm import decontamination, license_scan, packing, quality_rules, queries, secret_scan, site_quality
 
 KNOWN = {"assign": r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", "access": r"AKIA[A-Z0-9]+", "hex": r"[0-9a-f]+"}
 
@@ -48,6 +48,15 @@ def test_secrets_match_brute_force(spark):
         assert got[k] == brute_secrets(text), text
 
 
+def test_secrets_are_counted_by_kind_in_any_order(spark, scratch):
+    # Credentials made up for the test.
+    digest, access, password = "0123456789abcdef" * 2, "AKIA" + "Q7" * 9, "password=abcdef"
+    texts = [f"{digest} {password} {access}", f"{access} {access}", f"{password} {digest} {digest}", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: (r.n_assign, r.n_access, r.n_hex) for r in queries.secrets(spark, scratch).collect()}
+    assert got == {0: (1, 1, 1), 1: (0, 2, 0), 2: (1, 0, 2), 3: (0, 0, 0)}
+
+
 def test_an_embedded_image_takes_linear_time(spark):
     # Half a megabyte of made-up bytes; anything quadratic in it would take hours.
     image = base64.b64encode(random.Random(1).randbytes(400_000)).decode()

@@ -67,7 +67,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def secrets(spark: SparkSession, root: str) -> DataFrame:
     """Where each document holds credentials."""
     found = secret_scan.find_secrets(table(spark, root, "documents", "doc_id", "text"))
-    counts = [F.size(F.filter("known", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(secret_scan.KNOWN)]
+    # One parameter only: Spark would pass the position of a span as a second one.
+    count = lambda k: F.size(F.filter("known", lambda x: x["kind"] == k)).cast("long")
+    counts = [count(k).alias(f"n_{kind}") for k, kind in enumerate(secret_scan.KNOWN)]
     return found.select("doc_id", *counts, F.sha2(secret_scan.span_text("known"), 256).alias("base_sha256"), secret_scan.span_text("spans").alias("spans"))
 
 
