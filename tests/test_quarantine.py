@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from tickerflow import testing
@@ -22,6 +24,12 @@ def test_bars_split_in_one_pass(spark, odd_root, scratch):
     assert sum(split.counts.values()) == raw.count() and min(split.counts.values()) > 0
 
 
+def test_split_is_one_table(spark, odd_root, scratch):
+    """A folder for each kind would make every task sort all of its rows before it writes them."""
+    quarantine.split_bars(tables.bar_fetches(spark, odd_root), f"{scratch}/bars")
+    assert not [p for p in Path(scratch, "bars").iterdir() if p.is_dir()]
+
+
 def test_envelopes_split_in_one_pass(spark, small_root, scratch):
     whole = tables.extract_batches(spark, small_root).filter("batch_id < '8'")
     # A made-up envelope cut off on its way.

@@ -23,13 +23,13 @@ class Split(NamedTuple):
 def write_split(rows: DataFrame, fails: Column, kept: list[Column], rejected: list[Column], folder: str) -> Split:
     """Write each row once under ``folder``: as ``kept`` columns, or where ``fails`` holds as ``rejected`` columns.
 
-    The two kinds lie in folders of their own, ``failed=false`` and ``failed=true``. They
-    are counted while they are written.
+    Both kinds lie in one table, whose column ``failed`` tells them apart: a folder for each
+    would make every task sort all of its rows first. They are counted while they are written.
     """
     seen = Observation("split")
     parts = rows.select(F.when(~fails, F.struct(*kept)).alias("kept"), F.when(fails, F.struct(*rejected)).alias("rejected"), fails.alias("failed"))
     counted = parts.observe(seen, F.count_if(~F.col("failed")).alias("kept"), F.count_if("failed").alias("rejected"))
-    counted.write.partitionBy("failed").parquet(folder)
+    counted.write.parquet(folder)
     table = rows.sparkSession.read.schema(parts.schema).parquet(folder)
     return Split(table.filter("not failed").select("kept.*"), table.filter("failed").select("rejected.*"), seen.get)
 
