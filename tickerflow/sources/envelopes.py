@@ -55,13 +55,22 @@ def json_text(text: Column) -> Column:
     return F.when(text.isin(*(_MARK + token for token in ("NaN", "Infinity", "-Infinity"))), F.substring(text, 2, 9)).otherwise(text)
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a column that each row computes once.
+
+    Spark copies the expression of a plain column into every use and filter of it, so a
+    text would be parsed again for each field. It doesn't copy generated columns.
+    """
+    return F.explode(F.array(value))
+
+
 def parse_envelopes(envelopes: DataFrame) -> DataFrame:
     """One row per distinct envelope with ``data`` (map of ticker -> raw entry text) and ``parsed``."""
     distinct = envelopes.dropDuplicates(["batch_id"])
     marked = F.regexp_replace("body", _BARE_TOKEN, _MARKED)
     # As the one element of a list, a body with anything after its closing brace doesn't parse.
     parsed = F.from_json(F.concat(F.lit("["), marked, F.lit("]")), _BODY_SCHEMA)
-    return (distinct.withColumn("_p", parsed)
+    return (distinct.withColumn("_p", computed_once(parsed))
             .withColumn("parsed", F.coalesce((F.size("_p") == 1) & F.get("_p", F.lit(0)).isNotNull(), F.lit(False)))
             .withColumn("data", F.when(F.col("parsed"), F.get("_p", F.lit(0))["data"]))
             .drop("_p"))
@@ -92,7 +101,7 @@ def records_and_unparsed(envelopes: DataFrame) -> DataFrame:
     lists = F.when(F.col("parsed"), F.map_filter("data", lambda _, entry: _is_list(entry)))
     entries = parse_envelopes(envelopes).select(*ENVELOPE_FIELDS, "parsed", F.explode_outer(lists).alias("data_key", "entry"))
     elements = entries.select(*ENVELOPE_FIELDS, "parsed", "data_key", F.posexplode_outer(F.from_json("entry", _ELEMENTS)).alias("record_no", "element"))
-    return elements.filter("not parsed or record_no is not null").withColumn("r", F.from_json("element", _RECORD_SCHEMA))
+    return elements.filter("not parsed or record_no is not null").withColumn("r", computed_once(F.from_json("element", _RECORD_SCHEMA)))
 
 
 def flatten_envelopes(envelopes: DataFrame) -> DataFrame:
@@ -108,8 +117,8 @@ _POSTED_SCHEMA = T.ArrayType(T.StructType([T.StructField("raw_data", T.StringTyp
 def _with_posted_list(bodies: DataFrame) -> DataFrame:
     """``bodies`` with ``posted``: the text of the body's ``raw_data`` list; null if it has none or does not parse."""
     parsed = F.from_json(F.concat(F.lit("["), F.regexp_replace("body", _BARE_TOKEN, _MARKED), F.lit("]")), _POSTED_SCHEMA)
-    posted = F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0))["raw_data"])
-    return bodies.withColumn("posted", F.when(_is_list(posted), posted))
+    posted = F.when(F.size("_parsed") == 1, F.get("_parsed", F.lit(0))["raw_data"])
+    return bodies.withColumn("_parsed", computed_once(parsed)).withColumn("posted", F.when(_is_list(posted), posted)).drop("_parsed")
 
 
 def read_raw_data(bodies: DataFrame) -> DataFrame:
@@ -119,7 +128,7 @@ def read_raw_data(bodies: DataFrame) -> DataFrame:
     a record of nulls. Bodies without such a list give none; see ``unreadable_bodies``.
     """
     records = (_with_posted_list(bodies).select("batch_id", F.posexplode(F.from_json("posted", _ELEMENTS)).alias("record_no", "element"))
-               .select("batch_id", "record_no", F.from_json("element", _RECORD_SCHEMA).alias("r")))
+               .select("batch_id", "record_no", computed_once(F.from_json("element", _RECORD_SCHEMA)).alias("r")))
     numbers = {k: v for k, v in NUMBER_FIELDS.items() if k not in FUNDAMENTALS} | FUNDAMENTALS
     return records.select("batch_id", "record_no", *[json_text(F.col(f"r.{k}")).alias(v) for k, v in TEXT_FIELDS.items()],
                           *[json_number(F.col(f"r.{k}")).alias(v) for k, v in numbers.items()])
