@@ -65,8 +65,12 @@ def computed_once(value: Column) -> Column:
 
 
 def parse_envelopes(envelopes: DataFrame) -> DataFrame:
-    """One row per distinct envelope with ``data`` (map of ticker -> raw entry text) and ``parsed``."""
-    distinct = envelopes.dropDuplicates(["batch_id"])
+    """One row per distinct envelope with ``data`` (map of ticker -> raw entry text) and ``parsed``.
+
+    Envelopes are dealt out by their id first, so that the bodies a task sorts to find the
+    copies are those of one shuffle partition, however large the task's share of the file was.
+    """
+    distinct = envelopes.repartition("batch_id").dropDuplicates(["batch_id"])
     marked = F.regexp_replace("body", _BARE_TOKEN, _MARKED)
     # As the one element of a list, a body with anything after its closing brace doesn't parse.
     parsed = F.from_json(F.concat(F.lit("["), marked, F.lit("]")), _BODY_SCHEMA)
@@ -154,18 +158,13 @@ def extract_errors(envelopes: DataFrame) -> DataFrame:
     env = parse_envelopes(envelopes).withColumn(
         "req", F.array_distinct(F.filter(F.transform(F.split("requested", ","), lambda x: strip_space(x)),
                                          lambda x: x != "")))
-    requested = env.select("batch_id", "parsed", "data", F.explode("req").alias("ticker"))
-    requested_errors = (requested
-                        .withColumn("entry", F.when(F.col("parsed"), F.try_element_at(F.col("data"), F.col("ticker"))))
-                        .filter(~F.col("parsed") | F.col("entry").isNull() | _is_error(F.col("entry")))
-                        .select("batch_id", "ticker",
-                                F.when(F.col("entry").isNotNull(),
-                                       F.get_json_object("entry", "$.error")).alias("error")))
-    extra = (env.filter("parsed")
-             .select("batch_id", "req", F.explode("data").alias("ticker", "entry"))
-             .filter(_is_error(F.col("entry")) & ~F.array_contains(F.col("req"), F.col("ticker")))
-             .select("batch_id", "ticker", F.get_json_object("entry", "$.error").alias("error")))
-    return requested_errors.unionByName(extra)
+    # The entries to report are picked inside the envelope, so that no row carries its whole body along.
+    asked = F.filter(F.transform("req", lambda t: F.struct(t.alias("ticker"), F.try_element_at("data", t).alias("entry"))),
+                     lambda e: ~F.col("parsed") | e["entry"].isNull() | _is_error(e["entry"]))
+    unasked = F.transform(F.map_entries(F.map_filter("data", lambda t, entry: _is_error(entry) & ~F.array_contains("req", t))),
+                          lambda e: F.struct(e["key"].alias("ticker"), e["value"].alias("entry")))
+    reported = env.select("batch_id", F.explode(F.when(F.col("parsed"), F.concat(asked, unasked)).otherwise(asked)).alias("e"))
+    return reported.select("batch_id", "e.ticker", F.get_json_object("e.entry", "$.error").alias("error"))
 
 
 def envelope_data_nested(envelopes: DataFrame) -> DataFrame:
