@@ -69,20 +69,20 @@ class Inputs:
 
     @property
     def first_writes(self) -> DataFrame:
-        """First valid fetch per (ticker, trade_date, period); dimensions derive from it."""
+        """First valid fetch per (ticker, trade_date, period)."""
         return self._get("first_writes", lambda: history.first_write_bars(self.clean))
 
     @property
     def dim_ticker(self) -> DataFrame:
-        return self._get("dim_ticker", lambda: warehouse.dim_ticker(self.first_writes, self.company))
+        return self._get("dim_ticker", lambda: warehouse.dim_ticker(self.clean, self.company))
 
     @property
     def dim_date(self) -> DataFrame:
-        return self._get("dim_date", lambda: warehouse.dim_date(self.first_writes))
+        return self._get("dim_date", lambda: warehouse.dim_date(self.clean))
 
     @property
     def dim_time(self) -> DataFrame:
-        return self._get("dim_time", lambda: warehouse.dim_time(self.first_writes))
+        return self._get("dim_time", lambda: warehouse.dim_time(self.clean))
 
     @property
     def metric_rows(self) -> DataFrame:

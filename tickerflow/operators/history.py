@@ -2,9 +2,10 @@
 
 The raw fetch table repeats bars many times (re-deliveries, backfills, a scheduler
 re-fetching the same month). Every view here is a ``groupBy`` on the bar key with
-``max``/``min`` of an ordering struct, which Spark runs as a partial aggregate
-before the shuffle: repeats collapse map-side, and a hot ticker is spread over its
-trading days instead of landing in one task.
+``max``/``min`` of an ordering struct. Spark sorts the rows for that, so they are
+dealt out by the bar key first: a task then sorts one shuffle partition, once, and not
+also its whole share of the file. A hot ticker is spread over its trading days instead
+of landing in one task.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ def _version_struct(*more: str):
 
 def daily_history(clean: DataFrame) -> DataFrame:
     """One bar per (ticker, trade_date): the most recently fetched valid version."""
-    return (clean.groupBy("ticker", "trade_date")
+    return (clean.repartition("ticker", "trade_date").groupBy("ticker", "trade_date")
             .agg(F.max(_version_struct()).alias("v"))
             .select("ticker", "trade_date", "v.open", "v.high", "v.low", "v.close", "v.volume",
                     "v.dividend", "v.fetched_at"))
@@ -42,7 +43,7 @@ def first_write_bars(clean: DataFrame, carried: str | None = None) -> DataFrame:
     """
     more = [carried] if carried else []
     keyed = clean.withColumn("period", F.coalesce(F.col("period"), F.lit(DEFAULT_PERIOD)))
-    return (keyed.groupBy("ticker", "trade_date", "period")
+    return (keyed.repartition("ticker", "trade_date", "period").groupBy("ticker", "trade_date", "period")
             .agg(F.min(_version_struct(*more)).alias("v"))
             .select("ticker", "trade_date", "period", "v.open", "v.high", "v.low", "v.close",
                     "v.volume", "v.dividend", "v.batch_id", "v.fetched_at", *[f"v.{c}" for c in more]))
