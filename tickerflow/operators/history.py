@@ -77,7 +77,7 @@ def scheduler_coverage(clean: DataFrame, tickers, period: str = DEFAULT_PERIOD)
     """
     values = ("open", "high", "low", "close", "volume")
     scoped = clean.filter(F.col("ticker").isin(*tickers) & (F.col("period") == period))
-    reduced = (scoped.groupBy("ticker", "trade_date", "batch_id", *values)
+    reduced = (scoped.repartition("ticker", "trade_date").groupBy("ticker", "trade_date", "batch_id", *values)
                .agg(F.count("*").alias("n"),
                     F.min("fetched_at").alias("first_fetched_at"),
                     F.max("fetched_at").alias("last_fetched_at")))
