@@ -53,10 +53,10 @@ def bar_revisions(clean: DataFrame) -> DataFrame:
     """Bars whose values changed between fetches: first-stored values against the latest.
 
     Two aggregation levels avoid a distinct-count expansion: first per distinct value
-    tuple, then per bar.
+    tuple, then per bar. Both find the rows dealt out by the bar.
     """
     values = ("open", "high", "low", "close", "volume")
-    per_version = (clean.groupBy("ticker", "trade_date", *values)
+    per_version = (clean.repartition("ticker", "trade_date").groupBy("ticker", "trade_date", *values)
                    .agg(F.count("*").alias("n"),
                         F.min(_version_struct()).alias("first"),
                         F.max(_version_struct()).alias("last")))
