@@ -14,7 +14,7 @@ from tickerflow.plans import history_store, load
 from tickerflow.sources import envelopes, provider, tables
 from tickerflow.streaming import streams
 
-from helpers import RAW_SCHEMA
+from helpers import RAW_SCHEMA, empty_profiles
 
 
 def _rows(df):
@@ -183,3 +183,13 @@ def test_stream_load_survives_a_stop_between_keys_and_facts(spark, small_root, s
             streams.stream_load(spark, landing, comp, wh, ck)
     streams.stream_load(spark, landing, comp, wh, ck)
     assert load.read_warehouse(spark, wh)["fact_stock_prices"].count() == _first_writes(spark, raw)
+
+
+def test_streaming_load_validates_each_micro_batch_once(spark, scratch, monkeypatch):
+    _made_up_fetches(spark).write.parquet(f"{scratch}/landing")
+    validated = []
+    validate = cleaning.clean_bars
+    monkeypatch.setattr(cleaning, "clean_bars", lambda raw: validated.append(raw) or validate(raw))
+    streams.stream_load(spark, f"{scratch}/landing", empty_profiles(spark), f"{scratch}/wh", f"{scratch}/checkpoint")
+    assert len(validated) == 1
+    assert load.read_warehouse(spark, f"{scratch}/wh")["fact_stock_prices"].count() == 20

@@ -14,6 +14,7 @@ TRADE_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-
 
 # Leading or trailing white space, tabs and line breaks included.
 OUTER_SPACE = r"^\s+|\s+$"
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def _c(c: Column | str) -> Column:
@@ -26,8 +27,11 @@ def strip_space(c: Column | str) -> Column:
 
 
 def normalize_ticker(c: Column | str) -> Column:
-    """Trim white space and upper-case a symbol as the caller spelled it."""
-    return F.upper(strip_space(c))
+    """Trim white space and upper-case a symbol as the caller spelled it.
+
+    Every fetched bar passes here, so the characters are listed: a pattern takes longer.
+    """
+    return F.upper(F.trim(_c(c), F.lit(WHITE_SPACE)))
 
 
 def is_valid_ticker(normalized: Column | str) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerflow.operators import cleaning, history
-from tickerflow.session import path_exists
+from tickerflow.session import checkpointed, path_exists
 from tickerflow.sources.storage import append, read_or_empty
 
 # One bucket's history should fit a few tasks. The number holds for the life of a store.
@@ -51,7 +51,7 @@ def touched_buckets(rows: DataFrame) -> list[int]:
 
 def best_versions(clean: DataFrame) -> DataFrame:
     """The greatest version of each (ticker, trade_date) among valid rows, with its batch and period."""
-    return (clean.groupBy("ticker", "trade_date").agg(F.max(_version()).alias("v"))
+    return (clean.repartition("ticker", "trade_date").groupBy("ticker", "trade_date").agg(F.max(_version()).alias("v"))
             .select("ticker", "trade_date", "v.*")
             .withColumn("bucket", bucket_of()))
 
@@ -71,21 +71,22 @@ def stored_versions(spark: SparkSession, store: str, buckets: list[int] | None =
 
 
 def _append(rows: DataFrame, folder: str) -> None:
-    append(rows.select(*STORE_SCHEMA.fieldNames()).repartition("bucket"), folder, partition_by=["bucket"])
+    append(rows.select(*STORE_SCHEMA.fieldNames()).hint("rebalance", "bucket"), folder, partition_by=["bucket"])
 
 
 def merge_increment(spark: SparkSession, raw_increment: DataFrame, store: str, quarantine: str,
-                    increment_id: str) -> None:
+                    increment_id: str, clean: DataFrame | None = None) -> None:
     """Merge one increment of raw fetches into the store; quarantine its invalid rows.
 
     Rejects go to ``quarantine/increment=<id>``, replaced when the same increment is
-    applied again, so a retried increment leaves one copy.
+    applied again, so a retried increment leaves one copy. ``clean`` are the increment's valid
+    rows, where a caller has stored them already. The best version of each bar is stored before
+    it meets the history, so that the fetches are validated and grouped once.
     """
     rejects = cleaning.rejected_bars(raw_increment)
     rejects.write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/increment={increment_id}")
-    clean = cleaning.clean_bars(raw_increment)
-    candidates = best_versions(clean)
-    stored = stored_versions(spark, store, touched_buckets(clean))
+    candidates = checkpointed(best_versions(cleaning.clean_bars(raw_increment) if clean is None else clean))
+    stored = stored_versions(spark, store, touched_buckets(candidates))
     touched = stored.join(candidates.select(*KEY), list(KEY), "left_semi")
     current = touched.groupBy(*KEY).agg(F.max(_version()).alias("_cur"))
     winners = (candidates.join(current, list(KEY), "left")
@@ -99,12 +100,12 @@ def compact(spark: SparkSession, store: str) -> None:
     number = int(current.rsplit("-", 1)[1]) + 1
     resolved = stored_versions(spark, store).groupBy(*KEY).agg(F.max(_version()).alias("v")).select(*KEY, "v.*")
     # A run that stopped half-way left files in this folder, but no mark that it is complete.
-    resolved.select(*STORE_SCHEMA.fieldNames()).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{store.rstrip('/')}/generation-{number}")
+    resolved.select(*STORE_SCHEMA.fieldNames()).hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{store.rstrip('/')}/generation-{number}")
 
 
 def read_history(spark: SparkSession, store: str, buckets: list[int] | None = None) -> DataFrame:
     """The stored history resolved to one bar per (ticker, trade_date), as ``daily_history`` shapes it."""
     stored = stored_versions(spark, store, buckets)
-    return (stored.groupBy("ticker", "trade_date").agg(F.max(_version()).alias("v"))
+    return (stored.repartition("ticker", "trade_date").groupBy("ticker", "trade_date").agg(F.max(_version()).alias("v"))
             .select("ticker", "trade_date", "v.open", "v.high", "v.low", "v.close", "v.volume", "v.dividend",
                     "v.fetched_at"))

@@ -19,7 +19,7 @@ from tickerflow.operators import cleaning, history, periods, series, warehouse
 from tickerflow.operators.metrics import daily_return
 from tickerflow.plans import history_store
 from tickerflow.plans.load import load_dimensions, read_warehouse, table_path
-from tickerflow.session import is_file, path_exists
+from tickerflow.session import checkpointed, is_file, path_exists
 from tickerflow.sources import envelopes
 from tickerflow.sources.storage import append
 
@@ -131,9 +131,9 @@ def stream_refresh_summary(spark: SparkSession, source: str, out: str, checkpoin
     store, quarantine = f"{out}/history", f"{out}/quarantine"
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        history_store.merge_increment(spark, batch, store, quarantine, str(epoch_id))
-        touched = cleaning.clean_bars(batch).select("ticker", F.year("trade_date").alias("_year")).distinct().persist()
+        clean = checkpointed(cleaning.clean_bars(batch))
+        history_store.merge_increment(spark, batch, store, quarantine, str(epoch_id), clean)
+        touched = clean.select("ticker", F.year("trade_date").alias("_year")).distinct().persist()
         years = [r[0] for r in touched.select("_year").distinct().collect()]
         hist = history_store.read_history(spark, store, history_store.touched_buckets(touched)).withColumn("_year", F.year("trade_date"))
         # The range of dates reaches the scan; the years within it are told apart afterwards.
@@ -144,7 +144,6 @@ def stream_refresh_summary(spark: SparkSession, source: str, out: str, checkpoin
         if compact_every and (epoch_id + 1) % compact_every == 0:
             history_store.compact(spark, store)
         touched.unpersist()
-        batch.unpersist()
 
     query = _trigger(raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
                      processing_time).start()
@@ -172,7 +171,8 @@ def stream_load(spark: SparkSession, source: str, company: DataFrame, warehouse_
     wins), and appends new dimension members. Facts are then written for the stored
     keys of the tickers it touched that have no fact yet: prices from the key's first
     arrival, indicators from the ticker's full stored series (null while that has fewer
-    than ``cfg.min_history`` bars). A micro-batch that failed half-way is replayed
+    than ``cfg.min_history`` bars). The valid fetches are stored first, so that no later step
+    validates them again. A micro-batch that failed half-way is replayed
     without regard to the keys it had stored itself, so it loses nothing. The key store has one row per
     (ticker, trade_date, period), not one per fetch.
     """
@@ -181,16 +181,15 @@ def stream_load(spark: SparkSession, source: str, company: DataFrame, warehouse_
     key_store = f"{warehouse_root}/_first_keys"
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        history_store.merge_increment(spark, batch, store, quarantine, str(epoch_id))
-        clean = cleaning.clean_bars(batch)
+        clean = checkpointed(cleaning.clean_bars(batch))
+        history_store.merge_increment(spark, batch, store, quarantine, str(epoch_id), clean)
         stored_keys = read_epochs(spark, key_store, FIRST_KEY_SCHEMA, leave_out=epoch_id)
         arriving = warehouse.new_facts(history.first_write_bars(clean), stored_keys)
         arriving.select(*FIRST_KEY_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
             _epoch_path(key_store, epoch_id))
         load_dimensions(spark, clean, company, warehouse_root)
         tables = read_warehouse(spark, warehouse_root)
-        touched = clean.select("ticker").distinct()
+        touched = checkpointed(clean.select("ticker").distinct())
         hist = history_store.read_history(spark, store, history_store.touched_buckets(touched)).join(touched, "ticker", "left_semi")
         ind = series.add_indicators(hist.withColumn("daily_return", daily_return()), cfg=cfg)
         firsts = read_epochs(spark, key_store, FIRST_KEY_SCHEMA).join(touched, "ticker", "left_semi")
@@ -200,7 +199,6 @@ def stream_load(spark: SparkSession, source: str, company: DataFrame, warehouse_
         fresh = warehouse.new_facts(facts, tables["fact_stock_prices"], key=warehouse.FACT_KEY)
         append(fresh.withColumn("year", (F.col("date_key") / 10000).cast("int")),
                table_path(warehouse_root, "fact_stock_prices"), partition_by=["year"])
-        batch.unpersist()
 
     query = _trigger(raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
                      processing_time).start()
