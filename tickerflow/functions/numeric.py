@@ -56,7 +56,8 @@ RETURN_UNITS, PRICE_UNITS = 1e13, 1e22
 
 
 def _bounded_units(c: Column | str, places: int, most: float) -> Column:
-    return F.round(F.greatest(F.least(_c(c) * float(10 ** places), F.lit(most)), F.lit(-most)))
+    # ``round`` takes a double apart as decimal text; no count lies half-way between two units, so ``rint`` gives the same.
+    return F.rint(F.greatest(F.least(_c(c) * float(10 ** places), F.lit(most)), F.lit(-most)))
 
 
 def units(c: Column | str, places: int = 4) -> Column:
@@ -80,6 +81,29 @@ def price_halves(c: Column | str, places: int = 4) -> tuple[Column, Column]:
     return high, (u - high * 2.0**HALF_BITS).cast("long")
 
 
+# A return below 2**SMALL_BITS units squares to less than the unit of the high half below.
+SMALL_BITS = 22
+# Over so many small returns, ``n * sum(x^2)`` fits 64 bits.
+SMALL_ROWS = 700
+
+
+def square_halves(u: Column) -> tuple[Column, Column]:
+    """The square of a return in ``units`` as two longs, ``high * 2**(2 * SMALL_BITS) + low``; ``high`` is 0 for a small one."""
+    mask = F.lit(2**SMALL_BITS - 1)
+    top, rest = F.shiftright(F.abs(u), SMALL_BITS), F.abs(u).bitwiseAND(mask)
+    cross = top * rest * 2
+    return top * top + F.shiftright(cross, SMALL_BITS), F.shiftleft(cross.bitwiseAND(mask), SMALL_BITS) + rest * rest
+
+
+def variance_numerator(n: Column, s1: Column, high: Column, low: Column, most: int | None = None) -> Column:
+    """``n * sum(x^2) - sum(x)^2`` exactly, from the summed ``square_halves``; in 64 bits where at most ``most`` returns are all small."""
+    wide = [c.cast("decimal(38,0)") for c in (s1, high, low)]
+    exact = exact_variance_numerator(n, wide[0], wide[1] * F.lit(2**(2 * SMALL_BITS)) + wide[2])
+    if most is None or most > SMALL_ROWS:
+        return exact
+    return F.when(high == 0, (n * low - s1 * s1).cast("double")).otherwise(exact)
+
+
 def exact_volume(volume: Column | str = "volume") -> Column:
     """A volume to be summed: totals can leave 64 bits."""
     return _c(volume).cast("decimal(38,0)")

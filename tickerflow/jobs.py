@@ -245,10 +245,7 @@ def volume_direction(spark: SparkSession, root: str) -> DataFrame:
 def risk_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker drawdown, Sharpe ratio, 5% value at risk, skewness and kurtosis."""
     base = Inputs(spark, root).history.withColumn("daily_return", metrics.daily_return())
-    risk = series.add_risk(base)
-    return (risk.groupBy("ticker")
-            .agg(F.count(F.lit(1)).alias("bars"),
-                 *[F.first(c).alias(c) for c in series.RISK_COLUMNS]))
+    return series.risk_figures(base)
 
 
 def approx_value_at_risk(spark: SparkSession, root: str) -> DataFrame:

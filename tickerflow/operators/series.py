@@ -20,7 +20,7 @@ from pyspark.sql import Window
 
 from tickerflow.config import TransformConfig
 from tickerflow.functions import sqltext as _sql
-from tickerflow.functions.numeric import HALF_BITS, exact_sample_std, exact_variance_numerator, price_halves, r4, r4_product, units
+from tickerflow.functions.numeric import HALF_BITS, price_halves, r4, r4_product, square_halves, units, variance_numerator
 
 INDICATOR_COLUMNS = ("ma_7", "ma_30", "volatility_7", "volatility_30", "price_change_pct",
                      "price_vs_ma7", "price_vs_ma30", "volume_ma_7", "volume_trend", "rsi_14")
@@ -46,16 +46,29 @@ def add_indicators(df: DataFrame, partition_by=("ticker",), order_by=("trade_dat
                    cfg: TransformConfig = TransformConfig(), keep_previous_close: bool = False) -> DataFrame:
     """Add the ten rolling indicators; needs close, volume and daily_return.
 
-    Rolling sums are running totals minus the total ``k`` rows earlier: exact integer
-    arithmetic with constant work per row, whatever the window length. Prices and volumes
-    are summed in two halves, so that no total leaves 64 bits. A series shorter than
-    ``cfg.min_history`` rows gets null in all ten.
+    A series shorter than ``cfg.min_history`` rows gets null in all ten.
 
     The JVM compiles only methods of limited length and interprets longer ones. The
     indicators are therefore rounded after a last window, which counts the series' rows,
     and not in the projection that computes them.
     """
-    w, whole = _windows(partition_by, order_by)
+    _, whole = _windows(partition_by, order_by)
+    sel = [F.col(c) for c in df.columns]
+    if keep_previous_close:
+        sel.append(F.col("_prev_close").alias("previous_bar_close"))
+    counted = indicator_values(df, partition_by, order_by, cfg).withColumn("_n_all", F.count(F.lit(1)).over(whole))
+    return counted.select(*sel, *[F.when(F.col("_n_all") >= cfg.min_history, r4(c)).alias(c) for c in INDICATOR_COLUMNS])
+
+
+def indicator_values(df: DataFrame, partition_by=("ticker",), order_by=("trade_date",),
+                     cfg: TransformConfig = TransformConfig()) -> DataFrame:
+    """``df`` with the ten indicators, not rounded and for series of any length, and the ``_prev_close``.
+
+    Rolling sums are running totals minus the total ``k`` rows earlier: exact integer
+    arithmetic with constant work per row, whatever the window length. Prices, volumes and
+    squared returns are summed in two halves, so that no total leaves 64 bits.
+    """
+    w, _ = _windows(partition_by, order_by)
     cum = w.rowsBetween(Window.unboundedPreceding, 0)
     ks, kl, kv, kr = cfg.short_window, cfg.long_window, cfg.volatility_window, cfg.rsi_window
     close_high, close_low = price_halves("close")
@@ -66,45 +79,41 @@ def add_indicators(df: DataFrame, partition_by=("ticker",), order_by=("trade_dat
         "_up_low": F.coalesce(F.col("_close_low") - F.lag("_close_low").over(w), F.lit(0))})
     # The low half is less than one unit of the high half, which therefore decides the sign unless it is 0.
     rises = (F.col("_up_high") > 0) | ((F.col("_up_high") == 0) & (F.col("_up_low") > 0))
-    r_d = F.col("_r").cast("decimal(38,0)")
+    square_high, square_low = square_halves(F.col("_r"))
     summed = {"_close_high": F.col("_close_high"), "_close_low": F.col("_close_low"),
               "_volume_high": F.shiftright("volume", HALF_BITS), "_volume_low": F.col("volume").bitwiseAND(F.lit(2**HALF_BITS - 1)),
-              "_r1": F.col("_r"), "_r2": r_d * r_d,
+              "_r1": F.col("_r"), "_r2_high": square_high, "_r2_low": square_low,
               **{f"_gain_{half}": F.when(rises, F.col(f"_up_{half}")).otherwise(0) for half in ("high", "low")},
               **{f"_loss_{half}": F.when(rises, 0).otherwise(-F.col(f"_up_{half}")) for half in ("high", "low")}}
-    totals = moves.withColumns(summed).withColumns({c: F.sum(c).over(cum) for c in summed})
-    spans = {"_close": (ks, kl), "_volume": (ks,), "_gain": (kr,), "_loss": (kr,)}
+    change = F.try_divide(F.col("close") - F.col("_prev_close"), F.col("_prev_close")) * 100.0
+    totals = moves.withColumns({**summed, "price_change_pct": change}).withColumns({c: F.sum(c).over(cum) for c in summed})
+    spans = {"_close": (ks, kl), "_volume": (ks,), "_gain": (kr,), "_loss": (kr,), "_r2": (ks, kv)}
     rolled = [(f"{c}_{half}", f"{c}_{k}_{half}", k) for c, lengths in spans.items() for k in lengths for half in ("high", "low")]
-    rolled += [(c, f"{c}_{k}", k) for c in ("_r1", "_r2") for k in (ks, kv)]
+    rolled += [("_r1", f"_r1_{k}", k) for k in (ks, kv)]
     sums = totals.withColumns({name: F.col(c) - F.coalesce(F.lag(c, k).over(w), F.lit(0)) for c, name, k in rolled})
 
     pos = F.col("_pos")
     n_s = F.least(pos, F.lit(ks))
 
     def spread(k):
-        return exact_variance_numerator(F.least(pos, F.lit(k)), F.col(f"_r1_{k}").cast("decimal(38,0)"), F.col(f"_r2_{k}"))
+        return variance_numerator(F.least(pos, F.lit(k)), F.col(f"_r1_{k}"), F.col(f"_r2_{k}_high"), F.col(f"_r2_{k}_low"), most=k)
 
     def std(k):
         n = F.least(pos, F.lit(k))
         return F.when(n > 1, F.sqrt(F.col(f"_spread_{k}") / (n * (n - 1))) / 1e6)
 
-    close, prev_close = F.col("close"), F.col("_prev_close")
+    close = F.col("close")
     gains, losses = F.col("_gains"), F.col("_losses")
     means = sums.withColumns({f"_spread_{k}": spread(k) for k in (ks, kv)}).withColumns({
         "ma_7": _whole(f"_close_{ks}") / n_s / 10000.0, "ma_30": F.when(pos >= kl, _whole(f"_close_{kl}") / F.lit(kl) / 10000.0),
         "volume_ma_7": _whole(f"_volume_{ks}") / n_s, "_gains": _whole(f"_gain_{kr}"), "_losses": _whole(f"_loss_{kr}")})
     exact = means.withColumns({
         "volatility_7": std(ks), "volatility_30": F.when(pos >= kv, std(kv)),
-        "price_change_pct": F.try_divide(close - prev_close, prev_close) * 100.0,
         "price_vs_ma7": F.try_divide(close - F.col("ma_7"), F.col("ma_7")) * 100.0,
         "price_vs_ma30": F.try_divide(close - F.col("ma_30"), F.col("ma_30")) * 100.0,
         "volume_trend": F.try_divide(F.col("volume") - F.col("volume_ma_7"), F.col("volume_ma_7")) * 100.0,
         "rsi_14": F.when((pos >= kr) & ((gains + losses) > 0), F.lit(100.0) * gains / (gains + losses))})
-    sel = [F.col(c) for c in df.columns]
-    if keep_previous_close:
-        sel.append(prev_close.alias("previous_bar_close"))
-    counted = exact.select(*df.columns, "_prev_close", *INDICATOR_COLUMNS, F.count(F.lit(1)).over(whole).alias("_n_all"))
-    return counted.select(*sel, *[F.when(F.col("_n_all") >= cfg.min_history, r4(c)).alias(c) for c in INDICATOR_COLUMNS])
+    return exact.select(*df.columns, "_prev_close", *INDICATOR_COLUMNS)
 
 
 def add_drawdown(df: DataFrame, partition_by=("ticker",), order_by=("trade_date",)) -> DataFrame:
@@ -139,45 +148,47 @@ def total_returns(history: DataFrame) -> DataFrame:
 
 def add_risk(df: DataFrame, partition_by=("ticker",), order_by=("trade_date",),
              cfg: TransformConfig = TransformConfig()) -> DataFrame:
-    """Repeat each series' risk figures on all of its rows; null below ``cfg.min_risk_history`` rows.
+    """Repeat each series' ``risk_figures`` on all of its rows. ``df`` is read twice: hand over a stored table."""
+    return df.join(risk_figures(df, partition_by, order_by, cfg).drop("bars"), list(partition_by), "left").select(*df.columns, *RISK_COLUMNS)
+
+
+def risk_figures(df: DataFrame, partition_by=("ticker",), order_by=("trade_date",),
+                 cfg: TransformConfig = TransformConfig()) -> DataFrame:
+    """One row per series with its number of ``bars`` and its risk figures; null below ``cfg.min_risk_history`` rows.
 
     max drawdown, Sharpe ratio (no risk-free rate), value at risk as the linearly
     interpolated quantile of r, and bias-corrected skewness and excess kurtosis.
-    A constant series has Sharpe, skewness and kurtosis 0.
+    A constant series has Sharpe, skewness and kurtosis 0. Only returns and the columns of
+    the order are shuffled and sorted, and only a series' returns are ever listed.
     """
-    _, whole = _windows(partition_by, order_by)
-    by_r = Window.partitionBy(*partition_by).orderBy("_r_u")
-    base = add_drawdown(df, partition_by, order_by)
-    base = base.withColumn("_r_u", units("daily_return")).withColumn("_r_pos", F.row_number().over(by_r) - 1)
-    n = F.count(F.lit(1)).over(whole)
-    r_u = F.col("_r_u")
-    std_r, num = exact_sample_std(r_u, whole, 1e6)
-    mean_r = F.sum(r_u.cast("decimal(38,0)")).over(whole).cast("double") / n / 1e6
-    sharpe = F.when(num == 0, F.lit(0.0)).otherwise(mean_r / std_r * math.sqrt(cfg.periods_per_year))
-    # Linear interpolation at 0-based position q * (n - 1), done in integers: q is num / den.
+    falls = add_drawdown(df.select(*partition_by, *order_by, "daily_return"), partition_by, order_by)
+    r_u = units("daily_return")
+    high, low = square_halves(F.col("_r_u"))
+    r = F.col("_r_u") / 1e6
+    sums = (falls.select(*partition_by, "_drawdown", r_u.alias("_r_u")).groupBy(*partition_by)
+            .agg(F.count(F.lit(1)).alias("bars"), F.min("_drawdown").alias("_deepest"), F.sum("_r_u").alias("_s1"), F.sum(high).alias("_high"),
+                 F.sum(low).alias("_low"), F.skewness(r).alias("_g1"), F.kurtosis(r).alias("_g2"), F.sort_array(F.collect_list("_r_u")).alias("_sorted")))
+    n, num, g1, g2 = (F.col(c) for c in ("bars", "_num", "_g1", "_g2"))
+    rows = sums.withColumn("_num", variance_numerator(n, F.col("_s1"), F.col("_high"), F.col("_low")))
+    std_r = F.when(n > 1, F.sqrt(num / (n * (n - 1))) / 1e6)
+    sharpe = F.when(num == 0, F.lit(0.0)).otherwise(F.col("_s1") / n / 1e6 / std_r * math.sqrt(cfg.periods_per_year))
+    # Linear interpolation at 0-based position q * (n - 1), done in integers: q is num_q / den.
     num_q, den = Decimal(str(cfg.var_quantile)).as_integer_ratio()
     place = (n - 1) * num_q
     lo_pos = F.floor(place / den)
-    frac = place - lo_pos * den
-    v_lo = F.max(F.when(F.col("_r_pos") == lo_pos, r_u)).over(whole)
-    v_hi = F.max(F.when(F.col("_r_pos") == F.least(lo_pos + 1, n - 1), r_u)).over(whole)
-    var_units = v_lo * den + (v_hi - v_lo) * frac  # units of 1e-6 / den
-    var_r4 = F.floor(var_units / (den * 100.0) + 0.5) / 10000.0
-    r = r_u / 1e6
-    g1 = F.skewness(r).over(whole)
-    g2 = F.kurtosis(r).over(whole)
+    v_lo = F.get("_sorted", lo_pos.cast("int"))
+    v_hi = F.get("_sorted", F.least(lo_pos + 1, n - 1).cast("int"))
+    var_units = v_lo * den + (v_hi - v_lo) * (place - lo_pos * den)  # units of 1e-6 / den
     skew = F.when(num == 0, F.lit(0.0)).otherwise(g1 * F.sqrt(n * (n - 1)) / (n - 2))
     kurt = F.when(num == 0, F.lit(0.0)).otherwise(((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3)))
-    gate = n >= cfg.min_risk_history
     cols = {
-        "max_drawdown": r4_product(F.min("_drawdown").over(whole)),
+        "max_drawdown": r4_product("_deepest"),
         "sharpe_ratio": r4(sharpe),
-        "value_at_risk_5": var_r4,
+        "value_at_risk_5": F.floor(var_units / (den * 100.0) + 0.5) / 10000.0,
         "return_skewness": r4(skew),
         "return_kurtosis": r4(kurt),
     }
-    return base.select(*[F.col(c) for c in df.columns],
-                       *[F.when(gate, e).alias(k) for k, e in cols.items()])
+    return rows.select(*partition_by, "bars", *[F.when(n >= cfg.min_risk_history, e).alias(k) for k, e in cols.items()])
 
 
 # ---- reference statements (DuckDB) over the raw tables --------------------------------------------

@@ -22,7 +22,7 @@ from tickerflow.operators.history import FIRST_WRITE_COLUMNS, first_write_bars
 from tickerflow.operators.metrics import daily_return
 from tickerflow.operators.numbering import numbered
 from tickerflow.operators import series as _series
-from tickerflow.operators.series import add_indicators
+from tickerflow.operators.series import INDICATOR_COLUMNS, add_indicators, indicator_values
 from tickerflow.session import checkpointed
 
 # Placeholders for a company without a usable profile.
@@ -177,16 +177,20 @@ def first_written_rows(clean: DataFrame, cfg: TransformConfig = TransformConfig(
 
     Identical rows stay separate rows of a batch's series; each of a run of rows with
     equal date and values carries the indicators of the first, the one a loader writes.
-    The fetches are shuffled once for the series and, reduced map-side, once for the keys.
+    The fetches are shuffled once for the series and once for the keys. Indicators are
+    rounded last, for the rows that are kept.
     """
-    ind = add_indicators(clean.withColumn("daily_return", daily_return()), ("batch_id", "ticker"), BATCH_ORDER, cfg)
-    w = Window.partitionBy("batch_id", "ticker").orderBy(*BATCH_ORDER)
+    series = ("batch_id", "ticker")
+    w = Window.partitionBy(*series).orderBy(*BATCH_ORDER)
     same = F.struct("trade_date", *VALUE_COLUMNS)
-    starts = F.coalesce(F.lag(same).over(w) != same, F.lit(True))
-    through = w.rowsBetween(Window.unboundedPreceding, 0)
-    shared = (ind.withColumn("_first", F.when(starts, F.struct(*FACT_INDICATORS)))
-              .withColumn("_written", F.last("_first", ignorenulls=True).over(through)))
-    return first_write_bars(shared, carried="_written").select(*FIRST_WRITE_COLUMNS, "_written.*")
+    marked = clean.withColumns({"daily_return": daily_return(), "_starts": F.coalesce(F.lag(same).over(w) != same, F.lit(True))})
+    # The count is a window of its own, so that the projection that computes the indicators stays short enough to be compiled.
+    ind = indicator_values(marked, series, BATCH_ORDER, cfg).withColumn("_n_all", F.count(F.lit(1)).over(Window.partitionBy(*series)))
+    shared = (ind.withColumn("_first", F.when(F.col("_starts"), F.struct("_n_all", *FACT_INDICATORS)))
+              .withColumn("_written", F.last("_first", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    rounded = [F.when(F.col("_written._n_all") >= cfg.min_history, r4(f"_written.{c}")).alias(c) if c in INDICATOR_COLUMNS else F.col(f"_written.{c}")
+               for c in FACT_INDICATORS]
+    return first_write_bars(shared, carried="_written").select(*FIRST_WRITE_COLUMNS, *rounded)
 
 
 def new_facts(incoming: DataFrame, existing: DataFrame, key=("ticker", "trade_date", "period")) -> DataFrame:
